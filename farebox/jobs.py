@@ -191,3 +191,84 @@ def distinct_bases_in_range(spark: SparkSession, base: str) -> DataFrame:
             "partitioned": analytics.distinct_bases_in_range(by_day, date_partition="pickup_date"),
         }
     )
+
+
+# Messages and streams --------------------------------------------------------------------
+
+RIDE_MESSAGES_FILE = "ride_messages.parquet"
+
+
+def _rides_topic(spark: SparkSession, base: str) -> DataFrame:
+    from farebox.streaming import rides as R
+
+    return _t(spark, base, "ride_messages").where(F.col("topic") == R.RIDES_TOPIC)
+
+
+def read_topics(spark: SparkSession, base: str, topics: tuple[str, ...] = ("rides",)) -> DataFrame:
+    """Messages of the listed topics as text rows."""
+    from farebox.streaming import rides as R
+
+    return R.read_topics(_t(spark, base, "ride_messages"), topics)
+
+
+def decode_ride_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Ride messages decoded into key, broker time and the seven trip fields."""
+    from farebox.streaming import rides as R
+
+    return R.decode_rides(_rides_topic(spark, base))
+
+
+def batch_ride_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Rides per 10-second broker-time window and pickup location over the whole topic."""
+    from farebox.streaming import rides as R
+
+    return R.ride_metrics(R.decode_rides(_rides_topic(spark, base), keep_position=False))
+
+
+def ride_metrics_by_pickup_time(spark: SparkSession, base: str) -> DataFrame:
+    """Rides per 10-second window of decoded pickup time and pickup location."""
+    from farebox.streaming import rides as R
+
+    return R.ride_metrics_by_pickup_time(R.decode_rides(_rides_topic(spark, base), keep_position=False))
+
+
+def publish_rides(spark: SparkSession, base: str) -> DataFrame:
+    """Publish for-hire trips to the rides topic in one distributed write; return what was written."""
+    from farebox.streaming import rides as R
+    from farebox.streaming.topics import topic_folder, write_topic
+    from farebox.workspace import new_folder
+
+    root = new_folder(spark, "topics")
+    write_topic(R.ride_records(_t(spark, base, "fhv_trips")), root, R.RIDES_TOPIC)
+    written = spark.read.parquet(topic_folder(root, R.RIDES_TOPIC))
+    return written.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+def stream_ride_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Run the metrics stream over the rides topic to its end and return the final counts."""
+    from farebox.streaming import rides as R
+    from farebox.streaming.jobs import start_metrics
+    from farebox.streaming.topics import read_topic_batches
+    from farebox.workspace import new_folder
+
+    work = new_folder(spark, "metrics")
+    q = start_metrics(
+        spark, base, f"{work}/checkpoint", topic_root=f"{work}/topics", file_glob=RIDE_MESSAGES_FILE, available_now=True
+    )
+    q.awaitTermination()
+    return R.latest_metrics(read_topic_batches(spark, f"{work}/topics", R.METRICS_TOPIC))
+
+
+def stream_ride_mirror(spark: SparkSession, base: str) -> DataFrame:
+    """Run the mirror stream over the rides topic to its end and return the mirrored rows."""
+    from farebox.streaming import rides as R
+    from farebox.streaming.jobs import start_mirror
+    from farebox.streaming.topics import read_topic_batches
+    from farebox.workspace import new_folder
+
+    work = new_folder(spark, "mirror")
+    q = start_mirror(
+        spark, base, f"{work}/checkpoint", topic_root=f"{work}/topics", file_glob=RIDE_MESSAGES_FILE, available_now=True
+    )
+    q.awaitTermination()
+    return R.decode_mirror_records(read_topic_batches(spark, f"{work}/topics", R.MIRROR_TOPIC))
