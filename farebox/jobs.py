@@ -272,3 +272,49 @@ def stream_ride_mirror(spark: SparkSession, base: str) -> DataFrame:
     )
     q.awaitTermination()
     return R.decode_mirror_records(read_topic_batches(spark, f"{work}/topics", R.MIRROR_TOPIC))
+
+
+# Table declarations ----------------------------------------------------------------------
+
+
+def create_empty_trip_table(spark: SparkSession, base: str) -> DataFrame:
+    """Create, then recreate, a green trip table with the loaded schema and no rows."""
+    from farebox.functions.trips import parse_trip_timestamps
+    from farebox.schemas import GREEN_RAW, conform
+
+    ns = new_namespace(spark, "empty")
+    loaded = parse_trip_timestamps(conform(_t(spark, base, "green_trips"), GREEN_RAW))
+    for _ in range(2):
+        replace_table(loaded.limit(0), f"{ns}.green_taxi_trips")
+    return spark.table(f"{ns}.green_taxi_trips")
+
+
+def declare_nested_trip_table(spark: SparkSession, base: str) -> DataFrame:
+    """Declare an empty green trip table with struct and array columns, descriptions, labels and an expiry.
+
+    Columns are grouped from the green table's own schema: a struct per trip
+    end, a struct of amounts and an array of flags. Spark stores the expiry as
+    a table property; it does not enforce it.
+    """
+    from farebox.plans.staging import AMOUNTS
+
+    green = _t(spark, base, "green_trips").schema
+    money = ", ".join(f"{a}: {green[a].dataType.simpleString()}" for a in AMOUNTS if a in green.names)
+    ns = new_namespace(spark, "nested")
+    spark.sql(
+        f"""
+        CREATE TABLE {ns}.green_trips_nested (
+          vendorid BIGINT COMMENT 'Vendor that recorded the trip',
+          pickup STRUCT<at: TIMESTAMP_NTZ, locationid: BIGINT> COMMENT 'Where and when the trip started',
+          dropoff STRUCT<at: TIMESTAMP_NTZ, locationid: BIGINT> COMMENT 'Where and when the trip ended',
+          passenger_count BIGINT COMMENT 'Passengers reported by the driver',
+          trip_distance DOUBLE COMMENT 'Miles',
+          amounts STRUCT<{money}> COMMENT 'Fare parts in dollars',
+          flags ARRAY<STRING> COMMENT 'Store-and-forward and other trip flags'
+        )
+        USING parquet
+        COMMENT 'Green trips, nested layout'
+        TBLPROPERTIES ('label.service' = 'green', 'label.layer' = 'raw', 'expiration_days' = '7')
+        """
+    )
+    return spark.table(f"{ns}.green_trips_nested")

@@ -55,9 +55,15 @@ def partitioned_by_day(
 
 
 def external_table(spark: SparkSession, name: str, path: str, fmt: str, schema=None, **options: str) -> DataFrame:
-    """Name files as a table without copying them; dropping the table keeps the files."""
+    """Name files as a table without copying them; dropping the table keeps the files.
+
+    Folders laid out as ``key=value`` become partitions, registered in the
+    catalog so that filters on them prune folders.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **options)
+    if spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Partition Provider'").count():
+        spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 

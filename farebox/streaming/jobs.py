@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+
+from farebox.sources.csv import existing_paths
 
 from farebox.streaming import rides as R
 from farebox.streaming.topics import read_topic_stream, start_topic_sink
@@ -82,10 +83,9 @@ def late_rides_writer(out: str, window: str = R.WINDOW, delay_seconds: int = 15)
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         marks = f"{out}/_max_event"
-        try:
+        prev = None
+        if existing_paths(spark, [marks]):
             prev = spark.read.parquet(marks).where(F.col("batch_id") < batch_id).agg(F.max("max_micros")).first()[0]
-        except AnalysisException:
-            prev = None
         batch.agg(F.unix_micros(F.max("timestamp")).alias("max_micros")).write.mode("overwrite").parquet(
             f"{marks}/batch_id={batch_id}"
         )
