@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.sources.csv import existing_paths
-
 from farebox.streaming import rides as R
 from farebox.streaming.topics import read_topic_stream, start_topic_sink
 
