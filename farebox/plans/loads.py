@@ -46,9 +46,9 @@ def load_csv_to_database(
     """Load one trip CSV into a database table with parsed times, replacing the table.
 
     Only ``.csv`` and ``.csv.gz`` paths are accepted, and time text that does
-    not parse fails the load before the table is touched by any insert.
+    not parse fails the load. NaN amounts and counts are stored as null.
     """
-    df = scan_csv_pinned(spark, service, check_csv_path(path))
+    df = database.nan_to_null(scan_csv_pinned(spark, service, check_csv_path(path)))
     return database.replace_then_append(df, url, table, batch_rows, properties)
 
 
