@@ -125,3 +125,41 @@ SELECT
 FROM ({FACT_TRIPS_SQL})
 GROUP BY 1, 2, 3
 """
+
+_STREET_RAW = """
+SELECT 'Green' AS service_type, vendorid, lpep_pickup_datetime AS pickup_text FROM green_trips
+UNION ALL
+SELECT 'Yellow', vendorid, tpep_pickup_datetime FROM yellow_trips
+"""
+TRIP_REJECTION_COUNTS_SQL = f"""
+WITH raw AS (
+  SELECT service_type, count(*) AS raw_rows, count(*) FILTER (WHERE vendorid IS NULL) AS null_vendor_rows,
+         count(DISTINCT CASE WHEN vendorid IS NOT NULL THEN vendorid || '|' || pickup_text END) AS staged_rows
+  FROM ({_STREET_RAW}) GROUP BY 1
+), facts AS (
+  SELECT service_type, count(*) AS fact_rows FROM ({FACT_TRIPS_SQL}) GROUP BY 1
+)
+SELECT r.service_type, CAST(r.raw_rows AS BIGINT) AS raw_rows, CAST(r.null_vendor_rows AS BIGINT) AS null_vendor_rows,
+       CAST(r.raw_rows - r.null_vendor_rows - r.staged_rows AS BIGINT) AS duplicate_rows,
+       CAST(r.staged_rows - coalesce(f.fact_rows, 0) AS BIGINT) AS zone_dropped_rows,
+       CAST(coalesce(f.fact_rows, 0) AS BIGINT) AS fact_rows
+FROM raw r LEFT JOIN facts f USING (service_type)
+"""
+RECONCILE_MART_TO_FACTS_SQL = f"""
+WITH f AS (
+  SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
+         count(*) AS fact_trips, sum(total_amount) AS fact_total
+  FROM ({FACT_TRIPS_SQL}) GROUP BY 1, 2
+), m AS (
+  SELECT service_type, revenue_month, sum(total_monthly_trips) AS mart_trips,
+         sum(revenue_monthly_total_amount) AS mart_total
+  FROM ({MONTHLY_ZONE_REVENUE_SQL}) GROUP BY 1, 2
+)
+SELECT service_type, revenue_month,
+       CAST(coalesce(f.fact_trips, 0) AS BIGINT) AS fact_trips,
+       CAST(coalesce(m.mart_trips, 0) AS BIGINT) AS mart_trips,
+       CAST(f.fact_total AS DECIMAL(38,9)) AS fact_total,
+       CAST(m.mart_total AS DECIMAL(38,9)) AS mart_total,
+       coalesce(f.fact_trips, 0) = coalesce(m.mart_trips, 0) AND f.fact_total IS NOT DISTINCT FROM m.mart_total AS matches
+FROM f FULL OUTER JOIN m USING (service_type, revenue_month)
+"""

@@ -168,3 +168,10 @@ def ride_records(fhv: DataFrame) -> DataFrame:
 def window_end(ts: Column | str, window: str = WINDOW) -> Column:
     """End of the tumbling window holding ``ts``."""
     return F.window(F.col(ts) if isinstance(ts, str) else ts, window).getField("end")
+
+
+# DuckDB statement of the rides topic read as text, over a view named like the table.
+READ_TOPICS_SQL = """
+SELECT topic, partition, "offset", nullif(decode(key), '') AS key, "timestamp", decode(value) AS value
+FROM ride_messages WHERE topic IN ('rides')
+"""
