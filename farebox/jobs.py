@@ -97,11 +97,13 @@ def build_marts(spark: SparkSession, base: str, selection: str = "all") -> DataF
 
 
 def reconcile_mart_to_facts(spark: SparkSession, base: str) -> DataFrame:
-    """Trip counts and totals of the mart against the facts, per service and month."""
-    ns = new_namespace(spark, "reconcile")
-    facts = marts.write_fact_table(fact_trips_frame(spark, base), f"{ns}.fact_trips")
-    mart = replace_table(models.monthly_zone_revenue(facts), f"{ns}.monthly_zone_revenue")
-    return checks.reconcile_mart_to_facts(facts, mart)
+    """Trip counts and totals of the mart against the facts, per service and month.
+
+    Both sides derive from one fact plan in one query, so Spark runs the
+    deduplicating shuffle once and reuses it for the mart side.
+    """
+    facts = fact_trips_frame(spark, base)
+    return checks.reconcile_mart_to_facts(facts, models.monthly_zone_revenue(facts))
 
 
 def trip_rejection_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -118,6 +120,18 @@ def row_counts_per_month(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def monthly_trips_by_service(spark: SparkSession, base: str) -> DataFrame:
+    """Fact trips per service (Green, Yellow, FHV) and pickup month."""
+    dim = models.dim_zones(_t(spark, base, "taxi_zones"))
+    fhv = models.fact_fhv_trips(staging.stage_fhv(_t(spark, base, "fhv_trips")), dim)
+    return models.monthly_trips_by_service(fact_trips_frame(spark, base), fhv)
+
+
+def late_rows_per_file(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per monthly file and how many were picked up outside the file's month."""
+    return checks.late_rows_per_file({s: _t(spark, base, f"{s}_trips") for s in ("green", "yellow", "fhv")})
+
+
 # Questions -----------------------------------------------------------------------------
 
 

@@ -119,3 +119,43 @@ SELECT service,
        CAST(count(*) AS BIGINT) AS row_count
 FROM files GROUP BY 1, 2, 3
 """
+
+
+def late_rows_per_file(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per service and monthly source file: rows, and rows picked up outside the file's month.
+
+    Files may carry late rows of the previous month and rows with clock
+    faults. Loads keep such rows in their file's month; this report shows how
+    many there are. Rows are reduced per (file, pickup month) before the few
+    resulting groups are compared, so a hot file adds no skew.
+    """
+    out = None
+    for service, df in tables.items():
+        pickup = {"green": "lpep_pickup_datetime", "yellow": "tpep_pickup_datetime"}.get(service, "pickup_datetime")
+        month = F.substring(F.col(pickup).cast(T.StringType()), 1, 7)
+        per = df.groupBy("source_file", month.alias("pickup_month")).agg(F.count(F.lit(1)).alias("n"))
+        file_month = F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1)
+        part = per.select(
+            F.lit(service).alias("service"),
+            "source_file",
+            "n",
+            (F.col("pickup_month").isNull() | (F.col("pickup_month") != file_month)).alias("outside"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out.groupBy("service", "source_file").agg(
+        F.sum("n").cast(T.LongType()).alias("row_count"),
+        F.sum(F.when(F.col("outside"), F.col("n")).otherwise(F.lit(0))).cast(T.LongType()).alias("rows_outside_month"),
+    )
+
+
+LATE_ROWS_PER_FILE_SQL = """
+WITH rows AS (
+  SELECT 'green' AS service, source_file, substr(lpep_pickup_datetime, 1, 7) AS m FROM green_trips
+  UNION ALL SELECT 'yellow', source_file, substr(tpep_pickup_datetime, 1, 7) FROM yellow_trips
+  UNION ALL SELECT 'fhv', source_file, strftime(pickup_datetime, '%Y-%m') FROM fhv_trips
+)
+SELECT service, source_file, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(*) FILTER (WHERE m IS NULL OR m <> regexp_extract(source_file, '(\\d{4}-\\d{2})', 1)) AS BIGINT)
+         AS rows_outside_month
+FROM rows GROUP BY 1, 2
+"""

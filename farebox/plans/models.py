@@ -92,3 +92,18 @@ def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
 def with_pickup_date(df: DataFrame) -> DataFrame:
     """Add ``pickup_date``, the partition column of the fact tables."""
     return df.withColumn("pickup_date", F.to_date("pickup_datetime"))
+
+
+def monthly_trips_by_service(facts: DataFrame, fhv_facts: DataFrame) -> DataFrame:
+    """Fact trips per service and pickup month, for-hire trips included as service ``FHV``.
+
+    Each fact table is counted on its own (partial counts before one small
+    shuffle each) and the two small results are stacked.
+    """
+    street = facts.groupBy("service_type", month_start("pickup_datetime").alias("pickup_month")).agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    fhv = fhv_facts.groupBy(
+        F.lit("FHV").alias("service_type"), month_start("pickup_datetime").alias("pickup_month")
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    return street.unionByName(fhv)

@@ -163,3 +163,11 @@ SELECT service_type, revenue_month,
        coalesce(f.fact_trips, 0) = coalesce(m.mart_trips, 0) AND f.fact_total IS NOT DISTINCT FROM m.mart_total AS matches
 FROM f FULL OUTER JOIN m USING (service_type, revenue_month)
 """
+
+MONTHLY_TRIPS_BY_SERVICE_SQL = f"""
+SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, CAST(count(*) AS BIGINT) AS trips
+FROM ({FACT_TRIPS_SQL}) GROUP BY 1, 2
+UNION ALL
+SELECT 'FHV', CAST(date_trunc('month', pickup_datetime) AS DATE), CAST(count(*) AS BIGINT)
+FROM ({FACT_FHV_TRIPS_SQL}) GROUP BY 2
+"""

@@ -21,6 +21,7 @@ ORDERED = {"max_distance_by_day", "max_tip_by_destination", "longest_ride_by_day
         ("longest_ride_by_day", analytics.LONGEST_RIDE_BY_DAY_SQL),
         ("busiest_pickup_zones", analytics.BUSIEST_PICKUP_ZONES_SQL),
         ("row_counts_per_month", checks.ROW_COUNTS_PER_MONTH_SQL),
+        ("late_rows_per_file", checks.LATE_ROWS_PER_FILE_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

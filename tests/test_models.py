@@ -18,6 +18,9 @@ from tests.oracle import assert_matches
         (jobs.stage_fhv, R.STAGE_FHV_SQL),
         (jobs.fact_trips_frame, R.FACT_TRIPS_SQL),
         (jobs.monthly_zone_revenue_frame, R.MONTHLY_ZONE_REVENUE_SQL),
+        (jobs.monthly_trips_by_service, R.MONTHLY_TRIPS_BY_SERVICE_SQL),
+        (jobs.trip_rejection_counts, R.TRIP_REJECTION_COUNTS_SQL),
+        (jobs.reconcile_mart_to_facts, R.RECONCILE_MART_TO_FACTS_SQL),
     ],
 )
 def test_models_match_reference_sql(spark, sf001, job, sql):
