@@ -12,10 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.trips import parse_trip_timestamps
 from farebox.plans import analytics, checks, marts, models, staging
-from farebox.sinks.tables import replace_table
-from farebox.sources.tables import read_table
-from farebox.workspace import new_namespace
+from farebox.plans.staging import AMOUNTS
+from farebox.schemas import GREEN_RAW, conform
+from farebox.sinks.tables import external_table, partitioned_by_day, replace_table
+from farebox.sources.tables import read_table, table_path
+from farebox.streaming import rides as R
+from farebox.streaming.jobs import start_metrics, start_mirror
+from farebox.streaming.topics import read_topic_batches, topic_folder, write_topic
+from farebox.workspace import new_folder, new_namespace
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -182,9 +188,6 @@ def preview_rows(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
 def distinct_bases(spark: SparkSession, base: str) -> DataFrame:
     """Distinct bases on the file-backed table and on its managed copy; both must agree."""
     ns = new_namespace(spark, "bases")
-    from farebox.sinks.tables import external_table
-    from farebox.sources.tables import table_path
-
     files = external_table(spark, f"{ns}.fhv_trips_external", table_path(base, "fhv_trips"), "parquet")
     managed = replace_table(files, f"{ns}.fhv_trips")
     return checks.agree(
@@ -194,8 +197,6 @@ def distinct_bases(spark: SparkSession, base: str) -> DataFrame:
 
 def distinct_bases_in_range(spark: SparkSession, base: str) -> DataFrame:
     """Distinct bases in the default range on the plain table and on the day-partitioned one."""
-    from farebox.sinks.tables import partitioned_by_day
-
     ns = new_namespace(spark, "range")
     plain = _t(spark, base, "fhv_trips")
     by_day = partitioned_by_day(plain, f"{ns}.fhv_trips_by_day")
@@ -213,45 +214,31 @@ RIDE_MESSAGES_FILE = "ride_messages.parquet"
 
 
 def _rides_topic(spark: SparkSession, base: str) -> DataFrame:
-    from farebox.streaming import rides as R
-
     return _t(spark, base, "ride_messages").where(F.col("topic") == R.RIDES_TOPIC)
 
 
 def read_topics(spark: SparkSession, base: str, topics: tuple[str, ...] = ("rides",)) -> DataFrame:
     """Messages of the listed topics as text rows."""
-    from farebox.streaming import rides as R
-
     return R.read_topics(_t(spark, base, "ride_messages"), topics)
 
 
 def decode_ride_messages(spark: SparkSession, base: str) -> DataFrame:
     """Ride messages decoded into key, broker time and the seven trip fields."""
-    from farebox.streaming import rides as R
-
     return R.decode_rides(_rides_topic(spark, base))
 
 
 def batch_ride_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Rides per 10-second broker-time window and pickup location over the whole topic."""
-    from farebox.streaming import rides as R
-
     return R.ride_metrics(R.decode_rides(_rides_topic(spark, base), keep_position=False))
 
 
 def ride_metrics_by_pickup_time(spark: SparkSession, base: str) -> DataFrame:
     """Rides per 10-second window of decoded pickup time and pickup location."""
-    from farebox.streaming import rides as R
-
     return R.ride_metrics_by_pickup_time(R.decode_rides(_rides_topic(spark, base), keep_position=False))
 
 
 def publish_rides(spark: SparkSession, base: str) -> DataFrame:
     """Publish for-hire trips to the rides topic in one distributed write; return what was written."""
-    from farebox.streaming import rides as R
-    from farebox.streaming.topics import topic_folder, write_topic
-    from farebox.workspace import new_folder
-
     root = new_folder(spark, "topics")
     write_topic(R.ride_records(_t(spark, base, "fhv_trips")), root, R.RIDES_TOPIC)
     written = spark.read.parquet(topic_folder(root, R.RIDES_TOPIC))
@@ -260,11 +247,6 @@ def publish_rides(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_ride_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Run the metrics stream over the rides topic to its end and return the final counts."""
-    from farebox.streaming import rides as R
-    from farebox.streaming.jobs import start_metrics
-    from farebox.streaming.topics import read_topic_batches
-    from farebox.workspace import new_folder
-
     work = new_folder(spark, "metrics")
     q = start_metrics(
         spark, base, f"{work}/checkpoint", topic_root=f"{work}/topics", file_glob=RIDE_MESSAGES_FILE, available_now=True
@@ -275,11 +257,6 @@ def stream_ride_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_ride_mirror(spark: SparkSession, base: str) -> DataFrame:
     """Run the mirror stream over the rides topic to its end and return the mirrored rows."""
-    from farebox.streaming import rides as R
-    from farebox.streaming.jobs import start_mirror
-    from farebox.streaming.topics import read_topic_batches
-    from farebox.workspace import new_folder
-
     work = new_folder(spark, "mirror")
     q = start_mirror(
         spark, base, f"{work}/checkpoint", topic_root=f"{work}/topics", file_glob=RIDE_MESSAGES_FILE, available_now=True
@@ -293,9 +270,6 @@ def stream_ride_mirror(spark: SparkSession, base: str) -> DataFrame:
 
 def create_empty_trip_table(spark: SparkSession, base: str) -> DataFrame:
     """Create, then recreate, a green trip table with the loaded schema and no rows."""
-    from farebox.functions.trips import parse_trip_timestamps
-    from farebox.schemas import GREEN_RAW, conform
-
     ns = new_namespace(spark, "empty")
     loaded = parse_trip_timestamps(conform(_t(spark, base, "green_trips"), GREEN_RAW))
     for _ in range(2):
@@ -310,7 +284,6 @@ def declare_nested_trip_table(spark: SparkSession, base: str) -> DataFrame:
     end, a struct of amounts and an array of flags. Spark stores the expiry as
     a table property; it does not enforce it.
     """
-    from farebox.plans.staging import AMOUNTS
 
     green = _t(spark, base, "green_trips").schema
     money = ", ".join(f"{a}: {green[a].dataType.simpleString()}" for a in AMOUNTS if a in green.names)

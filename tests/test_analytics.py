@@ -25,7 +25,7 @@ ORDERED = {"max_distance_by_day", "max_tip_by_destination", "longest_ride_by_day
     ],
 )
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_queries_match_reference_sql(spark, request, folder, name, sql):
+def test_queries_match_duckdb_statements(spark, request, folder, name, sql):
     base = request.getfixturevalue(folder)
     assert_matches(getattr(jobs, name)(spark, base), base, sql, ordered=name in ORDERED)
 

@@ -5,7 +5,7 @@ import pytest
 
 from farebox import jobs
 from farebox.plans import models, staging
-from farebox.plans import reference_sql as R
+from farebox.plans import duckdb_sql as R
 from farebox.schemas import GREEN_RAW, YELLOW_RAW
 from tests.oracle import assert_matches
 
@@ -23,7 +23,7 @@ from tests.oracle import assert_matches
         (jobs.reconcile_mart_to_facts, R.RECONCILE_MART_TO_FACTS_SQL),
     ],
 )
-def test_models_match_reference_sql(spark, sf001, job, sql):
+def test_models_match_duckdb_statements(spark, sf001, job, sql):
     assert_matches(job(spark, sf001), sf001, sql)
 
 
