@@ -67,16 +67,21 @@ def lake_folder(lake: str, service: str) -> str:
     return f"{lake.rstrip('/')}/{service}"
 
 
-def write_lake(df: DataFrame, lake: str, service: str, files_per_month: int = 1) -> int:
+def write_lake(df: DataFrame, lake: str, service: str, files_per_month: int | None = None) -> int:
     """Write rows carrying ``year`` and ``month`` into the service's lake as gzip Parquet.
 
     Only the months present in ``df`` are replaced (dynamic partition
     overwrite), so reloading a month leaves the others untouched and never
-    doubles it. Rows are grouped so that each month gets ``files_per_month``
-    files. Returns the rows written, observed during the write.
+    doubles it. By default rows are rebalanced on (year, month): a month of
+    ordinary size lands in one task and so in one file, while adaptive
+    execution splits a very large month over several tasks instead of
+    funnelling it through one writer. ``files_per_month`` fixes the number of
+    files per month instead. Returns the rows written, observed during the write.
     """
     obs = Observation("lake_write")
-    if files_per_month > 1:
+    if files_per_month is None:
+        grouped = df.hint("rebalance", "year", "month")
+    elif files_per_month > 1:
         salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_month))
         grouped = df.repartition("year", "month", salt)
     else:
@@ -120,7 +125,7 @@ def load_months_to_lake(
     lake: str,
     months: Iterable[int] = range(1, 13),
     file_name: str = MONTH_FILE,
-    files_per_month: int = 1,
+    files_per_month: int | None = None,
 ) -> int:
     """Convert every landed month of the chosen years in one scan; each row keeps its file's month."""
     months = list(months)
@@ -177,13 +182,13 @@ def backfill_service(
     lake: str,
     namespace: str,
     file_name: str = MONTH_FILE,
-    files_per_month: int = 1,
+    files_per_month: int | None = None,
 ) -> DataFrame:
     """Convert all monthly files of a service for the chosen years, then build its tables.
 
     Every month gets the same column types (float ids convert exactly to
-    bigint). Writes one gzip Parquet file per month (``files_per_month`` for
-    very large months), names the lake files as ``{service}_all_external``
+    bigint). Writes one gzip Parquet file per month of ordinary size (see
+    :func:`write_lake`), names the lake files as ``{service}_all_external``
     without copying, and copies them into the managed ``{service}_all``.
     An unknown service is rejected before anything is written.
     """
