@@ -171,3 +171,24 @@ UNION ALL
 SELECT 'FHV', CAST(date_trunc('month', pickup_datetime) AS DATE), CAST(count(*) AS BIGINT)
 FROM ({FACT_FHV_TRIPS_SQL}) GROUP BY 2
 """
+
+AGG_SUM_DECIMAL_SQL = f"""
+SELECT payment_type,
+  CAST(sum(fare_amount) AS DECIMAL(38,9)) AS sum_fare_amount, CAST(sum(extra) AS DECIMAL(38,9)) AS sum_extra,
+  CAST(sum(mta_tax) AS DECIMAL(38,9)) AS sum_mta_tax, CAST(sum(tip_amount) AS DECIMAL(38,9)) AS sum_tip_amount,
+  CAST(sum(tolls_amount) AS DECIMAL(38,9)) AS sum_tolls_amount, CAST(sum(ehail_fee) AS DECIMAL(38,9)) AS sum_ehail_fee,
+  CAST(sum(improvement_surcharge) AS DECIMAL(38,9)) AS sum_improvement_surcharge,
+  CAST(sum(total_amount) AS DECIMAL(38,9)) AS sum_total_amount,
+  CAST(sum(congestion_surcharge) AS DECIMAL(38,9)) AS sum_congestion_surcharge
+FROM ({STAGE_YELLOW_SQL}) GROUP BY 1
+"""
+AGG_AVG_SQL = f"""
+SELECT vendorid, CAST(avg(passenger_count) AS DOUBLE) AS avg_passenger_count,
+       CAST(avg(trip_distance) AS DOUBLE) AS avg_trip_distance
+FROM ({STAGE_GREEN_SQL}) GROUP BY 1
+"""
+UNION_SERVICES_SQL = f"""
+SELECT *, 'Green' AS service_type FROM ({STAGE_GREEN_SQL})
+UNION ALL
+SELECT *, 'Yellow' AS service_type FROM ({STAGE_YELLOW_SQL})
+"""
