@@ -150,7 +150,7 @@ def create_namespace_job(spark: SparkSession, base: str) -> DataFrame:
     for _ in range(2):
         create_namespace(spark, ns, location)
     models.dim_zones(_t(spark, base, "taxi_zones")).write.mode("overwrite").saveAsTable(f"{ns}.dim_zones")
-    return spark.sql(f"SHOW TABLES IN {ns}").select("namespace", "tableName")
+    return spark.sql(f"SHOW TABLES IN {ns}").where("NOT isTemporary").select("namespace", "tableName")
 
 
 # Projections, filters, joins -----------------------------------------------------------
