@@ -16,7 +16,7 @@ from farebox.functions.trips import parse_trip_timestamps
 from farebox.plans import analytics, checks, marts, models, staging
 from farebox.plans.staging import AMOUNTS
 from farebox.schemas import GREEN_RAW, conform
-from farebox.sinks.tables import external_table, partitioned_by_day, replace_table
+from farebox.sinks.tables import external_table, materialize, partitioned_by_day, replace_table
 from farebox.sources.tables import read_table, table_path
 from farebox.streaming import rides as R
 from farebox.streaming.jobs import start_metrics, start_mirror
@@ -105,10 +105,11 @@ def build_marts(spark: SparkSession, base: str, selection: str = "all") -> DataF
 def reconcile_mart_to_facts(spark: SparkSession, base: str) -> DataFrame:
     """Trip counts and totals of the mart against the facts, per service and month.
 
-    Both sides derive from one fact plan in one query, so Spark runs the
-    deduplicating shuffle once and reuses it for the mart side.
+    The facts are computed once and written to the shared folder; the fact
+    side and the mart side both read that copy, so the deduplicating shuffle
+    is not repeated.
     """
-    facts = fact_trips_frame(spark, base)
+    facts = materialize(fact_trips_frame(spark, base), new_folder(spark, "facts"))
     return checks.reconcile_mart_to_facts(facts, models.monthly_zone_revenue(facts))
 
 

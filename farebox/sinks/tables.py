@@ -24,6 +24,17 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] | None =
     return df.sparkSession.table(name)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet under ``path`` and read it back.
+
+    Cuts the lineage so that several consumers of an expensive plan (a
+    deduplicating shuffle, say) read its result instead of recomputing it;
+    ``path`` belongs in shared storage such as ``spark.checkpoint.dir``.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def append_table(df: DataFrame, name: str) -> int:
     """Append ``df`` to table ``name`` (created if missing) and return the rows appended.
 

@@ -81,6 +81,7 @@ def late_rides_writer(out: str, window: str = R.WINDOW, delay_seconds: int = 15)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch.persist()
         marks = f"{out}/_max_event"
         prev = None
         if existing_paths(spark, [marks]):
@@ -94,6 +95,7 @@ def late_rides_writer(out: str, window: str = R.WINDOW, delay_seconds: int = 15)
             limit = prev - delay_seconds * 1_000_000
             late = batch.where(F.unix_micros(R.window_end("timestamp", window)) <= F.lit(limit))
         late.write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
+        batch.unpersist()
 
     return write
 
