@@ -46,6 +46,9 @@ def test_approximate_bases_within_five_percent(spark, request, folder):
     assert abs(est_r - exact_r) <= 0.05 * exact_r
 
 
+# Hand-built frames below hold made-up trips for the edge cases.
+
+
 def test_range_end_is_midnight(spark):
     fhv = spark.createDataFrame(
         [("a", dt.datetime(2019, 3, 31, 0, 0, 0)), ("b", dt.datetime(2019, 3, 31, 0, 0, 1))],

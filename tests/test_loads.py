@@ -35,6 +35,7 @@ def _green_month(landing: str, year: int, month: int, rows: list[str]) -> str:
 
 
 def _row(pickup: str, pu: str = "74", passengers: str = "1.0") -> str:
+    """One CSV trip line; the values, including the unparsable ones, are made up for the tests."""
     return f"2,{pickup},2019-01-01 00:10:00,N,1,{pu},42,{passengers},1.5,7.0,0.5,0.5,1.0,0,,0.3,9.3,1,1,0"
 
 

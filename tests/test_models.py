@@ -38,6 +38,7 @@ def test_dim_and_fhv_facts_written_as_tables(spark, sf001):
 
 
 def _green(spark, rows):
+    """Raw green rows from partial dicts; all trip values in this file are made up for the tests."""
     full = []
     for r in rows:
         base = {f.name: None for f in GREEN_RAW.fields}
