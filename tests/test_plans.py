@@ -38,3 +38,25 @@ def test_range_query_prunes_day_partitions(spark, sf001):
     q.collect()
     files = q._jdf.queryExecution().executedPlan().toString()
     assert "pickup_date" in files
+
+
+def test_day_filter_reaches_parquet_as_prefix(spark, sf001):
+    p = plan(jobs.trips_within_day(spark, sf001))
+    assert "StringStartsWith(lpep_pickup_datetime,2019-01-15)" in p
+
+
+def test_top_k_never_sorts_the_full_input(spark, sf001):
+    for name in ("busiest_pickup_zones", "longest_ride_by_day"):
+        p = plan(getattr(jobs, name)(spark, sf001))
+        assert "TakeOrderedAndProject" in p
+
+
+def test_question_lookups_are_broadcast(spark, sf001):
+    for name in ("max_tip_by_destination", "busiest_pickup_zones"):
+        p = plan(getattr(jobs, name)(spark, sf001))
+        assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
+
+
+def test_mart_aggregates_partially_before_its_shuffle(spark, sf001):
+    p = plan(jobs.monthly_zone_revenue_frame(spark, sf001))
+    assert p.count("HashAggregate") >= 2
