@@ -229,3 +229,18 @@ def publish_staging_view(spark: SparkSession, model: str, view: str, source_tabl
     schema = spark.table(source_table).schema
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {staging_sql(model, source_table, schema, limit)}")
     return view
+
+
+def staged_row_count(raw: DataFrame, model: str) -> int:
+    """Rows the staging model returns for ``raw``, counted without running the model.
+
+    Street-hail staging keeps exactly one row per (vendor, pickup text) among
+    rows with a vendor, so counting those keys (two narrow columns, deduplicated
+    before the shuffle) gives its size; for-hire staging keeps every row.
+    """
+    if model == "fhv":
+        return raw.count()
+    pickup = _find(raw.schema, time_columns(model)[0])
+    vendor = _find(raw.schema, "vendorid")
+    keys = raw.where(raw[vendor.name].isNotNull()).select(vendor.name, pickup.name)
+    return keys.distinct().count()

@@ -190,5 +190,7 @@ def test_build_marts_views_tables_and_rerun(spark, sf0001):
     assert first["fact_trips"]["kind"] == "table"
     assert "pickup_date" in spark.table(f"{target}.fact_trips").columns
     assert first["monthly_zone_revenue"]["row_count"] == jobs.monthly_zone_revenue_frame(spark, sf0001).count()
+    for view in ("stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_trips"):
+        assert first[view]["row_count"] == spark.table(f"{target}.{view}").count()
     fhv_only = {r["model"] for r in jobs.build_marts(spark, sf0001, "fhv").collect()}
     assert fhv_only == {"stg_fhv_trips", "dim_zones", "fact_fhv_trips"}
