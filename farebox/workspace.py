@@ -8,16 +8,26 @@ concurrent runs never touch each other's files.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails when it is unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When it is unset in local mode, where every task runs on this machine, a
+    new local folder becomes the checkpoint directory. On a cluster an unset
+    directory is an error: a machine-local folder would not be shared.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="farebox-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
