@@ -1,11 +1,13 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox import jobs
 from farebox.schemas import MESSAGE_ENVELOPE
 from farebox.streaming import rides as R
+from farebox.streaming.__main__ import main
 from farebox.streaming.jobs import start_late_rides, start_metrics, start_mirror
 from farebox.streaming.topics import read_topic_batches
 
@@ -129,3 +131,14 @@ def test_mirror_restart_no_loss_or_repeat(spark, scratch):
         start_mirror(spark, source, ckpt, topic_root=topics, available_now=True).awaitTermination()
     rows = R.decode_mirror_records(read_topic_batches(spark, topics, R.MIRROR_TOPIC)).collect()
     assert sorted((r["key"], r["source_key"]) for r in rows) == [("1", "a"), ("3", "b")]
+
+
+def test_command_line_runs_exactly_one_job(spark, scratch):
+    source = os.path.join(scratch, "source")
+    _messages(spark, [("B1", "B1,2019-01-01 00:00:00,,7,8,,B1", 1, 0)]).write.parquet(source)
+    topics = os.path.join(scratch, "topics")
+    main(["--metrics", "--checkpoint-location", os.path.join(scratch, "m"), "--source", source, "--topic-root", topics, "--available-now"])
+    main(["--checkpoint-location", os.path.join(scratch, "r"), "--source", source, "--topic-root", topics, "--available-now"])
+    assert sorted(os.listdir(topics)) == [R.METRICS_TOPIC, R.MIRROR_TOPIC]
+    with pytest.raises(SystemExit):
+        main(["--metrics", "--mirror", "--checkpoint-location", os.path.join(scratch, "x")])
