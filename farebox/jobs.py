@@ -143,46 +143,57 @@ def late_rows_per_file(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trips_within_day(spark: SparkSession, base: str) -> DataFrame:
+    """Green trips that start and end on 2019-01-15."""
     return analytics.trips_within_day(_t(spark, base, "green_trips"))
 
 
 def max_distance_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Longest green trip distance per pickup date, largest first."""
     return analytics.max_distance_by_day(_t(spark, base, "green_trips"))
 
 
 def trips_by_passenger_count(spark: SparkSession, base: str) -> DataFrame:
+    """Green trips on 2019-01-01 with two or three passengers, per party size."""
     return analytics.trips_by_passenger_count(_t(spark, base, "green_trips"))
 
 
 def max_tip_by_destination(spark: SparkSession, base: str) -> DataFrame:
+    """Largest tip per dropoff zone for green trips picked up in Astoria."""
     return analytics.max_tip_by_destination(_t(spark, base, "green_trips"), _t(spark, base, "taxi_zones"))
 
 
 def trips_missing_locations(spark: SparkSession, base: str) -> DataFrame:
+    """For-hire trips with neither a pickup nor a dropoff location."""
     return analytics.trips_missing_locations(_t(spark, base, "fhv_trips"))
 
 
 def approx_distinct_bases(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct affiliated bases of the for-hire trips."""
     return analytics.approx_distinct_bases(_t(spark, base, "fhv_trips"))
 
 
 def approx_distinct_bases_in_range(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct affiliated bases among for-hire pickups in March 2019."""
     return analytics.approx_distinct_bases_in_range(_t(spark, base, "fhv_trips"))
 
 
 def rides_on_day_of_month(spark: SparkSession, base: str) -> DataFrame:
+    """High-volume rides picked up on the 15th."""
     return analytics.rides_on_day_of_month(_t(spark, base, "hvfhv_trips"))
 
 
 def longest_ride_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """The four days of the month with the longest high-volume rides."""
     return analytics.longest_ride_by_day(_t(spark, base, "hvfhv_trips"))
 
 
 def busiest_pickup_zones(spark: SparkSession, base: str) -> DataFrame:
+    """The five busiest high-volume pickup zones with their zone columns."""
     return analytics.busiest_pickup_zones(_t(spark, base, "hvfhv_trips"), _t(spark, base, "taxi_zones"))
 
 
 def preview_rows(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
+    """A preview of up to ``n`` green trip rows."""
     return analytics.preview_rows(_t(spark, base, "green_trips"), n)
 
 
