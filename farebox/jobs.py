@@ -134,6 +134,12 @@ def monthly_trips_by_service(spark: SparkSession, base: str) -> DataFrame:
     return models.monthly_trips_by_service(fact_trips_frame(spark, base), fhv)
 
 
+def fhv_monthly_zone_trips(spark: SparkSession, base: str) -> DataFrame:
+    """For-hire trips, shared rides and dispatching bases per pickup zone name and month."""
+    dim = models.dim_zones(_t(spark, base, "taxi_zones"))
+    return models.fhv_monthly_zone_trips(models.fact_fhv_trips(staging.stage_fhv(_t(spark, base, "fhv_trips")), dim))
+
+
 def late_rows_per_file(spark: SparkSession, base: str) -> DataFrame:
     """Rows per monthly file and how many were picked up outside the file's month."""
     return checks.late_rows_per_file({s: _t(spark, base, f"{s}_trips") for s in ("green", "yellow", "fhv")})

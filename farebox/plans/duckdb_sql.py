@@ -192,3 +192,11 @@ SELECT *, 'Green' AS service_type FROM ({STAGE_GREEN_SQL})
 UNION ALL
 SELECT *, 'Yellow' AS service_type FROM ({STAGE_YELLOW_SQL})
 """
+
+FHV_MONTHLY_ZONE_TRIPS_SQL = f"""
+SELECT pickup_zone, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+       CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE sr_flag = 1) AS BIGINT) AS shared_ride_trips,
+       CAST(count(DISTINCT dispatching_base_num) AS BIGINT) AS dispatching_bases
+FROM ({FACT_FHV_TRIPS_SQL}) GROUP BY 1, 2
+"""

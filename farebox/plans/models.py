@@ -107,3 +107,18 @@ def monthly_trips_by_service(facts: DataFrame, fhv_facts: DataFrame) -> DataFram
         F.lit("FHV").alias("service_type"), month_start("pickup_datetime").alias("pickup_month")
     ).agg(F.count(F.lit(1)).alias("trips"))
     return street.unionByName(fhv)
+
+
+def fhv_monthly_zone_trips(fhv_facts: DataFrame) -> DataFrame:
+    """For-hire trips per pickup zone name and month: trips, shared rides and distinct dispatching bases.
+
+    The for-hire counterpart of the revenue mart (for-hire records carry no
+    fares). Zone ids sharing a name fall into one group.
+    """
+    return fhv_facts.groupBy(
+        F.col("pickup_zone"), month_start("pickup_datetime").alias("pickup_month")
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("sr_flag") == F.lit(1)).alias("shared_ride_trips"),
+        F.count_distinct("dispatching_base_num").alias("dispatching_bases"),
+    )

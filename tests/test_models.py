@@ -19,6 +19,7 @@ from tests.oracle import assert_matches
         (jobs.fact_trips_frame, R.FACT_TRIPS_SQL),
         (jobs.monthly_zone_revenue_frame, R.MONTHLY_ZONE_REVENUE_SQL),
         (jobs.monthly_trips_by_service, R.MONTHLY_TRIPS_BY_SERVICE_SQL),
+        (jobs.fhv_monthly_zone_trips, R.FHV_MONTHLY_ZONE_TRIPS_SQL),
         (jobs.trip_rejection_counts, R.TRIP_REJECTION_COUNTS_SQL),
         (jobs.reconcile_mart_to_facts, R.RECONCILE_MART_TO_FACTS_SQL),
     ],
