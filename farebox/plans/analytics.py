@@ -91,9 +91,17 @@ def distinct_bases(fhv: DataFrame) -> DataFrame:
     return fhv.agg(F.count_distinct("affiliated_base_number").alias("distinct_bases"))
 
 
-def approx_distinct_bases(fhv: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of :func:`distinct_bases`; one pass, fixed-size state per task."""
-    return fhv.agg(F.approx_count_distinct("affiliated_base_number", rsd).cast(T.DoubleType()).alias("distinct_bases_estimate"))
+def approx_distinct_bases(fhv: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of :func:`distinct_bases` in one pass with fixed-size state per task.
+
+    Uses Spark's DataSketches HLL sketch with ``2**lg_config_k`` buckets
+    (relative standard error about ``1.04 / sqrt(2**lg_config_k)``, 0.8% at
+    the default). Small cardinalities are counted in the sketch's exact sparse
+    mode. The sketches of partitions merge, so estimates can also be kept per
+    month and combined later.
+    """
+    sketch = F.hll_sketch_agg("affiliated_base_number", lg_config_k)
+    return fhv.agg(F.hll_sketch_estimate(sketch).cast(T.DoubleType()).alias("distinct_bases_estimate"))
 
 
 def in_pickup_range(
@@ -111,10 +119,10 @@ def distinct_bases_in_range(
 
 
 def approx_distinct_bases_in_range(
-    fhv: DataFrame, start: str = DEFAULT_RANGE[0], end: str = DEFAULT_RANGE[1], rsd: float = 0.01
+    fhv: DataFrame, start: str = DEFAULT_RANGE[0], end: str = DEFAULT_RANGE[1], lg_config_k: int = 14
 ) -> DataFrame:
     """Estimate of :func:`distinct_bases_in_range`."""
-    return approx_distinct_bases(in_pickup_range(fhv, start, end), rsd)
+    return approx_distinct_bases(in_pickup_range(fhv, start, end), lg_config_k)
 
 
 def trips_missing_locations(fhv: DataFrame) -> DataFrame:
