@@ -4,6 +4,7 @@ from farebox.operators.relational import (
     attach_zone,
     bounded_broadcast,
     dedupe_by_key,
+    fits_broadcast,
     join_both_ends,
     sort_desc,
     top_k,
@@ -15,6 +16,7 @@ __all__ = [
     "attach_zone",
     "bounded_broadcast",
     "dedupe_by_key",
+    "fits_broadcast",
     "join_both_ends",
     "sort_desc",
     "top_k",

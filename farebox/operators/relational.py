@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the input turns out to be large. Beyond the bound the frame is returned
-    unchanged and the join falls back to a shuffle join chosen by Catalyst.
+    The check stays cheap even when the input turns out to be large. Beyond
+    the bound the frame is returned unchanged and the join falls back to a
+    shuffle join chosen by Catalyst (with adaptive skew handling).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def dedupe_by_key(
@@ -48,15 +51,19 @@ def attach_zone(
     columns: dict[str, str],
     how: str = "inner",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    small: bool | None = None,
 ) -> DataFrame:
     """Join a zone lookup on ``df[id_col] = zones.locationid``.
 
     ``columns`` maps lookup columns to the names they get in the result.
     ``how='inner'`` drops null and unmatched ids; ``how='left'`` keeps them with
-    null zone columns. The lookup is broadcast behind a row-count check.
+    null zone columns. The lookup is broadcast behind a row-count check;
+    ``small`` passes the verdict of a check already made on ``zones``.
     """
     side = zones.select(F.col("locationid").alias("__zone_id"), *[F.col(k).alias(v) for k, v in columns.items()])
-    joined = df.join(bounded_broadcast(side, max_rows), F.col(id_col) == F.col("__zone_id"), how)
+    if small is None:
+        small = fits_broadcast(zones, max_rows)
+    joined = df.join(F.broadcast(side) if small else side, F.col(id_col) == F.col("__zone_id"), how)
     return joined.drop("__zone_id")
 
 
@@ -67,9 +74,13 @@ def join_both_ends(
     dropoff_col: str = "dropoff_locationid",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Attach borough and zone at both ends, keeping trips whose two ids are in ``zones``."""
-    out = attach_zone(df, zones, pickup_col, {"borough": "pickup_borough", "zone": "pickup_zone"}, "inner", max_rows)
-    return attach_zone(out, zones, dropoff_col, {"borough": "dropoff_borough", "zone": "dropoff_zone"}, "inner", max_rows)
+    """Attach borough and zone at both ends, keeping trips whose two ids are in ``zones``.
+
+    The lookup's size is checked once and both joins broadcast it.
+    """
+    small = fits_broadcast(zones, max_rows)
+    out = attach_zone(df, zones, pickup_col, {"borough": "pickup_borough", "zone": "pickup_zone"}, "inner", small=small)
+    return attach_zone(out, zones, dropoff_col, {"borough": "dropoff_borough", "zone": "dropoff_zone"}, "inner", small=small)
 
 
 def union_services(frames: dict[str, DataFrame], tag_col: str = "service_type") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.trips import month_start
-from farebox.operators.relational import attach_zone
+from farebox.operators.relational import attach_zone, fits_broadcast
 from farebox.plans import models, staging
 
 
@@ -44,8 +44,9 @@ def _service_losses(raw: DataFrame, label: str, stage_fn, known: DataFrame) -> D
     )
     staged = stage_fn(raw)
     marker = known.select("locationid", "borough")
-    flagged = attach_zone(staged, marker, "pickup_locationid", {"locationid": "__pu"}, how="left")
-    flagged = attach_zone(flagged, marker, "dropoff_locationid", {"locationid": "__do"}, how="left")
+    small = fits_broadcast(marker)
+    flagged = attach_zone(staged, marker, "pickup_locationid", {"locationid": "__pu"}, how="left", small=small)
+    flagged = attach_zone(flagged, marker, "dropoff_locationid", {"locationid": "__do"}, how="left", small=small)
     staged_stats = flagged.groupBy(F.lit(label).alias("service_type")).agg(
         F.count(F.lit(1)).alias("staged_rows"),
         F.count_if(F.col("__pu").isNotNull() & F.col("__do").isNotNull()).alias("fact_rows"),
