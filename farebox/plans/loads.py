@@ -42,6 +42,7 @@ def load_csv_to_database(
     service: str = "green",
     batch_rows: int = database.DEFAULT_BATCH_ROWS,
     properties: dict[str, str] | None = None,
+    max_connections: int | None = None,
 ) -> database.LoadReport:
     """Load one trip CSV into a database table with parsed times, replacing the table.
 
@@ -49,7 +50,7 @@ def load_csv_to_database(
     not parse fails the load. NaN amounts and counts are stored as null.
     """
     df = database.nan_to_null(scan_csv_pinned(spark, service, check_csv_path(path)))
-    return database.replace_then_append(df, url, table, batch_rows, properties)
+    return database.replace_then_append(df, url, table, batch_rows, properties, max_connections)
 
 
 def load_zones_to_database(

@@ -92,7 +92,7 @@ def test_database_load_replaces_table(spark, scratch):
     path = _green_month(scratch, 2019, 1, [_row("2019-01-01 00:00:00", passengers="NaN"), _row("2019-01-01 00:05:00")])
     url = database.derby_url(os.path.join(scratch, "db"))
     for _ in range(2):
-        report = loads.load_csv_to_database(spark, path, url, "green_taxi_trips", batch_rows=1)
+        report = loads.load_csv_to_database(spark, path, url, "green_taxi_trips", batch_rows=1, max_connections=2)
     assert report.rows == 2 and report.batches == 2
     back = database.read_table(spark, url, "green_taxi_trips")
     assert back.count() == 2
