@@ -72,3 +72,12 @@ def test_month_start_and_day_of_month(spark):
     df = spark.createDataFrame([(dt.datetime(2088, 2, 29, 23, 59, 59),)], "t timestamp_ntz")
     row = df.select(fn.month_start("t"), fn.day_of_month("t"), fn.date_of("t")).first()
     assert tuple(row) == (dt.date(2088, 2, 1), 29, dt.date(2088, 2, 29))
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, scratch, capsys):
+    from farebox.__main__ import available_jobs, main
+
+    assert {"monthly_zone_revenue", "busiest_pickup_zones", "filter_in_list"} <= set(available_jobs())
+    out = f"{scratch}/busiest"
+    main(["busiest_pickup_zones", sf0001, "--out", out])
+    assert spark.read.parquet(out).count() == 5
