@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.__main__ import available_jobs, main
 from farebox.functions import trips as fn
 from farebox.plans import staging
 from farebox.schemas import to_integer
@@ -74,9 +75,7 @@ def test_month_start_and_day_of_month(spark):
     assert tuple(row) == (dt.date(2088, 2, 1), 29, dt.date(2088, 2, 29))
 
 
-def test_command_line_lists_and_runs_jobs(spark, sf0001, scratch, capsys):
-    from farebox.__main__ import available_jobs, main
-
+def test_command_line_lists_and_runs_jobs(spark, sf0001, scratch):
     assert {"monthly_zone_revenue", "busiest_pickup_zones", "filter_in_list"} <= set(available_jobs())
     out = f"{scratch}/busiest"
     main(["busiest_pickup_zones", sf0001, "--out", out])
