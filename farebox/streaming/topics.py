@@ -51,8 +51,18 @@ def read_topic_stream(
 
 
 def _envelope(records: DataFrame, topic: str) -> DataFrame:
-    cols = [F.col("key").cast("binary").alias("key")] if "key" in records.columns else [F.lit(None).cast("binary").alias("key")]
-    return records.select(*cols, F.col("value").cast("binary").alias("value"), F.lit(topic).alias("topic"))
+    """Records in the broker envelope: the writing task stands for the partition and
+    a unique, increasing id within it for the offset (gaps allowed, as in a broker)."""
+    key = F.col("key").cast("binary") if "key" in records.columns else F.lit(None).cast("binary")
+    return records.select(
+        key.alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
 
 
 def write_topic(records: DataFrame, root: str, topic: str, bootstrap_servers: str | None = None) -> None:
@@ -62,9 +72,7 @@ def write_topic(records: DataFrame, root: str, topic: str, bootstrap_servers: st
             "kafka.bootstrap.servers", bootstrap_servers
         ).option("topic", topic).save()
         return
-    _envelope(records, topic).withColumn("timestamp", F.current_timestamp()).write.mode("append").parquet(
-        topic_folder(root, topic)
-    )
+    _envelope(records, topic).write.mode("append").parquet(topic_folder(root, topic))
 
 
 def batch_writer(root: str, topic: str) -> Callable[[DataFrame, int], None]:
@@ -107,6 +115,28 @@ def start_topic_sink(
     return writer.foreachBatch(batch_writer(root, topic)).start()
 
 
+def read_topic_batch(
+    spark: SparkSession, topics: list[str], root: str | None = None, bootstrap_servers: str | None = None
+) -> DataFrame:
+    """Everything currently in the listed topics, read once as a batch in the broker envelope.
+
+    From Kafka (earliest to latest offsets) when ``bootstrap_servers`` is set,
+    otherwise from the topic folders under ``root``.
+    """
+    if bootstrap_servers:
+        return (
+            spark.read.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("subscribe", ",".join(topics))
+            .option("startingOffsets", "earliest")
+            .option("endingOffsets", "latest")
+            .load()
+        )
+    if root is None:
+        raise ValueError("give a topic folder root or Kafka bootstrap servers")
+    return spark.read.option("recursiveFileLookup", "true").parquet(*[topic_folder(root, t) for t in topics])
+
+
 def read_topic_batches(spark: SparkSession, root: str, topic: str) -> DataFrame:
     """All records written to a folder topic, with the ``batch_id`` they were written in."""
     return spark.read.parquet(topic_folder(root, topic))

@@ -9,7 +9,7 @@ from farebox.schemas import MESSAGE_ENVELOPE
 from farebox.streaming import rides as R
 from farebox.streaming.__main__ import main
 from farebox.streaming.jobs import start_late_rides, start_metrics, start_mirror
-from farebox.streaming.topics import read_topic_batches
+from farebox.streaming.topics import read_topic_batch, read_topic_batches, write_topic
 
 EPOCH = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -142,3 +142,10 @@ def test_command_line_runs_exactly_one_job(spark, scratch):
     assert sorted(os.listdir(topics)) == [R.METRICS_TOPIC, R.MIRROR_TOPIC]
     with pytest.raises(SystemExit):
         main(["--metrics", "--mirror", "--checkpoint-location", os.path.join(scratch, "x")])
+
+
+def test_published_topic_reads_back_as_text(spark, scratch):
+    records = spark.createDataFrame([("B1", "B1,2019-01-01 00:00:00,,1,2,,B1"), (None, "x")], "key string, value string")
+    write_topic(records, scratch, R.RIDES_TOPIC)
+    text = R.read_topics(read_topic_batch(spark, [R.RIDES_TOPIC], root=scratch)).collect()
+    assert sorted((r["key"] or "", r["value"]) for r in text) == [("", "x"), ("B1", "B1,2019-01-01 00:00:00,,1,2,,B1")]
