@@ -537,3 +537,24 @@ SELECT md5(coalesce(dispatching_base_num, '_null_') || '-' ||
        dispatching_base_num, pickup_datetime
 FROM fhv_trips
 """
+
+_GREEN_DOUBLES = (
+    "passenger_count", "trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "ehail_fee", "improvement_surcharge", "total_amount", "congestion_surcharge",
+)
+SINK_JDBC_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if c in _GREEN_DOUBLES
+    else (f"strptime({c}, '%Y-%m-%d %H:%M:%S') AS {c}" if c.endswith("_datetime") else c)
+    for c in (
+        "vendorid", "lpep_pickup_datetime", "lpep_dropoff_datetime", "store_and_fwd_flag", "ratecodeid",
+        "pulocationid", "dolocationid", "passenger_count", "trip_distance", "fare_amount", "extra", "mta_tax",
+        "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount", "payment_type",
+        "trip_type", "congestion_surcharge",
+    )
+) + " FROM green_trips"
+SINK_PARQUET_GZIP_SQL = f"""
+SELECT {_GREEN_LOADED_COLUMNS},
+       CAST(regexp_extract(source_file, '(\\d{{4}})-(\\d{{2}})', 1) AS INTEGER) AS year,
+       CAST(regexp_extract(source_file, '(\\d{{4}})-(\\d{{2}})', 2) AS INTEGER) AS month
+FROM green_trips
+"""

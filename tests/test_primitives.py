@@ -10,6 +10,8 @@ CASES = [
     (P.scan_catalog_table, P.SCAN_CATALOG_TABLE_SQL),
     (P.register_temp_view, P.REGISTER_TEMP_VIEW_SQL),
     (P.sink_parquet_repartitioned, P.SINK_PARQUET_REPARTITIONED_SQL),
+    (P.sink_jdbc, P.SINK_JDBC_SQL),
+    (P.sink_parquet_gzip, P.SINK_PARQUET_GZIP_SQL),
     (P.model_as_view, M.STAGE_FHV_SQL),
     (P.project_rename, P.PROJECT_RENAME_SQL),
     (P.project_constants, P.PROJECT_CONSTANTS_SQL),
