@@ -19,13 +19,21 @@ from farebox.operators.relational import attach_zone, bounded_broadcast, sort_de
 DEFAULT_RANGE = ("2019-03-01 00:00:00", "2019-03-31 00:00:00")
 
 
+def _iso_day(day: str | dt.date) -> str:
+    """``day`` as ``yyyy-MM-dd``; fails on text that is not a calendar date."""
+    if isinstance(day, dt.date):
+        return day.isoformat()
+    parts = [int(p) for p in str(day).split("-")]
+    return dt.date(*parts).isoformat()
+
+
 def _day(day: str | dt.date) -> F.Column:
-    return F.lit(str(day)).cast(T.DateType())
+    return F.lit(_iso_day(day)).cast(T.DateType())
 
 
 def _on_day_text(text_col: str, day: str | dt.date) -> F.Column:
     """Prefix test on trip-time text that Parquet can use to skip row groups."""
-    return F.col(text_col).startswith(str(day))
+    return F.col(text_col).startswith(_iso_day(day))
 
 
 def trips_within_day(green: DataFrame, day: str | dt.date = "2019-01-15") -> DataFrame:

@@ -102,3 +102,12 @@ def test_preview_is_sub_multiset(spark, sf001):
     rows = jobs.preview_rows(spark, sf001, 25)
     assert rows.count() == 25
     assert rows.exceptAll(spark.read.parquet(f"{sf001}/green_trips.parquet")).count() == 0
+
+
+def test_day_parameter_accepts_unpadded_dates(spark, sf001):
+    green = spark.read.parquet(f"{sf001}/green_trips.parquet")
+    assert (
+        analytics.trips_within_day(green, "2019-1-15").first()[0]
+        == analytics.trips_within_day(green, dt.date(2019, 1, 15)).first()[0]
+        == jobs.trips_within_day(spark, sf001).first()[0]
+    )
