@@ -100,6 +100,7 @@ def agree(results: dict[str, DataFrame]) -> DataFrame:
 
     Raises ``ValueError`` when the layouts disagree.
     """
+    # Each query returns one row, so only one row per layout reaches the driver.
     answers = {name: [tuple(r) for r in df.collect()] for name, df in results.items()}
     distinct = {tuple(v) for v in answers.values()}
     if len(distinct) != 1:

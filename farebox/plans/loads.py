@@ -156,6 +156,7 @@ def load_lake_to_table(
         (F.col("year") == F.lit(year)) & F.col("month").isin(list(months))
     )
     per_month = lake_df.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    # At most one row per requested month reaches the driver.
     report = spark.createDataFrame(
         [(service, r["year"], r["month"], r["rows_loaded"]) for r in per_month.collect()],
         "service string, year int, month int, rows_loaded bigint",
@@ -312,6 +313,7 @@ def compare_layouts(spark: SparkSession, names: dict[str, str]) -> DataFrame:
             ranged.select(F.lit(label).alias("table_name"), "distinct_bases_in_range"), "table_name"
         )
         out = row if out is None else out.unionByName(row)
+    # One row per layout reaches the driver.
     result = [tuple(r) for r in out.collect()]
     if len({(r[1], r[2]) for r in result}) > 1:
         raise ValueError(f"layouts disagree: {result}")
