@@ -1,7 +1,10 @@
 """Physical-plan properties: broadcasts, pushed filters, partition pruning and no Python UDFs."""
 
+from pyspark.sql import functions as F
+
 from farebox import jobs
-from farebox.plans import analytics
+from farebox.plans import analytics, staging
+from farebox.plans.loads import read_lake, write_lake
 from farebox.sinks.tables import partitioned_by_day
 from farebox.workspace import new_namespace
 
@@ -60,3 +63,27 @@ def test_question_lookups_are_broadcast(spark, sf001):
 def test_mart_aggregates_partially_before_its_shuffle(spark, sf001):
     p = plan(jobs.monthly_zone_revenue_frame(spark, sf001))
     assert p.count("HashAggregate") >= 2
+
+
+def test_hot_copy_group_is_trimmed_before_the_shuffle(spark, sf001):
+    # A made-up trip copied so that it holds a third of all rows.
+    green = spark.read.parquet(f"{sf001}/green_trips.parquet").where("vendorid IS NOT NULL")
+    n = green.count()
+    hot = green.limit(1)
+    for _ in range(int(n / 2).bit_length()):
+        hot = hot.unionByName(hot)
+    skewed = green.unionByName(hot)
+    staged = staging.stage_green(skewed)
+    assert staged.count() == staging.stage_green(green).count()
+    p = plan(staged)
+    assert "WindowGroupLimit" in p and "Partial" in p
+
+
+def test_lake_reads_prune_year_and_month(spark, scratch):
+    rows = spark.range(40).select(
+        (F.lit(2019) + F.col("id") % 2).cast("int").alias("year"), (F.col("id") % 12 + 1).cast("int").alias("month"), "id"
+    )
+    write_lake(rows, scratch, "green")
+    q = read_lake(spark, scratch, "green").where((F.col("year") == 2019) & F.col("month").isin([1, 3]))
+    assert "PartitionFilters: [isnotnull(year" in plan(q)
+    assert q.count() == len([i for i in range(40) if i % 2 == 0 and i % 12 + 1 in (1, 3)])
