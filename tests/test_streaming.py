@@ -149,3 +149,24 @@ def test_published_topic_reads_back_as_text(spark, scratch):
     write_topic(records, scratch, R.RIDES_TOPIC)
     text = R.read_topics(read_topic_batch(spark, [R.RIDES_TOPIC], root=scratch)).collect()
     assert sorted((r["key"] or "", r["value"]) for r in text) == [("", "x"), ("B1", "B1,2019-01-01 00:00:00,,1,2,,B1")]
+
+
+def test_late_rows_in_one_continuous_run(spark, scratch):
+    """The same trace in one query, one file per micro-batch: Spark drops one batch later."""
+    source = os.path.join(scratch, "source")
+    offset = 0
+    for seconds in [[1, 2, 12], [40], [4], [3, 21, 42]]:
+        rows = []
+        for s in seconds:
+            rows.append(("B1", "B1,2019-01-01 00:00:00,2019-01-01 00:10:00,7,8,,B1", s, offset))
+            offset += 1
+        _messages(spark, rows).coalesce(1).write.mode("append").parquet(source)
+    topics = os.path.join(scratch, "topics")
+    start_metrics(
+        spark, source, os.path.join(scratch, "ckpt"), topic_root=topics, max_files_per_trigger=1, available_now=True
+    ).awaitTermination()
+    metrics = R.latest_metrics(read_topic_batches(spark, topics, R.METRICS_TOPIC))
+    epoch = int(EPOCH.timestamp())
+    final = {r["at"] - epoch: r["count"] for r in metrics.select(F.unix_seconds("start").alias("at"), "count").collect()}
+    # 4 arrives right after the watermark moved to 25 and is still counted; 3 arrives a batch later and is dropped.
+    assert final == {0: 3, 10: 1, 20: 1, 40: 2}
