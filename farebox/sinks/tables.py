@@ -69,9 +69,14 @@ def external_table(spark: SparkSession, name: str, path: str, fmt: str, schema=N
     """Name files as a table without copying them; dropping the table keeps the files.
 
     Folders laid out as ``key=value`` become partitions, registered in the
-    catalog so that filters on them prune folders.
+    catalog so that filters on them prune folders. An existing external table
+    of that name is replaced; a managed one is refused, since dropping it would
+    delete its data.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table; refusing to replace it")
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **options)
     if spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Partition Provider'").count():
         spark.catalog.recoverPartitions(name)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farebox.plans import loads
 from farebox.schemas import FHV_RAW, ZONES
 from farebox.sinks import database
+from farebox.sinks.tables import external_table, replace_table
 from farebox.sources.csv import scan_csv_declared, scan_csv_pinned
 from farebox.workspace import new_namespace
 
@@ -131,3 +132,15 @@ def test_backfill_builds_external_and_managed_tables(spark, scratch):
     assert out.count() == 2
     assert dict(out.dtypes)["pulocationid"] == "bigint" and dict(out.dtypes)["lpep_pickup_datetime"] == "string"
     assert spark.table(f"{ns}.green_all_external").where(F.col("year") == 2020).count() == 1
+
+
+def test_external_table_never_drops_managed_data(spark, scratch):
+    ns = new_namespace(spark, "guard")
+    path = os.path.join(scratch, "zones")
+    spark.createDataFrame([(1, "a")], "locationid int, zone string").write.parquet(path)
+    assert external_table(spark, f"{ns}.ext", path, "parquet").count() == 1
+    assert external_table(spark, f"{ns}.ext", path, "parquet").count() == 1
+    replace_table(spark.read.parquet(path), f"{ns}.managed")
+    with pytest.raises(ValueError):
+        external_table(spark, f"{ns}.managed", path, "parquet")
+    assert spark.table(f"{ns}.managed").count() == 1
