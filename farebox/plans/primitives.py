@@ -558,3 +558,11 @@ SELECT {_GREEN_LOADED_COLUMNS},
        CAST(regexp_extract(source_file, '(\\d{{4}})-(\\d{{2}})', 2) AS INTEGER) AS month
 FROM green_trips
 """
+
+SINK_TABLE_APPEND_SQL = """
+WITH n AS (SELECT CAST(count(*) AS BIGINT) AS rows FROM green_trips)
+SELECT 1 AS append_number, rows AS rows_appended, 2 * rows AS table_rows FROM n
+UNION ALL SELECT 2, rows, 2 * rows FROM n
+"""
+EMPTY_GREEN_TABLE_SQL = f"SELECT {_GREEN_LOADED_COLUMNS} FROM green_trips WHERE false"
+STREAM_SOURCE_SQL = "SELECT * FROM ride_messages WHERE topic = 'rides'"

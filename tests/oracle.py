@@ -31,6 +31,8 @@ def _norm(v):
         return v.quantize(decimal.Decimal("0.000000001"))
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
     return v
 
 
