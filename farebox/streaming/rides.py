@@ -175,3 +175,46 @@ READ_TOPICS_SQL = """
 SELECT topic, partition, "offset", nullif(decode(key), '') AS key, "timestamp", decode(value) AS value
 FROM ride_messages WHERE topic IN ('rides')
 """
+
+# DuckDB statement of the decoded rides topic. Values are split on commas, with an optional
+# leading double-quoted field; fields that do not parse as their type become NULL (integers
+# must be plain digits, as the CSV reader requires).
+_SPLIT_RIDES = """
+WITH m AS (
+  SELECT "partition", "offset", nullif(decode(key), '') AS key, "timestamp", decode(value) AS v
+  FROM ride_messages WHERE topic = 'rides'
+), s AS (
+  SELECT *,
+    CASE WHEN v LIKE '"%' THEN regexp_extract(v, '^"([^"]*)"', 1) ELSE split_part(v, ',', 1) END AS f1,
+    string_split(CASE WHEN v LIKE '"%' THEN regexp_replace(v, '^"[^"]*"', '')
+                      ELSE substr(v, length(split_part(v, ',', 1)) + 1) END, ',') AS rest
+  FROM m
+)
+SELECT "partition", "offset", key, "timestamp",
+  nullif(f1, '') AS dispatching_base_num,
+  try_strptime(rest[2], '%Y-%m-%d %H:%M:%S') AS pickup_datetime,
+  try_strptime(rest[3], '%Y-%m-%d %H:%M:%S') AS dropoff_datetime,
+  CASE WHEN regexp_full_match(rest[4], '[+-]?[0-9]+') THEN TRY_CAST(rest[4] AS INTEGER) END AS pulocationid,
+  CASE WHEN regexp_full_match(rest[5], '[+-]?[0-9]+') THEN TRY_CAST(rest[5] AS INTEGER) END AS dolocationid,
+  TRY_CAST(nullif(rest[6], '') AS DOUBLE) AS sr_flag,
+  nullif(rest[7], '') AS affiliated_base_number
+FROM s
+"""
+DECODE_RIDE_MESSAGES_SQL = _SPLIT_RIDES
+BATCH_RIDE_METRICS_SQL = f"""
+SELECT to_timestamp(floor(epoch("timestamp") / 10) * 10) AS start,
+       to_timestamp(floor(epoch("timestamp") / 10) * 10 + 10) AS "end",
+       pulocationid, CAST(count(*) AS BIGINT) AS count
+FROM ({_SPLIT_RIDES}) GROUP BY 1, 2, 3
+"""
+RIDE_METRICS_BY_PICKUP_TIME_SQL = f"""
+SELECT to_timestamp(floor(epoch(pickup_datetime) / 10) * 10) AS start,
+       to_timestamp(floor(epoch(pickup_datetime) / 10) * 10 + 10) AS "end",
+       pulocationid, CAST(count(*) AS BIGINT) AS count
+FROM ({_SPLIT_RIDES}) WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2, 3
+"""
+MIRROR_ROWS_SQL = f"""
+SELECT CAST(pulocationid AS VARCHAR) AS key, key AS source_key, "timestamp", dispatching_base_num, pickup_datetime,
+       dropoff_datetime, pulocationid, dolocationid, sr_flag, affiliated_base_number
+FROM ({_SPLIT_RIDES})
+"""

@@ -8,6 +8,7 @@ from farebox import jobs
 from farebox.schemas import MESSAGE_ENVELOPE
 from farebox.streaming import rides as R
 from farebox.streaming.__main__ import main
+from tests.oracle import assert_matches
 from farebox.streaming.jobs import start_late_rides, start_metrics, start_mirror
 from farebox.streaming.topics import read_topic_batch, read_topic_batches, write_topic
 
@@ -170,3 +171,10 @@ def test_late_rows_in_one_continuous_run(spark, scratch):
     final = {r["at"] - epoch: r["count"] for r in metrics.select(F.unix_seconds("start").alias("at"), "count").collect()}
     # 4 arrives right after the watermark moved to 25 and is still counted; 3 arrives a batch later and is dropped.
     assert final == {0: 3, 10: 1, 20: 1, 40: 2}
+
+
+def test_decoding_matches_duckdb_statements(spark, odd):
+    assert_matches(jobs.decode_ride_messages(spark, odd), odd, R.DECODE_RIDE_MESSAGES_SQL)
+    assert_matches(jobs.batch_ride_metrics(spark, odd), odd, R.BATCH_RIDE_METRICS_SQL)
+    assert_matches(jobs.ride_metrics_by_pickup_time(spark, odd), odd, R.RIDE_METRICS_BY_PICKUP_TIME_SQL)
+    assert_matches(jobs.stream_ride_mirror(spark, odd), odd, R.MIRROR_ROWS_SQL)
