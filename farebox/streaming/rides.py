@@ -218,3 +218,26 @@ SELECT CAST(pulocationid AS VARCHAR) AS key, key AS source_key, "timestamp", dis
        dropoff_datetime, pulocationid, dolocationid, sr_flag, affiliated_base_number
 FROM ({_SPLIT_RIDES})
 """
+
+
+def _csv_text_sql(expr: str) -> str:
+    """DuckDB rendering of one CSV field as the CSV writer renders it (null is an empty field)."""
+    return (
+        f"CASE WHEN {expr} IS NULL THEN '' WHEN {expr} = '' THEN '\"\"' "
+        f"WHEN {expr} LIKE '%,%' OR {expr} LIKE '%\"%' THEN '\"' || replace({expr}, '\"', '\\\"') || '\"' "
+        f"ELSE {expr} END"
+    )
+
+
+# DuckDB statement of the ride records published from the for-hire trips.
+PUBLISHED_RIDES_SQL = f"""
+SELECT affiliated_base_number AS key,
+  {_csv_text_sql("dispatching_base_num")} || ',' ||
+  coalesce(strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S'), '') || ',' ||
+  coalesce(strftime(dropoff_datetime, '%Y-%m-%d %H:%M:%S'), '') || ',' ||
+  coalesce(CAST(CAST(pulocationid AS INTEGER) AS VARCHAR), '') || ',' ||
+  coalesce(CAST(CAST(dolocationid AS INTEGER) AS VARCHAR), '') || ',' ||
+  coalesce(CAST(sr_flag AS VARCHAR), '') || ',' ||
+  {_csv_text_sql("affiliated_base_number")} AS value
+FROM fhv_trips
+"""
