@@ -1 +1,24 @@
 """Writers: catalog tables, partitioned lake folders, databases and message topics."""
+
+from farebox.sinks.database import LoadReport, create_empty_table, derby_url, replace_then_append
+from farebox.sinks.tables import (
+    append_table,
+    external_table,
+    materialize,
+    partitioned_by_day,
+    publish_view,
+    replace_table,
+)
+
+__all__ = [
+    "LoadReport",
+    "append_table",
+    "create_empty_table",
+    "derby_url",
+    "external_table",
+    "materialize",
+    "partitioned_by_day",
+    "publish_view",
+    "replace_table",
+    "replace_then_append",
+]
