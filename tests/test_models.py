@@ -195,3 +195,28 @@ def test_build_marts_views_tables_and_rerun(spark, sf0001):
         assert first[view]["row_count"] == spark.table(f"{target}.{view}").count()
     fhv_only = {r["model"] for r in jobs.build_marts(spark, sf0001, "fhv").collect()}
     assert fhv_only == {"stg_fhv_trips", "dim_zones", "fact_fhv_trips"}
+
+
+def test_test_run_returns_distinct_staged_rows(spark, sf001):
+    capped = jobs.stage_test_run(spark, sf001)
+    full = jobs.stage_green(spark, sf001)
+    assert capped.count() == min(10, full.count())
+    assert capped.distinct().count() == capped.count()
+    assert capped.exceptAll(full).count() == 0
+
+
+def test_nested_declaration_records_types_comments_and_labels(spark, sf0001):
+    table = jobs.declare_nested_trip_table(spark, sf0001)
+    assert table.count() == 0
+    types = dict(table.dtypes)
+    assert types["pickup"].startswith("struct<") and types["flags"] == "array<string>"
+    assert types["amounts"].startswith("struct<fare_amount:double")
+    namespaces = [d.name for d in spark.catalog.listDatabases() if d.name.startswith("farebox_nested_")]
+    assert namespaces
+    for ns in namespaces:
+        described = {
+            r["col_name"]: r["data_type"]
+            for r in spark.sql(f"DESCRIBE TABLE EXTENDED {ns}.green_trips_nested").collect()
+        }
+        assert "expiration_days" in described.get("Table Properties", "")
+        assert described.get("Comment") == "Green trips, nested layout"
