@@ -8,12 +8,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farebox.llm.decontamination import contamination_report, find_contamination
 from farebox.llm.license_scan import license_report, scan_licenses
 from farebox.llm.packing import pack
+from farebox.llm.quality_neighbours import score_quality
 from farebox.llm.quality_rules import quality_rules
+from farebox.llm.repeats import remove_repeats
+from farebox.llm.samples import fold
 from farebox.llm.simhash import near_duplicates
+from farebox.llm.toxicity import score_toxicity
 from farebox.llm.url_filter import filter_urls
 from farebox.llm.warc import page_records, read_archives, write_archives
 from farebox.sources.tables import read_table
@@ -51,6 +57,38 @@ def archive_pages(spark: SparkSession, base: str) -> DataFrame:
     return page_records(read_archives(write_archives(read_table(spark, base, "pages"))))
 
 
-def pack_documents(spark: SparkSession, base: str) -> DataFrame:
+def pack_texts(docs: DataFrame) -> DataFrame:
     """Where each document's tokens stand in training sequences of 2048."""
-    return pack(read_table(spark, base, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
+
+
+def pack_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Sequences of all documents."""
+    return pack_texts(read_table(spark, base, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that stand elsewhere too."""
+    return remove_repeats(read_table(spark, base, "documents")).drop("kept", "carried")
+
+
+def find_benchmark_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Words of every document that are copied from benchmark items."""
+    return contamination_report(find_contamination(read_table(spark, base, "documents"), read_table(spark, base, "benchmark")))
+
+
+def _with_fold(scores: DataFrame, held_out: Column) -> DataFrame:
+    """Scores with the row's fold and a prediction, which is 1 from a score of 0.3 on."""
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def classify_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document; one of five folds is held out from learning."""
+    held_out = fold(5) == 0
+    return _with_fold(score_quality(read_table(spark, base, "documents"), read_table(spark, base, "labels"), ~held_out), held_out)
+
+
+def classify_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity score of every document; one of four folds is held out from learning."""
+    held_out = fold(4) == 2
+    return _with_fold(score_toxicity(read_table(spark, base, "documents"), read_table(spark, base, "labels"), ~held_out), held_out)

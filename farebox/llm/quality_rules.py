@@ -104,3 +104,14 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     names = [field.split()[0] for field in SCHEMA.split(", ")]
     return mapped(docs, identified(docs, id_column, text_column), run, SCHEMA)
+
+
+def keep_good(docs: DataFrame, text_column: str = "text", bands: tuple = BANDS, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The rows of ``docs`` whose text :func:`quality_rules` would keep, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            yield batch.filter(pa.array([judge(text.as_py(), squeeze, bands, chunk_bytes)[-1] for text in batch.column(text_column)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -104,3 +104,16 @@ def tokens(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> tuple[
 def identified(docs: DataFrame, id_column: str, text_column: str) -> list[Column]:
     """The id and the text under fixed names, whatever else the table holds."""
     return [docs[id_column].cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")]
+
+
+#: Bytes with A-Z lower-cased, and the class of each: 1 in words (letters, digits, non-ASCII), else 0.
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)], np.uint8)
+
+
+def word_hashes(column: pa.Array, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of every plain word of a text column, in order; with ``most``, of its first bytes alone."""
+    data, offsets = flat(column)
+    data = LOWER[data]
+    starts, ends, rows = tokens(data, offsets, WORD)
+    return spans_hash(data, starts, ends if most is None else np.minimum(ends, starts + most)), rows
