@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.scratch import scratch, stored
+from farebox.llm.scratch import discard, scratch, stored
 from farebox.llm.text import blocks, identified, mapped, word_hashes
 
 #: Bytes of text in a segment, and of test items that are searched for in one pass over the index.
@@ -162,22 +162,24 @@ def find_contamination(
     give no rows, or documents without hits. Other columns are ignored.
     """
     wanted = benchmark.select(F.col(item_column).cast("long").alias("item_id"), F.col(item_text).alias("text")).where("text is not null")
-    with scratch(docs.sparkSession, "index") as folder:
-        index = stored(build_index(docs, id_column, text_column).withColumn("segment", F.monotonically_increasing_id()), folder, "segments")
-        found = None
-        for items in passes(wanted, PASS_BYTES):
-            matches = find_items(index, items, size, size + slack)
-            found = matches if found is None else found.union(matches)
-        merged = found.groupBy("segment", "doc").agg(
-            F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
-            *(F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("items", "near_items", "hits")),
-        )
-        start = F.struct(F.lit(0).alias("upto"), F.lit(0).cast("long").alias("n"))
-        add = lambda acc, x: F.struct(F.greatest(acc.upto, x.last).alias("upto"), (acc.n + F.greatest(F.lit(0), x.last - F.greatest(acc.upto, x.first))).alias("n"))
-        known = lambda c: F.filter(c, lambda x: x.isNotNull())
-        return merged.select(
-            "doc_id", "n_words", F.aggregate("hits", start, add).n.alias("n_hit"), known("items").alias("items"), F.array_except(known("near_items"), "items").alias("near_items")
-        ).checkpoint()
+    folder = scratch(docs.sparkSession, "index")
+    index = stored(build_index(docs, id_column, text_column).withColumn("segment", F.monotonically_increasing_id()), folder, "segments")
+    found = None
+    for items in passes(wanted, PASS_BYTES):
+        matches = find_items(index, items, size, size + slack)
+        found = matches if found is None else found.union(matches)
+    merged = found.groupBy("segment", "doc").agg(
+        F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
+        *(F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("items", "near_items", "hits")),
+    )
+    start = F.struct(F.lit(0).alias("upto"), F.lit(0).cast("long").alias("n"))
+    add = lambda acc, x: F.struct(F.greatest(acc.upto, x.last).alias("upto"), (acc.n + F.greatest(F.lit(0), x.last - F.greatest(acc.upto, x.first))).alias("n"))
+    known = lambda c: F.filter(c, lambda x: x.isNotNull())
+    result = merged.select(
+        "doc_id", "n_words", F.aggregate("hits", start, add).n.alias("n_hit"), known("items").alias("items"), F.array_except(known("near_items"), "items").alias("near_items")
+    ).checkpoint()
+    discard(docs.sparkSession, folder)
+    return result
 
 
 def contamination_report(found: DataFrame) -> DataFrame:

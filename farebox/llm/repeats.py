@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.scratch import scratch, stored
-from farebox.llm.text import BASE, INVERSE, blocks, flat, identified, mixed, powers
+from farebox.llm.scratch import discard, scratch, stored
+from farebox.llm.text import BASE, BLOCK_BYTES, INVERSE, blocks, flat, identified, mixed, powers
 
 #: Bytes indexed together, and distinct stretches of one anchor that are not dealt out anew.
 INDEX_BYTES = 1 << 18
@@ -135,21 +136,47 @@ def runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - edges[::2]
 
 
+def squeezed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with ``text`` compressed, as texts are stored and shuffled, and its ``size`` before."""
+    squeeze = zstandard.ZstdCompressor(level=3)
+    for batch in blocks(batches, "text"):
+        texts = batch.column("text").to_pylist()
+        batch = batch.set_column(batch.schema.names.index("text"), "text", pa.array(map(squeeze.compress, texts), pa.binary()))
+        yield batch.append_column("size", pa.array(map(len, texts), pa.int64()))
+
+
+def unsqueezed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with ``text`` as it was, in runs of rows of about a block's bytes."""
+    inflate = zstandard.ZstdDecompressor()
+    for batch in batches:
+        block = np.cumsum(batch.column("size").to_numpy()) // BLOCK_BYTES
+        for a, n in zip(*runs_of(block), strict=True):
+            part = batch.slice(a, n)
+            texts = pa.array(map(inflate.decompress, part.column("text").to_pylist()), pa.binary())
+            yield part.set_column(part.schema.names.index("text"), "text", texts)
+
+
+def runs_of(values: np.ndarray) -> tuple[list[int], list[int]]:
+    """Begin and length of each run of equal values."""
+    begins = np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
+    return begins.tolist(), np.diff(np.r_[begins, len(values)]).tolist()
+
+
 def repeated_starts(texts: DataFrame, folder: str, length: int, seed: int) -> DataFrame:
     """Runs of starts (``row``, ``first``, ``n``) of strings that also start elsewhere.
 
-    ``texts`` has ``row``, ``text`` (binary) and ``copies``, 2 if the whole text stands elsewhere too.
+    ``texts`` has ``row``, ``text`` and ``size`` as :func:`squeezed` gives them, and ``copies``, 2 if the whole text stands elsewhere too.
     """
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
+        for batch in unsqueezed(batches):
             found = anchors(*flat(batch.column("text")), length, seed)
             row, copies = (batch.column(c).to_numpy()[found["row"]] for c in ("row", "copies"))
             columns = [row, found["first"].astype(np.int32), found["n"].astype(np.int32), found["anchor"].view(np.int64), found["stretch"].view(np.int64), copies]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["row", "first", "n", "anchor", "stretch", "copies"])
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
+        for batch in unsqueezed(batches):
             out = []
             for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist(), strict=True):
                 out += [{**w, "text": text[w["first"] : w["first"] + w["n"] + length - 1]} for w in wanted]
@@ -186,10 +213,11 @@ def repeated_starts(texts: DataFrame, folder: str, length: int, seed: int) -> Da
         distinct.join(stored(groups, folder, f"groups-{seed}"), "anchor")
         .groupBy("at.row").agg(F.collect_list(F.struct("anchor", "stretch", "copies", "many", "at.first", "at.n")).alias("wanted"))
     )
-    stretches = texts.select("row", "text").join(wanted, "row").select("text", "wanted").mapInArrow(cut_out, "anchor long, stretch long, copies int, many boolean, text binary")
+    stretches = texts.select("row", "text", "size").join(wanted, "row").select("text", "size", "wanted").mapInArrow(cut_out, "anchor long, stretch long, copies int, many boolean, text binary")
     stretches = stored(stretches.withColumn("row", F.monotonically_increasing_id()), folder, f"stretches-{seed}")
+    discard(texts.sparkSession, folder, f"distinct-{seed}", f"groups-{seed}")
     repeats = stretches.where("not many").select("anchor", "row", "copies", "text").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(index, "row long, first int, n int")
-    many = stretches.where("many").select("row", "text", "copies")
+    many = stretches.where("many").select("row", "text", "copies").mapInArrow(squeezed, "row long, text binary, copies int, size long")
     if not many.isEmpty():  # a longer seed tells these stretches apart; at the full length none are left
         repeats = repeats.union(repeated_starts(many, folder, length, length - (length - seed) // 4))
     repeats = stretches.select("row", "anchor", "stretch").join(repeats, "row").select("anchor", "stretch", F.col("first").alias("on"), F.col("n").alias("run"))
@@ -207,21 +235,23 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     loses all repeats, so that none of its copies stays; null and repeated ids are no matter;
     an empty table gives an empty result, and other columns are ignored.
     """
-    with scratch(docs.sparkSession, "repeats") as folder:
-        carried = F.struct(*carry or [F.lit(None).cast("int").alias("none")]).alias("carried")
-        own = docs.select(*identified(docs, id_column, text_column), carried).withColumn("text", F.coalesce("text", F.lit("")).cast("binary"))
-        own = stored(own.withColumn("row", F.monotonically_increasing_id()), folder, "texts")
-        repeats = repeated_starts(own.select("row", "text", F.lit(1).alias("copies")), folder, length, max(1, length // 3))
-        spans = repeats.groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
-        schema = f"{KEPT}, carried {own.schema['carried'].dataType.simpleString()}"
-        return own.join(spans, "row", "left").select("doc_id", "carried", "text", "spans").mapInArrow(lambda batches: _cut(batches, length), schema).checkpoint()
+    folder = scratch(docs.sparkSession, "repeats")
+    carried = F.struct(*carry or [F.lit(None).cast("int").alias("none")]).alias("carried")
+    own = docs.select(*identified(docs, id_column, text_column), carried).withColumn("text", F.coalesce("text", F.lit("")).cast("binary"))
+    kept_type = own.schema["carried"].dataType.simpleString()
+    own = own.mapInArrow(squeezed, f"doc_id long, text binary, carried {kept_type}, size long")
+    own = stored(own.withColumn("row", F.monotonically_increasing_id()), folder, "texts")
+    repeats = repeated_starts(own.select("row", "text", "size", F.lit(1).alias("copies")), folder, length, max(1, length // 3))
+    spans = stored(repeats.groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("spans")), folder, "spans")
+    marked = own.join(spans, "row", "left").select("doc_id", "carried", "text", "size", "spans")
+    return marked.mapInArrow(lambda batches: _cut(batches, length), f"{KEPT}, carried {kept_type}")
 
 
 KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches, "text"):
+    for batch in unsqueezed(batches):
         rows = []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
             cuts = []
