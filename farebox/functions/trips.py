@@ -102,12 +102,13 @@ def money(c: Column | str) -> Column:
 
 # CSV text options for message values: keep blanks, quote fields with commas or quotes.
 CSV_WRITE_OPTIONS = {
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
-CSV_READ_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "mode": "PERMISSIVE"}
+CSV_READ_OPTIONS = {"escape": '"', "timestampFormat": "yyyy-MM-dd HH:mm:ss", "mode": "PERMISSIVE"}
 
 
 def encode_csv_column(*cols: Column | str, options: dict[str, str] | None = None) -> Column:

@@ -20,7 +20,7 @@ from farebox.sinks.tables import external_table, materialize, partitioned_by_day
 from farebox.sources.tables import read_table, table_path
 from farebox.streaming import rides as R
 from farebox.streaming.jobs import start_metrics, start_mirror
-from farebox.streaming.topics import read_topic_batches, topic_folder, write_topic
+from farebox.streaming.topics import stream_path, read_topic_batches, topic_folder, write_topic
 from farebox.workspace import new_folder, new_namespace
 
 
@@ -33,17 +33,17 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def stage_green(spark: SparkSession, base: str) -> DataFrame:
     """Staged green trips, all rows."""
-    return staging.stage_green(_t(spark, base, "green_trips"))
+    return marts.publish_stage(spark, base, "green", new_namespace(spark, "staging"))
 
 
 def stage_yellow(spark: SparkSession, base: str) -> DataFrame:
     """Staged yellow trips, all rows."""
-    return staging.stage_yellow(_t(spark, base, "yellow_trips"))
+    return marts.publish_stage(spark, base, "yellow", new_namespace(spark, "staging"))
 
 
 def stage_fhv(spark: SparkSession, base: str) -> DataFrame:
     """Staged for-hire trips, all rows."""
-    return staging.stage_fhv(_t(spark, base, "fhv_trips"))
+    return marts.publish_stage(spark, base, "fhv", new_namespace(spark, "staging"))
 
 
 def stage_test_run(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
@@ -103,14 +103,10 @@ def build_marts(spark: SparkSession, base: str, selection: str = "all") -> DataF
 
 
 def reconcile_mart_to_facts(spark: SparkSession, base: str) -> DataFrame:
-    """Trip counts and totals of the mart against the facts, per service and month.
-
-    The facts are computed once and written to the shared folder; the fact
-    side and the mart side both read that copy, so the deduplicating shuffle
-    is not repeated.
-    """
+    """Trip counts and totals of the stored mart against the stored facts, per service and month."""
     facts = materialize(fact_trips_frame(spark, base), new_folder(spark, "facts"))
-    return checks.reconcile_mart_to_facts(facts, models.monthly_zone_revenue(facts))
+    mart = replace_table(models.monthly_zone_revenue(facts), f"{new_namespace(spark, 'mart')}.monthly_zone_revenue")
+    return checks.reconcile_mart_to_facts(facts, mart)
 
 
 def trip_rejection_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -228,7 +224,6 @@ def distinct_bases_in_range(spark: SparkSession, base: str) -> DataFrame:
 
 # Messages and streams --------------------------------------------------------------------
 
-RIDE_MESSAGES_FILE = "ride_messages.parquet"
 
 
 def _rides_topic(spark: SparkSession, base: str) -> DataFrame:
@@ -267,7 +262,7 @@ def stream_ride_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Run the metrics stream over the rides topic to its end and return the final counts."""
     work = new_folder(spark, "metrics")
     q = start_metrics(
-        spark, base, f"{work}/checkpoint", topic_root=f"{work}/topics", file_glob=RIDE_MESSAGES_FILE, available_now=True
+        spark, stream_path(table_path(base, "ride_messages")), f"{work}/checkpoint", topic_root=f"{work}/topics", available_now=True
     )
     q.awaitTermination()
     return R.latest_metrics(read_topic_batches(spark, f"{work}/topics", R.METRICS_TOPIC))
@@ -277,7 +272,7 @@ def stream_ride_mirror(spark: SparkSession, base: str) -> DataFrame:
     """Run the mirror stream over the rides topic to its end and return the mirrored rows."""
     work = new_folder(spark, "mirror")
     q = start_mirror(
-        spark, base, f"{work}/checkpoint", topic_root=f"{work}/topics", file_glob=RIDE_MESSAGES_FILE, available_now=True
+        spark, stream_path(table_path(base, "ride_messages")), f"{work}/checkpoint", topic_root=f"{work}/topics", available_now=True
     )
     q.awaitTermination()
     return R.decode_mirror_records(read_topic_batches(spark, f"{work}/topics", R.MIRROR_TOPIC))

@@ -2,9 +2,7 @@
 
 from farebox.operators.relational import (
     attach_zone,
-    bounded_broadcast,
     dedupe_by_key,
-    fits_broadcast,
     join_both_ends,
     sort_desc,
     top_k,
@@ -14,9 +12,7 @@ from farebox.operators.relational import (
 
 __all__ = [
     "attach_zone",
-    "bounded_broadcast",
     "dedupe_by_key",
-    "fits_broadcast",
     "join_both_ends",
     "sort_desc",
     "top_k",

@@ -5,26 +5,18 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it has at most this many rows.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+def place_in_key(keys: Sequence[str], columns: Sequence[str]) -> str:
+    """SQL that numbers the rows of each key, smallest first by ``columns`` in order, nulls last.
 
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    The check stays cheap even when the input turns out to be large. Beyond
-    the bound the frame is returned unchanged and the join falls back to a
-    shuffle join chosen by Catalyst (with adaptive skew handling).
+    A hash leads the partition key: it settles nearly every comparison of the sort, where
+    a first key with few values would not.
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    names = ", ".join(f"`{k}`" for k in keys)
+    order = ", ".join(f"`{c}` ASC NULLS LAST" for c in columns if c not in keys) or "1"
+    return f"row_number() OVER (PARTITION BY xxhash64({names}), {names} ORDER BY {order})"
 
 
 def dedupe_by_key(
@@ -39,9 +31,8 @@ def dedupe_by_key(
     plans ``row_number() == 1`` as a window group limit that trims each key to
     one row on the map side before the shuffle.
     """
-    order = [c for c in (tiebreak if tiebreak is not None else df.columns) if c not in keys]
-    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    place = place_in_key(keys, tiebreak if tiebreak is not None else df.columns)
+    return df.withColumn("__rn", F.expr(place)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def attach_zone(
@@ -50,20 +41,15 @@ def attach_zone(
     id_col: str,
     columns: dict[str, str],
     how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-    small: bool | None = None,
 ) -> DataFrame:
     """Join a zone lookup on ``df[id_col] = zones.locationid``.
 
     ``columns`` maps lookup columns to the names they get in the result.
     ``how='inner'`` drops null and unmatched ids; ``how='left'`` keeps them with
-    null zone columns. The lookup is broadcast behind a row-count check;
-    ``small`` passes the verdict of a check already made on ``zones``.
+    null zone columns. Spark broadcasts the lookup if its size allows.
     """
     side = zones.select(F.col("locationid").alias("__zone_id"), *[F.col(k).alias(v) for k, v in columns.items()])
-    if small is None:
-        small = fits_broadcast(zones, max_rows)
-    joined = df.join(F.broadcast(side) if small else side, F.col(id_col) == F.col("__zone_id"), how)
+    joined = df.join(side, F.col(id_col) == F.col("__zone_id"), how)
     return joined.drop("__zone_id")
 
 
@@ -72,15 +58,10 @@ def join_both_ends(
     zones: DataFrame,
     pickup_col: str = "pickup_locationid",
     dropoff_col: str = "dropoff_locationid",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Attach borough and zone at both ends, keeping trips whose two ids are in ``zones``.
-
-    The lookup's size is checked once and both joins broadcast it.
-    """
-    small = fits_broadcast(zones, max_rows)
-    out = attach_zone(df, zones, pickup_col, {"borough": "pickup_borough", "zone": "pickup_zone"}, "inner", small=small)
-    return attach_zone(out, zones, dropoff_col, {"borough": "dropoff_borough", "zone": "dropoff_zone"}, "inner", small=small)
+    """Attach borough and zone at both ends, keeping trips whose two ids are in ``zones``."""
+    out = attach_zone(df, zones, pickup_col, {"borough": "pickup_borough", "zone": "pickup_zone"}, "inner")
+    return attach_zone(out, zones, dropoff_col, {"borough": "dropoff_borough", "zone": "dropoff_zone"}, "inner")
 
 
 def union_services(frames: dict[str, DataFrame], tag_col: str = "service_type") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.trips import date_of, day_of_month, duration_hours, parse_trip_time
-from farebox.operators.relational import attach_zone, bounded_broadcast, sort_desc, top_k, within_time_range
+from farebox.operators.relational import attach_zone, sort_desc, top_k, within_time_range
 
 DEFAULT_RANGE = ("2019-03-01 00:00:00", "2019-03-31 00:00:00")
 
@@ -82,7 +82,7 @@ def max_tip_by_destination(green: DataFrame, zones: DataFrame, zone: str = "Asto
         F.col("locationid").cast(T.LongType()).alias("pulocationid"), F.col("zone").alias("pickup_zone")
     )
     picked = green.select("pulocationid", "dolocationid", "tip_amount").join(
-        bounded_broadcast(named), "pulocationid", "inner"
+        named, "pulocationid", "inner"
     )
     agg = picked.groupBy(
         F.col("pulocationid").alias("pickup_locationid"),
@@ -172,7 +172,7 @@ def busiest_pickup_zones(rides: DataFrame, zones: DataFrame, k: int = 5) -> Data
     lookup = zones.select(
         F.col("locationid").alias("__id"), "locationid", "borough", "zone", "service_zone"
     )
-    joined = counts.join(bounded_broadcast(lookup), F.col("pulocationid") == F.col("__id"), "inner")
+    joined = counts.join(lookup, F.col("pulocationid") == F.col("__id"), "inner")
     out = joined.select(
         "location_count",
         F.col("pulocationid").cast(T.IntegerType()).alias("pulocationid"),

@@ -202,9 +202,9 @@ FROM ({FACT_FHV_TRIPS_SQL}) GROUP BY 1, 2
 """
 
 BUILD_MARTS_SQL = f"""
-SELECT 'stg_green_tripdata' AS model, 'view' AS kind, CAST((SELECT count(*) FROM ({STAGE_GREEN_SQL})) AS BIGINT) AS row_count
-UNION ALL SELECT 'stg_yellow_tripdata', 'view', (SELECT count(*) FROM ({STAGE_YELLOW_SQL}))
-UNION ALL SELECT 'stg_fhv_trips', 'view', (SELECT count(*) FROM ({STAGE_FHV_SQL}))
+SELECT 'stage_green' AS model, 'view' AS kind, CAST((SELECT count(*) FROM ({STAGE_GREEN_SQL})) AS BIGINT) AS row_count
+UNION ALL SELECT 'stage_yellow', 'view', (SELECT count(*) FROM ({STAGE_YELLOW_SQL}))
+UNION ALL SELECT 'stage_fhv', 'view', (SELECT count(*) FROM ({STAGE_FHV_SQL}))
 UNION ALL SELECT 'dim_zones', 'table', (SELECT count(*) FROM ({DIM_ZONES_SQL}))
 UNION ALL SELECT 'fact_trips', 'table', (SELECT count(*) FROM ({FACT_TRIPS_SQL}))
 UNION ALL SELECT 'fact_fhv_trips', 'table', (SELECT count(*) FROM ({FACT_FHV_TRIPS_SQL}))

@@ -7,6 +7,7 @@ pass through the driver.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,14 +21,17 @@ from farebox.sinks.tables import append_table, external_table, partitioned_by_da
 from farebox.sources.csv import (
     MONTH_FILE,
     check_csv_path,
-    existing_paths,
+    landed_paths,
     month_paths,
     scan_csv_declared,
     scan_csv_pinned,
+    scan_csv_text,
     with_file_month,
 )
 from farebox.workspace import create_namespace
 
+log = logging.getLogger(__name__)
+
 LAKE_WRITE_OPTIONS = {"compression": "gzip", "partitionOverwriteMode": "dynamic"}
 
 
@@ -127,13 +131,15 @@ def load_months_to_lake(
     months: Iterable[int] = range(1, 13),
     file_name: str = MONTH_FILE,
     files_per_month: int | None = None,
+    skip_missing: bool = False,
 ) -> int:
-    """Convert every landed month of the chosen years in one scan; each row keeps its file's month."""
+    """Convert every chosen month of the chosen years in one go; each row keeps its file's month.
+
+    A month without a file fails the load before anything is written, unless ``skip_missing`` is set.
+    """
     months = list(months)
     paths = [p for y in years for p in month_paths(landing, service, y, months, file_name)]
-    found = existing_paths(spark, paths)
-    if not found:
-        raise FileNotFoundError(f"no landed {service} files for the chosen months")
+    found = landed_paths(spark, paths, skip_missing)
     df = with_file_month(scan_csv_pinned(spark, service, *found))
     return write_lake(df, lake, service, files_per_month)
 
@@ -149,7 +155,7 @@ def load_lake_to_table(
     """Append lake months of a service to a warehouse table and report rows per month.
 
     The report counts the lake rows per month from Parquet footers only; the
-    append observes its own total, and the two must agree. Rerunning appends
+    append observes its own total, which must agree and is logged. Rerunning appends
     again.
     """
     lake_df = read_lake(spark, lake, service).where(
@@ -165,6 +171,7 @@ def load_lake_to_table(
     expected = sum(r["rows_loaded"] for r in report.collect())
     if appended != expected:
         raise RuntimeError(f"appended {appended} rows but the lake months hold {expected}")
+    log.info("appended %d rows of %s to %s", appended, service, dest_table)
     return report
 
 
@@ -185,6 +192,7 @@ def backfill_service(
     namespace: str,
     file_name: str = MONTH_FILE,
     files_per_month: int | None = None,
+    skip_missing: bool = False,
 ) -> DataFrame:
     """Convert all monthly files of a service for the chosen years, then build its tables.
 
@@ -192,15 +200,13 @@ def backfill_service(
     bigint). Writes one gzip Parquet file per month of ordinary size (see
     :func:`write_lake`), names the lake files as ``{service}_all_external``
     without copying, and copies them into the managed ``{service}_all``.
-    An unknown service is rejected before anything is written.
+    An unknown service, or a month without a file, is rejected before anything is
+    written; ``skip_missing`` leaves such months out instead.
     """
     schema = stable_schema(service)
     years = list(years)
-    paths = existing_paths(spark, [p for y in years for p in month_paths(landing, service, y, range(1, 13), file_name)])
-    if not paths:
-        raise FileNotFoundError(f"no landed {service} files for {years}")
-    text = spark.read.csv(paths, header=True)
-    df = with_file_month(conform(text, schema))
+    paths = landed_paths(spark, [p for y in years for p in month_paths(landing, service, y, range(1, 13), file_name)], skip_missing)
+    df = with_file_month(conform(scan_csv_text(spark, *paths), schema))
     write_lake(df, lake, service, files_per_month)
     create_namespace(spark, namespace)
     ext = external_table(spark, f"{namespace}.{service}_all_external", lake_folder(lake, service), "parquet")
@@ -282,6 +288,7 @@ def fhv_layout_tables(spark: SparkSession, csv_path: str, parquet_path: str, nam
         schema=FHV_CSV_SCHEMA,
         header="true",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
+        escape='"',
     )
     ext = external_table(spark, names["external_parquet"], parquet_path, "parquet")
     replace_table(ext, names["managed"])

@@ -26,7 +26,7 @@ from farebox.sinks.tables import append_table, external_table, partitioned_by_da
 from farebox.sources.tables import read_table, table_path
 from farebox.streaming import rides as R
 from farebox.streaming.jobs import start_metrics
-from farebox.streaming.topics import read_topic_batches, read_topic_stream
+from farebox.streaming.topics import stream_path, read_topic_batches, read_topic_stream
 from farebox.workspace import create_namespace, local_path, new_folder, new_namespace
 
 
@@ -138,7 +138,7 @@ def model_as_view(spark: SparkSession, base: str) -> DataFrame:
     """The for-hire staging model published as a persistent view over the raw catalog table."""
     raw = new_namespace(spark, "raw")
     names = register_raw_tables(spark, base, raw)
-    view = f"{raw}.stg_fhv_trips"
+    view = f"{raw}.stage_fhv"
     staging.publish_staging_view(spark, "fhv", view, names["fhv"])
     return spark.table(view)
 
@@ -390,7 +390,6 @@ def encode_csv_column(spark: SparkSession, base: str) -> DataFrame:
 
 # Streams -------------------------------------------------------------------------------
 
-RIDE_MESSAGES_FILE = "ride_messages.parquet"
 
 
 def _run_to_end(df: DataFrame, out: str, checkpoint: str) -> None:
@@ -400,7 +399,7 @@ def _run_to_end(df: DataFrame, out: str, checkpoint: str) -> None:
 def stream_source(spark: SparkSession, base: str) -> DataFrame:
     """The rides topic subscribed as a stream, copied to its end and read back as envelope rows."""
     work = new_folder(spark, "source")
-    env = read_topic_stream(spark, base, R.RIDES_TOPIC, file_glob=RIDE_MESSAGES_FILE)
+    env = read_topic_stream(spark, stream_path(table_path(base, "ride_messages")), R.RIDES_TOPIC)
     _run_to_end(env, f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 
@@ -408,7 +407,7 @@ def stream_source(spark: SparkSession, base: str) -> DataFrame:
 def stream_decode_rides(spark: SparkSession, base: str) -> DataFrame:
     """Ride messages decoded on the stream and copied to their end."""
     work = new_folder(spark, "decode")
-    env = read_topic_stream(spark, base, R.RIDES_TOPIC, file_glob=RIDE_MESSAGES_FILE)
+    env = read_topic_stream(spark, stream_path(table_path(base, "ride_messages")), R.RIDES_TOPIC)
     _run_to_end(R.decode_rides(env), f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 
@@ -417,7 +416,7 @@ def stream_sink_keyed(spark: SparkSession, base: str) -> DataFrame:
     """The keyed CSV records the metrics stream writes to its topic, per micro-batch."""
     work = new_folder(spark, "keyed")
     start_metrics(
-        spark, base, f"{work}/checkpoint", topic_root=f"{work}/topics", file_glob=RIDE_MESSAGES_FILE, available_now=True
+        spark, stream_path(table_path(base, "ride_messages")), f"{work}/checkpoint", topic_root=f"{work}/topics", available_now=True
     ).awaitTermination()
     records = read_topic_batches(spark, f"{work}/topics", R.METRICS_TOPIC)
     return records.select(R.text_key("key").alias("key"), F.col("value").cast("string").alias("value"), "topic", "batch_id")

@@ -1,9 +1,9 @@
 """Staging models: typed, keyed and deduplicated trips.
 
-Each model is Spark SQL text over a named source, so the same definition runs
-on a DataFrame (``spark.sql(text, raw=df)``) and backs a persistent view over a
-catalog table. Deduplication shuffles once, on (vendor, pickup text), a key of
-high cardinality; Spark trims every key to one row before that shuffle.
+:data:`MODELS` describes every model as data: each output column, the raw column it
+comes from and the kind of value it holds. The Spark SQL text is generated from that, so
+the same definition runs on a DataFrame (``spark.sql(text, raw=df)``) and backs a
+persistent view over a catalog table.
 """
 
 from __future__ import annotations
@@ -12,195 +12,119 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from farebox.functions.trips import NULL_KEY_PART, PAYMENT_TYPES, TRIP_TIME_FORMAT
+from farebox.operators.relational import place_in_key
 from farebox.schemas import time_columns
 
-STREET_COLUMNS = (
-    "tripid",
-    "vendorid",
-    "ratecodeid",
-    "pickup_locationid",
-    "dropoff_locationid",
-    "pickup_datetime",
-    "dropoff_datetime",
-    "store_and_fwd_flag",
-    "passenger_count",
-    "trip_distance",
-    "trip_type",
-    "fare_amount",
-    "extra",
-    "mta_tax",
-    "tip_amount",
-    "tolls_amount",
-    "ehail_fee",
-    "improvement_surcharge",
-    "total_amount",
-    "payment_type",
-    "payment_type_description",
-    "congestion_surcharge",
-)
-
-FHV_COLUMNS = (
-    "tripid",
-    "affiliated_base_number",
-    "dispatching_base_num",
-    "dropoff_locationid",
-    "pickup_locationid",
-    "dropoff_datetime",
-    "pickup_datetime",
-    "sr_flag",
-)
-
-AMOUNTS = (
-    "fare_amount",
-    "extra",
-    "mta_tax",
-    "tip_amount",
-    "tolls_amount",
-    "ehail_fee",
-    "improvement_surcharge",
-    "total_amount",
-    "congestion_surcharge",
-)
 
-
-def _find(schema: T.StructType, name: str) -> T.StructField | None:
-    for f in schema.fields:
-        if f.name.lower() == name.lower():
-            return f
-    return None
-
-
-def _q(name: str) -> str:
-    return f"`{name}`"
-
-
-def _int_expr(schema: T.StructType, name: str) -> str:
-    f = _find(schema, name)
-    if f is None:
-        return "CAST(NULL AS BIGINT)"
-    c = _q(f.name)
-    if isinstance(f.dataType, T.StringType):
-        return f"coalesce(try_cast({c} AS BIGINT), try_cast(try_cast({c} AS DOUBLE) AS BIGINT))"
-    return f"try_cast({c} AS BIGINT)"
-
-
-def _money_expr(schema: T.StructType, name: str) -> str:
-    f = _find(schema, name)
-    return "CAST(NULL AS DECIMAL(38,9))" if f is None else f"try_cast({_q(f.name)} AS DECIMAL(38,9))"
-
-
-def _time_exprs(schema: T.StructType, name: str) -> tuple[str, str]:
-    """(timestamp expression, key text expression) of a time column held as text or timestamp."""
-    f = _find(schema, name)
-    if f is None:
-        return "CAST(NULL AS TIMESTAMP_NTZ)", "CAST(NULL AS STRING)"
-    c = _q(f.name)
-    if isinstance(f.dataType, T.StringType):
-        return f"to_timestamp_ntz({c}, '{TRIP_TIME_FORMAT}')", c
-    ts = c if isinstance(f.dataType, T.TimestampNTZType) else f"CAST({c} AS TIMESTAMP_NTZ)"
-    return ts, f"substring(CAST({ts} AS STRING), 1, 19)"
+def _street_columns(service: str, **own: tuple[str, str]) -> dict[str, tuple[str, str]]:
+    """Output column: (raw column, kind) of a metered service; ``own`` states what only this service does its way."""
+    pickup, dropoff = time_columns(service)
+    same = lambda kind, *names: {n: (n, kind) for n in names}
+    return {
+        "tripid": (pickup, "key"),
+        **same("int", "vendorid", "ratecodeid"),
+        "pickup_locationid": ("pulocationid", "int"),
+        "dropoff_locationid": ("dolocationid", "int"),
+        "pickup_datetime": (pickup, "time"),
+        "dropoff_datetime": (dropoff, "time"),
+        "store_and_fwd_flag": ("store_and_fwd_flag", "text"),
+        "passenger_count": ("passenger_count", "count"),
+        "trip_distance": ("trip_distance", "money"),
+        "trip_type": own["trip_type"],
+        **same("money", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount"),
+        "ehail_fee": own["ehail_fee"],
+        **same("money", "improvement_surcharge", "total_amount"),
+        "payment_type": ("payment_type", "int"),
+        "payment_type_description": ("payment_type", "payment"),
+        "congestion_surcharge": ("congestion_surcharge", "money"),
+    }
+
+
+MODELS = {
+    "green": _street_columns("green", trip_type=("trip_type", "int"), ehail_fee=("ehail_fee", "money")),
+    "yellow": _street_columns("yellow", trip_type=("1", "always int"), ehail_fee=("0", "always money")),
+    "fhv": {
+        "tripid": ("pickup_datetime", "key"),
+        "affiliated_base_number": ("affiliated_base_number", "text"),
+        "dispatching_base_num": ("dispatching_base_num", "text"),
+        "dropoff_locationid": ("dolocationid", "int"),
+        "pickup_locationid": ("pulocationid", "int"),
+        "dropoff_datetime": ("dropoff_datetime", "time"),
+        "pickup_datetime": ("pickup_datetime", "time"),
+        "sr_flag": ("sr_flag", "int"),
+    },
+}
+
+STREET_COLUMNS, FHV_COLUMNS = tuple(MODELS["green"]), tuple(MODELS["fhv"])
+
+#: Who reported the trip: with the pickup time it makes up the trip's key.
+REPORTED_BY = {"green": "vendorid", "yellow": "vendorid", "fhv": "dispatching_base_num"}
+
+#: Money columns of a metered trip.
+AMOUNTS = tuple(name for name, (_, kind) in MODELS["yellow"].items() if kind.endswith("money") and name != "trip_distance")
+
+SQL_TYPES = {"int": "BIGINT", "count": "BIGINT", "money": "DECIMAL(38,9)", "text": "STRING", "time": "TIMESTAMP_NTZ", "payment": "STRING"}
 
 
-def _payment_case(expr: str) -> str:
-    whens = " ".join(f"WHEN {code} THEN '{label}'" for code, label in PAYMENT_TYPES.items())
-    return f"CASE {expr} {whens} END"
+def _find(schema: T.StructType, name: str) -> T.StructField | None:
+    """The field of that name in any letter case."""
+    return next((f for f in schema.fields if f.name.lower() == name.lower()), None)
+
+
+def _as_time(field: T.StructField) -> str:
+    if isinstance(field.dataType, T.StringType):
+        return f"to_timestamp_ntz(`{field.name}`, '{TRIP_TIME_FORMAT}')"
+    return f"CAST(`{field.name}` AS TIMESTAMP_NTZ)"
+
+
+def _as_key_text(field: T.StructField | None) -> str:
+    """Text of a key part: times as ``yyyy-MM-dd HH:mm:ss``, missing parts by their placeholder."""
+    if field is None:
+        return f"'{NULL_KEY_PART}'"
+    text = f"CAST(`{field.name}` AS STRING)"
+    if isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType)):
+        text = f"substring(CAST({_as_time(field)} AS STRING), 1, 19)"
+    return f"coalesce({text}, '{NULL_KEY_PART}')"
+
+
+def _value(schema: T.StructType, raw: str, kind: str) -> str:
+    """SQL of one output value; a raw column that is not there gives null."""
+    if kind.startswith("always "):
+        return f"CAST({raw} AS {SQL_TYPES[kind.removeprefix('always ')]})"
+    field = _find(schema, raw)
+    if field is None:
+        return f"CAST(NULL AS {SQL_TYPES[kind]})"
+    name = f"`{field.name}`"
+    if kind == "time":
+        return _as_time(field)
+    if kind == "text":
+        return name
+    if kind == "count":  # fractions are rounded, NaN is unknown
+        return f"try_cast(round(nanvl(try_cast({name} AS DOUBLE), CAST(NULL AS DOUBLE)), 0) AS BIGINT)"
+    whole = f"try_cast({name} AS {SQL_TYPES['money' if kind == 'money' else 'int']})"
+    if kind != "money" and isinstance(field.dataType, T.StringType):  # ids written as 161.0
+        whole = f"coalesce({whole}, try_cast(try_cast({name} AS DOUBLE) AS BIGINT))"
+    if kind == "payment":
+        return f"CASE {whole} " + " ".join(f"WHEN {code} THEN '{label}'" for code, label in PAYMENT_TYPES.items()) + " END"
+    return whole
 
 
-def street_staging_sql(source: str, service: str, schema: T.StructType, limit: int | None = None) -> str:
-    """Spark SQL of the green or yellow staging model over ``source``.
+def staging_sql(model: str, source: str, schema: T.StructType, limit: int | None = None) -> str:
+    """SQL of staging model ``green``, ``yellow`` or ``fhv`` over ``source``.
 
-    Rows without a vendor are dropped. Of rows sharing vendor and pickup text the
-    survivor is the one whose other raw columns, compared in file order, are
-    smallest (nulls last; NaN sorts above every number), so the result does not
-    depend on input order. ``limit`` caps the output for development builds.
+    Metered trips without a vendor are dropped, and of those that share vendor and pickup
+    text one is kept, by the rule of :func:`~farebox.operators.relational.dedupe_by_key`.
+    For-hire trips are all kept. ``limit`` caps the output of development builds.
     """
-    pickup_name, dropoff_name = time_columns(service)
-    vendor = _find(schema, "vendorid")
-    pickup = _find(schema, pickup_name)
-    if vendor is None or pickup is None:
-        raise ValueError(f"{service} staging needs vendorid and {pickup_name}")
-    pickup_ts, pickup_text = _time_exprs(schema, pickup_name)
-    dropoff_ts, _ = _time_exprs(schema, dropoff_name)
-    tiebreak = [f.name for f in schema.fields if f.name.lower() not in ("vendorid", pickup_name)]
-    order = ", ".join(f"{_q(c)} ASC NULLS LAST" for c in tiebreak) or "1"
-    if service == "green":
-        trip_type = _int_expr(schema, "trip_type")
-        ehail = _money_expr(schema, "ehail_fee")
-    else:
-        trip_type = "CAST(1 AS BIGINT)"
-        ehail = "CAST(0 AS DECIMAL(38,9))"
-    passengers = _find(schema, "passenger_count")
-    if passengers is None:
-        passenger_expr = "CAST(NULL AS BIGINT)"
-    else:
-        p = f"try_cast({_q(passengers.name)} AS DOUBLE)"
-        passenger_expr = f"try_cast(round(nanvl({p}, CAST(NULL AS DOUBLE)), 0) AS BIGINT)"
-    flag = _find(schema, "store_and_fwd_flag")
-    amounts = {a: (ehail if a == "ehail_fee" else _money_expr(schema, a)) for a in AMOUNTS}
-    payment = _int_expr(schema, "payment_type")
-    limit_sql = f"\nLIMIT {int(limit)}" if limit is not None else ""
-    return f"""
-WITH rides AS (
-  SELECT *, row_number() OVER (PARTITION BY {_q(vendor.name)}, {_q(pickup.name)} ORDER BY {order}) AS __rn
-  FROM {source}
-  WHERE {_q(vendor.name)} IS NOT NULL
-)
-SELECT
-  md5(concat_ws('-', coalesce(CAST({_q(vendor.name)} AS STRING), '{NULL_KEY_PART}'),
-                     coalesce({pickup_text}, '{NULL_KEY_PART}'))) AS tripid,
-  {_int_expr(schema, "vendorid")} AS vendorid,
-  {_int_expr(schema, "ratecodeid")} AS ratecodeid,
-  {_int_expr(schema, "pulocationid")} AS pickup_locationid,
-  {_int_expr(schema, "dolocationid")} AS dropoff_locationid,
-  {pickup_ts} AS pickup_datetime,
-  {dropoff_ts} AS dropoff_datetime,
-  {_q(flag.name) if flag else "CAST(NULL AS STRING)"} AS store_and_fwd_flag,
-  {passenger_expr} AS passenger_count,
-  {_money_expr(schema, "trip_distance")} AS trip_distance,
-  {trip_type} AS trip_type,
-  {amounts["fare_amount"]} AS fare_amount,
-  {amounts["extra"]} AS extra,
-  {amounts["mta_tax"]} AS mta_tax,
-  {amounts["tip_amount"]} AS tip_amount,
-  {amounts["tolls_amount"]} AS tolls_amount,
-  {amounts["ehail_fee"]} AS ehail_fee,
-  {amounts["improvement_surcharge"]} AS improvement_surcharge,
-  {amounts["total_amount"]} AS total_amount,
-  {payment} AS payment_type,
-  {_payment_case(payment)} AS payment_type_description,
-  {amounts["congestion_surcharge"]} AS congestion_surcharge
-FROM rides
-WHERE __rn = 1{limit_sql}
-"""
-
-
-def fhv_staging_sql(source: str, schema: T.StructType, limit: int | None = None) -> str:
-    """Spark SQL of the for-hire staging model: keyed and typed, never filtered or deduplicated."""
-    pickup_ts, pickup_text = _time_exprs(schema, "pickup_datetime")
-    dropoff_ts, _ = _time_exprs(schema, "dropoff_datetime")
-    base = _find(schema, "dispatching_base_num")
-    affiliated = _find(schema, "affiliated_base_number")
-    base_sql = _q(base.name) if base else "CAST(NULL AS STRING)"
-    limit_sql = f"\nLIMIT {int(limit)}" if limit is not None else ""
-    return f"""
-SELECT
-  md5(concat_ws('-', coalesce({base_sql}, '{NULL_KEY_PART}'), coalesce({pickup_text}, '{NULL_KEY_PART}'))) AS tripid,
-  {_q(affiliated.name) if affiliated else "CAST(NULL AS STRING)"} AS affiliated_base_number,
-  {base_sql} AS dispatching_base_num,
-  {_int_expr(schema, "dolocationid")} AS dropoff_locationid,
-  {_int_expr(schema, "pulocationid")} AS pickup_locationid,
-  {dropoff_ts} AS dropoff_datetime,
-  {pickup_ts} AS pickup_datetime,
-  {_int_expr(schema, "sr_flag")} AS sr_flag
-FROM {source}{limit_sql}
-"""
-
-
-def staging_sql(model: str, source: str, schema: T.StructType, limit: int | None = None) -> str:
-    """SQL of staging model ``green``, ``yellow`` or ``fhv`` over ``source``."""
-    if model == "fhv":
-        return fhv_staging_sql(source, schema, limit)
-    return street_staging_sql(source, model, schema, limit)
+    by, at = _find(schema, REPORTED_BY[model]), _find(schema, MODELS[model]["tripid"][0])
+    key = f"md5(concat_ws('-', {_as_key_text(by)}, {_as_key_text(at)}))"
+    values = ",\n  ".join(f"{key if kind == 'key' else _value(schema, raw, kind)} AS {name}" for name, (raw, kind) in MODELS[model].items())
+    if model != "fhv":
+        if by is None or at is None:
+            raise ValueError(f"{model} staging needs {REPORTED_BY[model]} and {MODELS[model]['tripid'][0]}")
+        place = place_in_key([by.name, at.name], schema.names)
+        source = f"(SELECT *, {place} AS __place FROM {source} WHERE `{by.name}` IS NOT NULL) WHERE __place = 1"
+    return f"SELECT\n  {values}\nFROM {source}" + (f"\nLIMIT {int(limit)}" if limit is not None else "")
 
 
 def stage(raw: DataFrame, model: str, limit: int | None = None) -> DataFrame:

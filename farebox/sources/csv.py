@@ -6,7 +6,9 @@ one scan spreads them over the cluster.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from farebox.schemas import conform, raw_schema
 # Name of a landed monthly file: service, four-digit year and two-digit month.
 MONTH_FILE = "{service}_tripdata_{year:04d}-{month:02d}.csv.gz"
 
+# The same in a path, where the file may be a folder of parts.
+MONTH_IN_NAME = r"_tripdata_(\d{4})-(\d{2})\.csv[^/]*(?:/[^/]*)?$"
+
 
 def check_csv_path(path: str) -> str:
     """Accept only ``.csv`` and ``.csv.gz`` paths."""
@@ -44,12 +49,20 @@ def scan_csv_inferred(spark: SparkSession, *paths: str) -> DataFrame:
     Inference reads the data an extra time; production loads use
     :func:`scan_csv_pinned` instead.
     """
-    return spark.read.csv(list(paths), header=True, inferSchema=True)
+    return spark.read.csv(list(paths), header=True, inferSchema=True, escape='"')
 
 
 def scan_csv_text(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read CSV with a header as all-text columns named as in the header."""
-    return spark.read.csv(list(paths), header=True, inferSchema=False)
+    """Read CSV as all-text columns, each file bound by its own header.
+
+    Files with the same header are read in one scan; a column that some files lack is null
+    for their rows.
+    """
+    by_header: dict[tuple, list[str]] = {}
+    for path in paths:  # reads one line of each file
+        by_header.setdefault(tuple(spark.read.csv(path, header=True, escape='"').columns), []).append(path)
+    scans = [spark.read.csv(same, header=True, escape='"') for same in by_header.values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
 
 def scan_csv_pinned(spark: SparkSession, service: str, *paths: str, parse_times: bool = True) -> DataFrame:
@@ -83,6 +96,7 @@ def scan_csv_declared(
         .option("header", True)
         .option("enforceSchema", not enforce_header)
         .option("mode", mode)
+        .option("escape", '"')
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(list(paths))
@@ -90,12 +104,12 @@ def scan_csv_declared(
 
 
 def with_file_month(df: DataFrame, year_col: str = "year", month_col: str = "month") -> DataFrame:
-    """Add the year and month encoded in each row's source file name."""
+    """Add the year and month in the name of each row's monthly file; dates in parent folders don't count."""
     name = F.input_file_name()
     return df.withColumns(
         {
-            year_col: F.regexp_extract(name, r"_(\d{4})-(\d{2})", 1).cast("int"),
-            month_col: F.regexp_extract(name, r"_(\d{4})-(\d{2})", 2).cast("int"),
+            year_col: F.regexp_extract(name, MONTH_IN_NAME, 1).cast("int"),
+            month_col: F.regexp_extract(name, MONTH_IN_NAME, 2).cast("int"),
         }
     )
 
@@ -110,3 +124,14 @@ def existing_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
         if hp.getFileSystem(conf).exists(hp):
             out.append(p)
     return out
+
+
+def landed_paths(spark: SparkSession, paths: Sequence[str], skip_missing: bool = False) -> list[str]:
+    """The paths if all exist. Missing ones fail the load by name, or are named in a warning with ``skip_missing``."""
+    found = existing_paths(spark, paths)
+    missing = [p for p in paths if p not in found]
+    if missing and not (skip_missing and found):
+        raise FileNotFoundError(f"not landed: {', '.join(missing)}")
+    if missing:
+        warnings.warn(f"skipped, not landed: {', '.join(missing)}", stacklevel=3)
+    return found

@@ -11,8 +11,8 @@ from farebox.streaming import rides as R
 from farebox.streaming.topics import read_topic_stream, start_topic_sink
 
 
-def _decoded_stream(spark, source, bootstrap_servers, file_glob, max_files_per_trigger) -> DataFrame:
-    env = read_topic_stream(spark, source, R.RIDES_TOPIC, bootstrap_servers, file_glob, max_files_per_trigger)
+def _decoded_stream(spark, source, bootstrap_servers, max_files_per_trigger) -> DataFrame:
+    env = read_topic_stream(spark, source, R.RIDES_TOPIC, bootstrap_servers, max_files_per_trigger)
     return R.decode_rides(env, keep_position=False)
 
 
@@ -22,7 +22,6 @@ def start_metrics(
     checkpoint_location: str,
     topic_root: str | None = None,
     bootstrap_servers: str | None = None,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
     window: str = R.WINDOW,
@@ -33,7 +32,7 @@ def start_metrics(
     The watermark bounds the window state: once a window has closed its state
     is dropped and later rows for it are discarded.
     """
-    rides = _decoded_stream(spark, source, bootstrap_servers, file_glob, max_files_per_trigger)
+    rides = _decoded_stream(spark, source, bootstrap_servers, max_files_per_trigger)
     metrics = R.ride_metrics(rides, "timestamp", window, watermark)
     return start_topic_sink(
         R.metrics_records(metrics),
@@ -52,12 +51,11 @@ def start_mirror(
     checkpoint_location: str,
     topic_root: str | None = None,
     bootstrap_servers: str | None = None,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Copy decoded rides to the mirror topic re-keyed by pickup location (append mode)."""
-    rides = _decoded_stream(spark, source, bootstrap_servers, file_glob, max_files_per_trigger)
+    rides = _decoded_stream(spark, source, bootstrap_servers, max_files_per_trigger)
     return start_topic_sink(
         R.mirror_records(rides),
         R.MIRROR_TOPIC,
@@ -74,21 +72,19 @@ def late_rides_writer(out: str, window: str = R.WINDOW, delay_seconds: int = 15)
 
     The watermark of a micro-batch is the largest broker time of all earlier
     micro-batches minus the delay; a ride whose window ends at or before it is
-    late. Each batch records its own largest broker time under
-    ``out/_max_event`` so that a restarted query continues from the same
-    watermark, and rewrites only its own folders when retried.
+    late. Each batch records the largest broker time so far under ``out/_max_event``
+    and reads only the record of the batch before, so a restarted query continues from
+    the same watermark; a retried batch rewrites only its own folders.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
-        marks = f"{out}/_max_event"
-        prev = None
-        if existing_paths(spark, [marks]):
-            prev = spark.read.parquet(marks).where(F.col("batch_id") < batch_id).agg(F.max("max_micros")).first()[0]
-        batch.agg(F.unix_micros(F.max("timestamp")).alias("max_micros")).write.mode("overwrite").parquet(
-            f"{marks}/batch_id={batch_id}"
-        )
+        marks, prev = f"{out}/_max_event", None
+        if batch_id and existing_paths(spark, [before := f"{marks}/batch_id={batch_id - 1}"]):
+            prev = spark.read.parquet(before).first()[0]
+        so_far = F.greatest(F.unix_micros(F.max("timestamp")), F.lit(prev).cast("long")).alias("max_micros")
+        batch.agg(so_far).write.mode("overwrite").parquet(f"{marks}/batch_id={batch_id}")
         if prev is None:
             late = batch.limit(0)
         else:
@@ -105,12 +101,11 @@ def start_late_rides(
     source: str,
     checkpoint_location: str,
     out: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Side output of ride messages that the metrics stream discards as late."""
-    env = read_topic_stream(spark, source, R.RIDES_TOPIC, None, file_glob, max_files_per_trigger)
+    env = read_topic_stream(spark, source, R.RIDES_TOPIC, None, max_files_per_trigger)
     rides = R.decode_rides(env, keep_position=True)
     writer = rides.writeStream.queryName("late_rides").option("checkpointLocation", checkpoint_location)
     if available_now:

@@ -15,25 +15,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.schemas import MESSAGE_ENVELOPE
+from farebox.sources.csv import existing_paths
 
 
 def topic_folder(root: str, topic: str) -> str:
     return f"{root.rstrip('/')}/{topic}"
 
 
+def stream_path(table: str) -> str:
+    """A pattern that only ``table`` fits: a stream takes it whether the table is one file or a folder of files."""
+    return f"{table[:-1]}[{table[-1]}]"
+
+
 def read_topic_stream(
     spark: SparkSession,
     source: str,
     topic: str,
     bootstrap_servers: str | None = None,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the envelope of ``topic``.
 
     From Kafka when ``bootstrap_servers`` is set (no starting offset is chosen,
     so a new query starts at the latest offset). Otherwise ``source`` is a
-    folder of envelope Parquet files; ``file_glob`` picks files by name inside it.
+    folder of envelope Parquet files, or a pattern such as :func:`stream_path` gives.
     """
     if bootstrap_servers:
         return (
@@ -43,43 +48,49 @@ def read_topic_stream(
             .load()
         )
     reader = spark.readStream.schema(MESSAGE_ENVELOPE)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source).where(F.col("topic") == F.lit(topic))
 
 
-def _envelope(records: DataFrame, topic: str) -> DataFrame:
-    """Records in the broker envelope: the writing task stands for the partition and
-    a unique, increasing id within it for the offset (gaps allowed, as in a broker)."""
+#: Offsets that one write may use in each partition: as many as ids of a task.
+WRITE_OFFSETS = 1 << 33
+
+
+def _envelope(records: DataFrame, topic: str, write: int) -> DataFrame:
+    """Records in the broker envelope: the writing task stands for the partition, and the
+    offset counts up in it from where write number ``write`` begins (gaps allowed, as in a broker)."""
     key = F.col("key").cast("binary") if "key" in records.columns else F.lit(None).cast("binary")
     return records.select(
         key.alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() % WRITE_OFFSETS + write * WRITE_OFFSETS).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
 
 
 def write_topic(records: DataFrame, root: str, topic: str, bootstrap_servers: str | None = None) -> None:
-    """Write key/value records to a topic in one distributed write."""
+    """Write key/value records to a topic in one distributed write; offsets go on from earlier writes."""
     if bootstrap_servers:
         records.select("key", "value").write.format("kafka").option(
             "kafka.bootstrap.servers", bootstrap_servers
         ).option("topic", topic).save()
         return
-    _envelope(records, topic).write.mode("append").parquet(topic_folder(root, topic))
+    folder, write = topic_folder(root, topic), 0
+    if existing_paths(records.sparkSession, [folder]):
+        last = records.sparkSession.read.schema(MESSAGE_ENVELOPE).parquet(folder).agg(F.max("offset")).first()[0]
+        write = 0 if last is None else last // WRITE_OFFSETS + 1
+    _envelope(records, topic, write).write.mode("append").parquet(folder)
 
 
 def batch_writer(root: str, topic: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each micro-batch to its own folder, replacing a retried batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _envelope(batch, topic).write.mode("overwrite").parquet(f"{topic_folder(root, topic)}/batch_id={batch_id}")
+        _envelope(batch, topic, batch_id).write.mode("overwrite").parquet(f"{topic_folder(root, topic)}/batch_id={batch_id}")
 
     return write
 

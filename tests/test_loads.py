@@ -68,7 +68,7 @@ def test_month_reload_replaces_only_that_month(spark, scratch):
     lake = os.path.join(scratch, "lake")
     _green_month(landing, 2019, 1, [_row("2019-01-01 00:00:00"), _row("2019-01-01 00:00:00")])
     _green_month(landing, 2019, 2, [_row("2019-01-31 23:59:00")])
-    assert loads.load_months_to_lake(spark, landing, "green", [2019], lake) == 3
+    assert loads.load_months_to_lake(spark, landing, "green", [2019], lake, skip_missing=True) == 3
     assert loads.load_month_to_lake(spark, landing, "green", 2019, 1, lake) == 2
     counts = {(r["year"], r["month"]): r["count"] for r in loads.read_lake(spark, lake, "green").groupBy("year", "month").count().collect()}
     assert counts == {(2019, 1): 2, (2019, 2): 1}
@@ -81,7 +81,7 @@ def test_lake_to_table_appends_and_reports(spark, scratch):
     lake = os.path.join(scratch, "lake")
     _green_month(landing, 2019, 2, [_row("2019-02-01 00:00:00")] * 3)
     _green_month(landing, 2019, 3, [_row("2019-03-01 00:00:00")])
-    loads.load_months_to_lake(spark, landing, "green", [2019], lake)
+    loads.load_months_to_lake(spark, landing, "green", [2019], lake, skip_missing=True)
     table = new_namespace(spark, "wh") + ".green_tripdata"
     report = loads.load_lake_to_table(spark, lake, "green", 2019, [2, 3], table)
     assert sorted((r["month"], r["rows_loaded"]) for r in report.collect()) == [(2, 3), (3, 1)]
@@ -128,7 +128,7 @@ def test_backfill_builds_external_and_managed_tables(spark, scratch):
     _green_month(landing, 2019, 1, [_row("2019-01-01 00:00:00", "74.0")])
     _green_month(landing, 2020, 12, [_row("2020-12-01 00:00:00")])
     ns = new_namespace(spark, "bf")
-    out = loads.backfill_service(spark, landing, "green", [2019, 2020], os.path.join(scratch, "lake"), ns)
+    out = loads.backfill_service(spark, landing, "green", [2019, 2020], os.path.join(scratch, "lake"), ns, skip_missing=True)
     assert out.count() == 2
     assert dict(out.dtypes)["pulocationid"] == "bigint" and dict(out.dtypes)["lpep_pickup_datetime"] == "string"
     assert spark.table(f"{ns}.green_all_external").where(F.col("year") == 2020).count() == 1

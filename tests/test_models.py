@@ -187,14 +187,14 @@ def test_build_marts_views_tables_and_rerun(spark, sf0001):
     first = {r["model"]: r for r in marts.build_marts(spark, raw, target).collect()}
     again = {r["model"]: r for r in marts.build_marts(spark, raw, target).collect()}
     assert first == again
-    assert first["stg_green_tripdata"]["kind"] == "view"
+    assert first["stage_green"]["kind"] == "view"
     assert first["fact_trips"]["kind"] == "table"
     assert "pickup_date" in spark.table(f"{target}.fact_trips").columns
     assert first["monthly_zone_revenue"]["row_count"] == jobs.monthly_zone_revenue_frame(spark, sf0001).count()
-    for view in ("stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_trips"):
+    for view in ("stage_green", "stage_yellow", "stage_fhv"):
         assert first[view]["row_count"] == spark.table(f"{target}.{view}").count()
     fhv_only = {r["model"] for r in jobs.build_marts(spark, sf0001, "fhv").collect()}
-    assert fhv_only == {"stg_fhv_trips", "dim_zones", "fact_fhv_trips"}
+    assert fhv_only == {"stage_fhv", "dim_zones", "fact_fhv_trips"}
 
 
 def test_test_run_returns_distinct_staged_rows(spark, sf001):
