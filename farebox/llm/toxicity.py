@@ -73,6 +73,8 @@ def train(sample: DataFrame, epochs: int = 5) -> tuple[np.ndarray, np.ndarray]:
         yield pa.RecordBatch.from_arrays([pa.array([kept.tobytes()]), pa.array([weights[kept].tobytes()])], names=["at", "weights"])
 
     row = sample.select("doc_id", "text", "y").repartition(1).mapInArrow(run, "at binary, weights binary").first()
+    if row is None:  # nothing to learn from
+        return np.zeros(0, np.int64), np.zeros(0)
     return np.frombuffer(row.at, np.int64), np.frombuffer(row.weights, np.float64)
 
 
