@@ -69,7 +69,7 @@ class WordTokenizer:
     Beyond ``limit`` remembered words the memory starts anew.
     """
 
-    def __init__(self, path: str, limit: int = 800_000):
+    def __init__(self, path: str, limit: int = 400_000):
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self.forget()
 

@@ -241,8 +241,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     kept_type = own.schema["carried"].dataType.simpleString()
     own = own.mapInArrow(squeezed, f"doc_id long, text binary, carried {kept_type}, size long")
     own = stored(own.withColumn("row", F.monotonically_increasing_id()), folder, "texts")
-    repeats = repeated_starts(own.select("row", "text", "size", F.lit(1).alias("copies")), folder, length, max(1, length // 3))
+    repeats = repeated_starts(own.select("row", "text", "size", F.lit(1).alias("copies")), f"{folder}/index", length, max(1, length // 3))
     spans = stored(repeats.groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("spans")), folder, "spans")
+    discard(docs.sparkSession, folder, "index")
     marked = own.join(spans, "row", "left").select("doc_id", "carried", "text", "size", "spans")
     return marked.mapInArrow(lambda batches: _cut(batches, length), f"{KEPT}, carried {kept_type}")
 
