@@ -3,8 +3,10 @@
 Every job takes a SparkSession and the folder holding the tables
 (``green_trips.parquet``, ``yellow_trips.parquet``, ``fhv_trips.parquet``,
 ``hvfhv_trips.parquet``, ``taxi_zones.parquet``, ``ride_messages.parquet``) and
-returns a DataFrame. Jobs that materialise tables write them into a fresh
-namespace under ``spark.checkpoint.dir`` and return what they wrote, read back.
+returns a DataFrame. Jobs that materialise tables return what they wrote, read
+back. The models go into the ``namespace`` the caller names, where a rerun replaces
+them; without a name, and for all other jobs, it is a fresh one under
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from farebox.sources.tables import read_table, table_path
 from farebox.streaming import rides as R
 from farebox.streaming.jobs import start_metrics, start_mirror
 from farebox.streaming.topics import stream_path, read_topic_batches, topic_folder, write_topic
-from farebox.workspace import new_folder, new_namespace
+from farebox.workspace import new_folder, new_namespace, target_namespace
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -31,19 +33,19 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 # Staging and core models -------------------------------------------------------------
 
 
-def stage_green(spark: SparkSession, base: str) -> DataFrame:
+def stage_green(spark: SparkSession, base: str, namespace: str | None = None) -> DataFrame:
     """Staged green trips, all rows."""
-    return marts.publish_stage(spark, base, "green", new_namespace(spark, "staging"))
+    return marts.publish_stage(spark, base, "green", target_namespace(spark, "staging", namespace))
 
 
-def stage_yellow(spark: SparkSession, base: str) -> DataFrame:
+def stage_yellow(spark: SparkSession, base: str, namespace: str | None = None) -> DataFrame:
     """Staged yellow trips, all rows."""
-    return marts.publish_stage(spark, base, "yellow", new_namespace(spark, "staging"))
+    return marts.publish_stage(spark, base, "yellow", target_namespace(spark, "staging", namespace))
 
 
-def stage_fhv(spark: SparkSession, base: str) -> DataFrame:
+def stage_fhv(spark: SparkSession, base: str, namespace: str | None = None) -> DataFrame:
     """Staged for-hire trips, all rows."""
-    return marts.publish_stage(spark, base, "fhv", new_namespace(spark, "staging"))
+    return marts.publish_stage(spark, base, "fhv", target_namespace(spark, "staging", namespace))
 
 
 def stage_test_run(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
@@ -51,9 +53,9 @@ def stage_test_run(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     return staging.stage_green(_t(spark, base, "green_trips"), limit=n)
 
 
-def dim_zones(spark: SparkSession, base: str) -> DataFrame:
+def dim_zones(spark: SparkSession, base: str, namespace: str | None = None) -> DataFrame:
     """Zone dimension written as a table."""
-    ns = new_namespace(spark, "dim")
+    ns = target_namespace(spark, "dim", namespace)
     return replace_table(models.dim_zones(_t(spark, base, "taxi_zones")), f"{ns}.dim_zones")
 
 
@@ -67,16 +69,16 @@ def fact_trips_frame(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def fact_trips(spark: SparkSession, base: str) -> DataFrame:
+def fact_trips(spark: SparkSession, base: str, namespace: str | None = None) -> DataFrame:
     """Trip facts written as a table partitioned by pickup date."""
-    ns = new_namespace(spark, "facts")
+    ns = target_namespace(spark, "facts", namespace)
     marts.write_fact_table(fact_trips_frame(spark, base), f"{ns}.fact_trips")
     return spark.table(f"{ns}.fact_trips").select(*models.FACT_COLUMNS)
 
 
-def fact_fhv_trips(spark: SparkSession, base: str) -> DataFrame:
+def fact_fhv_trips(spark: SparkSession, base: str, namespace: str | None = None) -> DataFrame:
     """For-hire trip facts written as a table partitioned by pickup date."""
-    ns = new_namespace(spark, "facts")
+    ns = target_namespace(spark, "facts", namespace)
     dim = models.dim_zones(_t(spark, base, "taxi_zones"))
     facts = models.fact_fhv_trips(staging.stage_fhv(_t(spark, base, "fhv_trips")), dim)
     marts.write_fact_table(facts, f"{ns}.fact_fhv_trips")
@@ -88,17 +90,17 @@ def monthly_zone_revenue_frame(spark: SparkSession, base: str) -> DataFrame:
     return models.monthly_zone_revenue(fact_trips_frame(spark, base))
 
 
-def monthly_zone_revenue(spark: SparkSession, base: str) -> DataFrame:
+def monthly_zone_revenue(spark: SparkSession, base: str, namespace: str | None = None) -> DataFrame:
     """The monthly revenue mart written as a table, replacing any earlier one."""
-    ns = new_namespace(spark, "mart")
+    ns = target_namespace(spark, "mart", namespace)
     return replace_table(monthly_zone_revenue_frame(spark, base), f"{ns}.monthly_zone_revenue")
 
 
-def build_marts(spark: SparkSession, base: str, selection: str = "all") -> DataFrame:
-    """Register the raw tables, then build every model (or the for-hire branch) into a new schema."""
-    raw = new_namespace(spark, "raw")
+def build_marts(spark: SparkSession, base: str, selection: str = "all", namespace: str | None = None) -> DataFrame:
+    """Register the raw tables, then build every model (or the for-hire branch) into one schema."""
+    raw = target_namespace(spark, "raw", namespace and f"{namespace}_raw")
     marts.register_raw_tables(spark, base, raw)
-    target = new_namespace(spark, "marts")
+    target = target_namespace(spark, "marts", namespace)
     return marts.build_marts(spark, raw, target, selection)
 
 

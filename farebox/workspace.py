@@ -55,3 +55,8 @@ def new_namespace(spark: SparkSession, label: str) -> str:
     """Create a fresh namespace whose tables live in a new folder under the shared root."""
     name = f"farebox_{label}_{uuid.uuid4().hex[:10]}"
     return create_namespace(spark, name, new_folder(spark, label) + "/warehouse")
+
+
+def target_namespace(spark: SparkSession, label: str, namespace: str | None = None) -> str:
+    """The caller's ``namespace``, created if missing, so that a rerun replaces its tables; a fresh one without a name."""
+    return create_namespace(spark, namespace) if namespace else new_namespace(spark, label)

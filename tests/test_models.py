@@ -1,4 +1,5 @@
 import datetime as dt
+import uuid
 from decimal import Decimal
 
 import pytest
@@ -7,6 +8,7 @@ from farebox import jobs
 from farebox.plans import models, staging
 from farebox.plans import duckdb_sql as R
 from farebox.schemas import GREEN_RAW, YELLOW_RAW
+from farebox.workspace import create_namespace
 from tests.oracle import assert_matches
 
 
@@ -220,3 +222,12 @@ def test_nested_declaration_records_types_comments_and_labels(spark, sf0001):
         }
         assert "expiration_days" in described.get("Table Properties", "")
         assert described.get("Comment") == "Green trips, nested layout"
+
+
+def test_rerun_into_a_named_namespace_leaves_one_copy(spark, sf0001, scratch):
+    namespace = create_namespace(spark, f"rerun_{uuid.uuid4().hex[:8]}", scratch)
+    first, second = (jobs.monthly_zone_revenue(spark, sf0001, namespace).count() for _ in range(2))
+    assert first == second > 0
+    staged = [jobs.stage_green(spark, sf0001, namespace).count() for _ in range(2)]
+    assert staged[0] == staged[1] > 0
+    assert {t.name for t in spark.catalog.listTables(namespace) if not t.isTemporary} == {"monthly_zone_revenue", "green_trips", "stage_green"}
