@@ -61,7 +61,7 @@ def _searches(notices: tuple) -> list[tuple]:
         edits = allowed_edits(notice)
         stem = notice.rstrip("0123456789")
         pattern = b"\\b(?:%s){e<=%d}%s\\b" % (stem.encode(), edits, notice[len(stem) :].encode())
-        found.append((label, len(notice), edits, pieces(stem, edits), regex.compile(pattern, regex.BESTMATCH)))
+        found.append((label, len(notice), edits, pieces(stem, edits), regex.compile(pattern, regex.ENHANCEMATCH)))
     return found
 
 
@@ -72,9 +72,19 @@ def places(text: bytes, piece: bytes) -> Iterator[int]:
         at = text.find(piece, at + 1)
 
 
+def word_numbers(text: bytes, ascending: list[int]) -> list[int]:
+    """Number of the word at each place, or of the one after a blank; one pass over the text, however many places there are."""
+    numbers, word, upto = [], -1, 0
+    for at in ascending:
+        word += text.count(b" ", upto, at + 1)
+        upto = at + 1
+        numbers.append(word)
+    return numbers
+
+
 def exact_phrases(text: bytes, phrases: tuple = PHRASES) -> list[tuple[str, int]]:
     """Label and first word of every place where a phrase's words stand in a row; ``text`` is blank-joined between blanks."""
-    return [(label, text.count(b" ", 0, at + 1) - 1) for label, phrase in phrases for at in places(text, b" %s " % phrase.encode())]
+    return [(label, word) for label, phrase in phrases for word in word_numbers(text, list(places(text, b" %s " % phrase.encode())))]
 
 
 def fuzzy_notices(text: bytes, notices: tuple = NOTICES) -> list[tuple]:
@@ -88,11 +98,9 @@ def fuzzy_notices(text: bytes, notices: tuple = NOTICES) -> list[tuple]:
                 windows[-1][1] = b
             else:
                 windows.append([a, b])
-        for a, b in windows:
-            for m in pattern.finditer(text[a:b]):
-                first = text.count(b" ", 0, a + m.start() + 1) - 1
-                wording = m[0].strip()
-                hits.append((label, first, first + wording.count(b" "), sum(m.fuzzy_counts), wording.decode(errors="replace")))
+        found = [(a + m.start(), m[0].strip(), sum(m.fuzzy_counts)) for a, b in windows for m in pattern.finditer(text[a:b])]
+        for first, (_, wording, n) in zip(word_numbers(text, [at for at, _, _ in found]), found, strict=True):
+            hits.append((label, first, first + wording.count(b" "), n, wording.decode(errors="replace")))
     return sorted(set(hits), key=lambda hit: hit[1:3])
 
 
