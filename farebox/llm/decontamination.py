@@ -20,7 +20,9 @@ from farebox.llm.text import blocks, identified, mapped, word_hashes
 
 #: Bytes of text in a segment, and of test items that are searched for in one pass over the index.
 SEGMENT_BYTES = 4 << 20
-PASS_BYTES = 32 << 20
+PASS_BYTES = 4 << 20
+#: Places of rarest terms that are followed up at once.
+ANCHORS = 1 << 19
 
 SEGMENT = "doc_ids array<long>, n_words binary, terms binary, ends binary, places binary"
 MATCH = "segment long, doc int, doc_id long, n_words long, items array<long>, near_items array<long>, hits array<struct<first: int, last: int>>"
@@ -73,11 +75,18 @@ def search_segment(windows: np.ndarray, terms: np.ndarray, ends: np.ndarray, pla
     rarest = np.argsort(sizes, axis=1, kind="stable")
     postings = (np.repeat(np.arange(len(terms)), ends - begins) << 32) | places
     n = np.take_along_axis(sizes, rarest[:, :1], 1)[:, 0]
+    parts = np.split(np.arange(len(whole)), np.flatnonzero(np.diff(np.cumsum(n) // ANCHORS)) + 1)
+    found = [_intersect(whole[part], term[part], rarest[part], n[part], begins, places, postings, reach) for part in parts]
+    return tuple(np.concatenate(side) for side in zip(*found, strict=True))
+
+
+def _intersect(whole: np.ndarray, term: np.ndarray, rarest: np.ndarray, n: np.ndarray, begins: np.ndarray, places: np.ndarray, postings: np.ndarray, reach: int) -> tuple[np.ndarray, ...]:
+    """Follow all ``n`` places of each window's rarest term through the lists of its other terms."""
     window = np.repeat(np.arange(len(whole)), n)
     start = np.take_along_axis(term, rarest[:, :1], 1)[:, 0]
     anchor = places[np.repeat(begins[start] - np.cumsum(n) + n, n) + np.arange(n.sum())]
     exact, near = np.ones(len(window), bool), np.ones(len(window), bool)
-    for step in range(1, windows.shape[1]):
+    for step in range(1, term.shape[1]):
         left = np.flatnonzero(near)
         w, at = window[left], anchor[left]
         column = rarest[w, step]

@@ -90,7 +90,9 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert {i: (r.fingerprint, r.component_id) for i, r in found.items()} == {i: (f"{marks[i]:016x}", group[i]) for i in marks}
 
 
-def test_benchmark_windows_match_a_plain_search(spark, docs, texts):
+@pytest.mark.parametrize("anchors", [decontamination.ANCHORS, 2])
+def test_benchmark_windows_match_a_plain_search(spark, docs, texts, monkeypatch, anchors):
+    monkeypatch.setattr(decontamination, "ANCHORS", anchors)  # 2: every window is followed up by itself
     source = _words(texts[5][1])
     items = [(1, " ".join(source[10:35])), (2, "hi THERE"), (3, None), (4, ""), (10, " ".join(source[30:50]) + " zz"), (5, "no such words here")]
     bench = spark.createDataFrame(items, "item_id long, text string")
@@ -165,6 +167,12 @@ def test_licences_exact_and_with_edits(spark):
     assert found[0].score == 1 > found[2].score > 0 == found[3].score
 
 
+def test_adjacent_notices_are_all_found():
+    text = b" released undr the mit license released under the mit license released under the mit licence "
+    assert [hit[:4] for hit in license_scan.fuzzy_notices(text)] == [("mit", 0, 4, 1), ("mit", 5, 9, 0), ("mit", 10, 14, 1)]
+    assert license_scan.exact_phrases(text) == [("mit", 6)]
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("allow", "org", "/"), ("block", "a.org", "/x"), ("block", "b.org", "/"), ("allow", "b.org", "/")], "verdict string, host string, path string")
     urls = ["http://A.org/xy?q", "http://c.a.org/y", "https://ba.org/x#", "b.org/", None, "x://b.org/", "http://org", "http://z.net/://b.org/", "http://a.org/xy?q"]
