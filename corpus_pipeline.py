@@ -34,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """All documents, without passages of 400 bytes or more that stand in several places."""
-    cut = remove_repeats(docs, carry=tuple(c for c in docs.columns if c not in ("text", "n_chars")))
+    """All documents, without passages of over 50 words, or of 400 bytes or more, that stand in several places."""
+    cut = remove_repeats(docs, words=51, carry=tuple(c for c in docs.columns if c not in ("text", "n_chars")))
     new = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
     return cut.select(*(new.get(c, F.col(f"carried.`{c}`")).alias(c) for c in docs.columns))
 

@@ -7,12 +7,15 @@ Burrows-Wheeler transform is split into runs of equal letters, and how far a suf
 matches its neighbours in sorted order is measured only where a run begins or ends. All
 other matches follow from these samples, since going one letter on shortens a match by one.
 Every start whose match reaches ``length`` is a repeat.
+
+A string may also count once it holds a number of whole words. Where it ends then depends on
+nothing but its own bytes, so that equal strings still hold the same anchor.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,35 +32,58 @@ GROUP = 512
 
 PLACES = 0xFFFFFFF
 
+#: Byte table that turns ASCII white space into blanks.
+BLANKS = bytes(32 if chr(b).isspace() and b < 128 else b for b in range(256))
+
+
+def string_ends(data: np.ndarray, length: int, words: int | None) -> np.ndarray:
+    """Where the string from each byte on ends: after ``length`` bytes or, if sooner, behind the blank after ``words`` whole words.
+
+    A word is whole if the string holds a blank on both sides of it. An end beyond the text means that the text has no such string.
+    """
+    ends = np.arange(length, len(data) + length)
+    if words and len(data):
+        blank = data == 32
+        begins = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
+        behind = np.flatnonzero(~blank[:-1] & blank[1:])[int(not blank[0]) :] + 2
+        behind = np.r_[behind, np.full(words + 1, len(data) + length)][words - 1 : words + len(begins)]
+        np.minimum(ends, np.repeat(behind, np.diff(np.r_[0, begins, len(data)])), out=ends)
+    return ends
 
-def anchors(data: np.ndarray, offsets: np.ndarray, length: int, seed: int) -> dict[str, np.ndarray]:
+
+def anchors(data: np.ndarray, offsets: np.ndarray, length: int, seed: int, words: int | None = None) -> dict[str, np.ndarray]:
     """All anchors of the texts that ``offsets`` cuts out of ``data``.
 
     ``row`` is the text's number, ``first`` and ``n`` tell the strings that share the anchor
     by their starts, ``anchor`` is its hash and ``stretch`` that of all the text they cover.
+    A string shorter than the seed is its own anchor.
     """
-    n, span = len(data) - seed + 1, length - seed + 1
-    rows = np.flatnonzero(np.diff(offsets) >= length)
-    sizes = np.diff(offsets)[rows] - length + 1
-    if not len(rows):
+    n, ends = max(0, len(data) - seed + 1), string_ends(data, length, words)
+    starts = np.flatnonzero(ends <= np.repeat(offsets[1:], np.diff(offsets)))
+    ends = ends[starts]
+    if not len(starts):
         return {k: np.zeros(0, t) for k, t in (("row", int), ("first", int), ("n", int), ("anchor", "u8"), ("stretch", "u8"))}
-    starts = np.repeat(offsets[rows] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=sums[1:])
     inverse = powers(INVERSE, len(data))
     hashes = mixed((sums[seed:] - sums[:-seed]) * inverse[:n])
     # The hash stands above the place, so that of equal hashes the leftmost is least.
-    order = np.full(-(-n // span) * span, ~np.uint64(0))
-    order[:n] = (hashes & ~np.uint64(PLACES)) | np.arange(n, dtype=np.uint64)
-    table = order.reshape(-1, span)
-    ahead = np.minimum.accumulate(table[:, ::-1], axis=1)[:, ::-1].ravel()
-    behind = np.minimum.accumulate(table, axis=1).ravel()
-    place = (np.minimum(ahead[starts], behind[starts + span - 1]) & np.uint64(PLACES)).astype(np.int64)
-    new = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (starts[1:] != starts[:-1] + 1)])
+    least, width = (hashes & ~np.uint64(PLACES)) | np.arange(n, dtype=np.uint64), 1
+    seeds, place = ends - starts - seed + 1, starts.copy()
+    fewest, most = seeds.min(), seeds.max()
+    while width <= most:  # least of 1, 2, 4... seeds from each on; two such runs cover a string's seeds
+        if fewest < 2 * width:
+            at = np.flatnonzero((seeds >= width) & (seeds < 2 * width))
+            place[at] = np.minimum(least[starts[at]], least[ends[at] - seed - width + 1]) & np.uint64(PLACES)
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    short = seeds < 1
+    new = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (starts[1:] != starts[:-1] + 1) | short[1:] | short[:-1]])
     first, count = starts[new], np.diff(np.r_[new, len(starts)])
     row = np.searchsorted(offsets, first, side="right") - 1
-    stretch = mixed((sums[first + count + length - 1] - sums[first]) * inverse[first])
-    return {"row": row, "first": first - offsets[row], "n": count, "anchor": hashes[place[new]], "stretch": stretch}
+    stretch = mixed((sums[ends[new + count - 1]] - sums[first]) * inverse[first])
+    anchor = stretch.copy()
+    anchor[~short[new]] = hashes[place[new][~short[new]]]
+    return {"row": row, "first": first - offsets[row], "n": count, "anchor": anchor, "stretch": stretch}
 
 
 def suffix_order(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -156,30 +182,39 @@ def unsqueezed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.set_column(part.schema.names.index("text"), "text", texts)
 
 
+def spaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """As :func:`unsqueezed`, with blanks for all white space and around each text, so that words have the same edges everywhere."""
+    for batch in unsqueezed(batches):
+        texts = [b" " + text.translate(BLANKS) + b" " for text in batch.column("text").to_pylist()]
+        yield batch.set_column(batch.schema.names.index("text"), "text", pa.array(texts, pa.binary()))
+
+
 def runs_of(values: np.ndarray) -> tuple[list[int], list[int]]:
     """Begin and length of each run of equal values."""
     begins = np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
     return begins.tolist(), np.diff(np.r_[begins, len(values)]).tolist()
 
 
-def repeated_starts(texts: DataFrame, folder: str, length: int, seed: int) -> DataFrame:
+def repeated_starts(texts: DataFrame, folder: str, length: int, seed: int, words: int | None = None, read: Callable = unsqueezed) -> DataFrame:
     """Runs of starts (``row``, ``first``, ``n``) of strings that also start elsewhere.
 
     ``texts`` has ``row``, ``text`` and ``size`` as :func:`squeezed` gives them, and ``copies``, 2 if the whole text stands elsewhere too.
+    ``read`` gives the texts to search.
     """
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in unsqueezed(batches):
-            found = anchors(*flat(batch.column("text")), length, seed)
+        for batch in read(batches):
+            found = anchors(*flat(batch.column("text")), length, seed, words)
             row, copies = (batch.column(c).to_numpy()[found["row"]] for c in ("row", "copies"))
             columns = [row, found["first"].astype(np.int32), found["n"].astype(np.int32), found["anchor"].view(np.int64), found["stretch"].view(np.int64), copies]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["row", "first", "n", "anchor", "stretch", "copies"])
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in unsqueezed(batches):
+        for batch in read(batches):
             out = []
             for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist(), strict=True):
-                out += [{**w, "text": text[w["first"] : w["first"] + w["n"] + length - 1]} for w in wanted]
+                ends = string_ends(np.frombuffer(text, np.uint8), length, words)
+                out += [{**w, "text": text[w["first"] : ends[w["first"] + w["n"] - 1]]} for w in wanted]
             yield pa.RecordBatch.from_pylist(out, schema=stretch_schema)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,8 +230,10 @@ def repeated_starts(texts: DataFrame, folder: str, length: int, seed: int) -> Da
             yield search(held)
 
     def search(held: list[dict]) -> pa.RecordBatch:
-        longest, begins = longest_matches([row["text"] for row in held for _ in range(row["copies"])])
-        first, n = runs(longest >= length)
+        texts = [row["text"] for row in held for _ in range(row["copies"])]
+        longest, begins = longest_matches(texts)
+        ends = string_ends(np.frombuffer(b"\0".join([*texts, b""]), np.uint8), length, words)
+        first, n = runs(longest >= ends - np.arange(len(ends)))
         text = np.searchsorted(begins, first, side="right") - 1
         copies = np.array([row["copies"] for row in held])
         own = np.cumsum(copies) - copies
@@ -219,19 +256,21 @@ def repeated_starts(texts: DataFrame, folder: str, length: int, seed: int) -> Da
     repeats = stretches.where("not many").select("anchor", "row", "copies", "text").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(index, "row long, first int, n int")
     many = stretches.where("many").select("row", "text", "copies").mapInArrow(squeezed, "row long, text binary, copies int, size long")
     if not many.isEmpty():  # a longer seed tells these stretches apart; at the full length none are left
-        repeats = repeats.union(repeated_starts(many, folder, length, length - (length - seed) // 4))
+        repeats = repeats.union(repeated_starts(many, folder, length, length - (length - seed) // 4, words))
     repeats = stretches.select("row", "anchor", "stretch").join(repeats, "row").select("anchor", "stretch", F.col("first").alias("on"), F.col("n").alias("run"))
     repeats = stored(repeats, folder, f"repeats-{seed}")
     return found.join(repeats, ["anchor", "stretch"]).select("row", (F.col("first") + F.col("on")).alias("first"), F.col("run").alias("n"))
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 400, carry: tuple = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 400, carry: tuple = (), words: int | None = None) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and the ``kept`` text of every row.
 
     Removed is each byte of a ``length``-byte string that also starts anywhere else in the
     table, in the same text or another, as the texts stand before any removal. The digest is of
     the bytes left; ``kept`` drops what is left of characters that a cut has parted. ``carried``
-    holds the columns named in ``carry``. Null texts are empty; every row of a repeated text
+    holds the columns named in ``carry``. With ``words``, shorter strings that hold so many whole
+    words are removed too; all white space then counts as alike, each text as standing between
+    blanks, and the blank that ends a passage stays where two words would otherwise join. Null texts are empty; every row of a repeated text
     loses all repeats, so that none of its copies stays; null and repeated ids are no matter;
     an empty table gives an empty result, and other columns are ignored.
     """
@@ -241,26 +280,32 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     kept_type = own.schema["carried"].dataType.simpleString()
     own = own.mapInArrow(squeezed, f"doc_id long, text binary, carried {kept_type}, size long")
     own = stored(own.withColumn("row", F.monotonically_increasing_id()), folder, "texts")
-    repeats = repeated_starts(own.select("row", "text", "size", F.lit(1).alias("copies")), f"{folder}/index", length, max(1, length // 3))
+    texts = own.select("row", "text", "size", F.lit(1).alias("copies"))
+    repeats = repeated_starts(texts, f"{folder}/index", length, max(1, length // (4 if words else 3)), words, spaced if words else unsqueezed)
     spans = stored(repeats.groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("spans")), folder, "spans")
     discard(docs.sparkSession, folder, "index")
     marked = own.join(spans, "row", "left").select("doc_id", "carried", "text", "size", "spans")
-    return marked.mapInArrow(lambda batches: _cut(batches, length), f"{KEPT}, carried {kept_type}")
+    return marked.mapInArrow(lambda batches: _cut(batches, length, words), f"{KEPT}, carried {kept_type}")
 
 
 KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], length: int, words: int | None) -> Iterator[pa.RecordBatch]:
     for batch in unsqueezed(batches):
         rows = []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
-            cuts = []
+            plain = b" " + text.translate(BLANKS) + b" " if words else text
+            ends, cuts = string_ends(np.frombuffer(plain, np.uint8), length, words) if spans else (), []
             for first, n in sorted((s["first"], s["n"]) for s in spans or ()):
+                end = int(ends[first + n - 1])
                 if cuts and first <= cuts[-1][1]:
-                    cuts[-1][1] = max(cuts[-1][1], first + n + length - 1)
+                    cuts[-1][1] = max(cuts[-1][1], end)
                 else:
-                    cuts.append([first, first + n + length - 1])
+                    cuts.append([first, end])
+            if words:
+                apart = lambda a, b: b < len(plain) - 1 and plain[b - 1] == 32 and 32 not in (plain[a - 1 : a] or b" ") + plain[b : b + 1]
+                cuts = [[max(a - 1, 0), min(b - 1 - apart(a, b), len(text))] for a, b in cuts]
             kept = b"".join(text[a:b] for a, b in zip([0, *(c[1] for c in cuts)], [*(c[0] for c in cuts), len(text)], strict=True))
             rows.append((len(text), len(text) - len(kept), len(cuts), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
         names = [*(field.split()[0] for field in KEPT.split(", ")), "carried"]

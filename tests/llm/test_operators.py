@@ -65,6 +65,37 @@ def test_repeated_passages_match_a_search_of_all_strings(docs, texts, monkeypatc
         assert found == sorted(wanted)
 
 
+def test_passages_of_many_words_match_a_search_of_all_strings(spark, docs, monkeypatch):
+    """Strings of 51 whole words or 400 bytes, whichever is shorter."""
+    few = " ".join(_prose(98, 60).split()[:55])
+    more = spark.createDataFrame([(50, _prose(60, 20) + "\n" + few + " " + _prose(61, 9)), (51, few), (52, _prose(62, 9) + "s" + few[:-1])], "doc_id long, text string")
+    table = docs.select("doc_id", "text").union(more)
+    string, white = re.compile(rb"[^ ]*(?: +[^ ]+){51} "), re.compile(rb"[\t-\r\x1c-\x1f]")
+    rows, seen = [], Counter()
+    for doc, text in table.collect():
+        x = b" " + white.sub(b" ", (text or "").encode()) + b" "
+        ends = [min(m.end() if (m := string.match(x, i)) else len(x) + 1, i + 400) for i in range(len(x))]
+        ends = [(i, end) for i, end in enumerate(ends) if end <= len(x)]
+        seen.update(x[i:end] for i, end in ends)
+        rows.append((doc, x, ends))
+    wanted = []
+    for doc, x, ends in rows:
+        gone = {j for i, end in ends if seen[x[i:end]] > 1 for j in range(i, end)}
+        wanted.append((doc or 0, bytes(b for j, b in enumerate(x) if j not in gone).replace(b" ", b"")))
+    assert len(few) < 400 and (51, b"") in wanted
+    for group in (512, 1):
+        monkeypatch.setattr(repeats, "GROUP", group)
+        found = repeats.remove_repeats(table, words=51).select("doc_id", "kept").collect()
+        assert sorted((doc or 0, white.sub(b"", kept.encode()).replace(b" ", b"")) for doc, kept in found) == sorted((d, k.decode(errors="ignore").encode()) for d, k in wanted)
+
+
+def test_pipeline_cuts_passages_of_over_50_words(spark):
+    short, long = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 50), ("b", 51)))
+    rows = [(1, f"one {short} two {long} three"), (2, f"four\n{long}\nfive {short} six")]
+    cut = corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, cut.collect())) == [(1, f"one {short} two three"), (2, f"four\nfive {short} six")]
+
+
 def test_longest_matches_equal_all_pairs():
     rng = random.Random(5)
     for _ in range(30):
