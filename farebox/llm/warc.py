@@ -27,8 +27,6 @@ from farebox.workspace import new_folder
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 END = b"\r\n\r\n"
-#: Most bytes of a record's header lines.
-HEADER_BYTES = 1 << 16
 READ_BYTES = 1 << 16
 BATCH_BYTES = 4 << 20
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -128,9 +126,12 @@ def parse(source: Source, at: int = 0) -> tuple[dict, int]:
     """The record that begins at ``at`` and where it ends; :class:`Damaged` if it fails a check."""
     if source.part(at, at + len(VERSION)) != VERSION:
         raise Damaged("no version line")
-    head, end, _ = source.part(at, at + HEADER_BYTES).partition(END)
-    if not end:
-        raise Damaged("header without end")
+    size = READ_BYTES
+    while END not in (head := source.part(at, at + size)):  # an address may be longer than any step
+        if len(head) < size:
+            raise Damaged("header without end")
+        size *= 2
+    head = head.partition(END)[0]
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])}
     size, begin = fields.get("content-length", ""), at + len(head) + len(END)
     if not size.isdecimal():

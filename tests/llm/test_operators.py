@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from urllib.parse import unquote
 
 import pytest
 import xxhash
@@ -174,6 +175,14 @@ def test_archives_round_trip(spark):
     assert found == [(0, 1, "revisit", 2), (1, 1, "revisit", 2), (2, 1, "response", None), (3, 0, "revisit", 4), (4, 0, "response", None), (5, 2, "response", None), (5, 2, "response", None)]
 
 
+@pytest.mark.parametrize("url", ["data:," + "a" * 300_000, "http://a/" + "页" * 8000])
+def test_records_with_very_long_addresses_are_read(url):
+    data = warc.record("r", url, b"x", warc.sha1_text(b"x"), None, "2024-01-01T00:00:00Z")
+    for archive in (data, zlib.compress(data, wbits=31)):
+        (row,) = warc.salvage(io.BytesIO(archive))
+        assert row["payload"] == b"x" and unquote(row["target_uri"]) == url
+
+
 @pytest.mark.parametrize("packed", [True, False])
 def test_damage_costs_only_the_damaged_records(packed):
     """The bytes are damaged on purpose."""
