@@ -14,6 +14,7 @@ from farebox.llm.decontamination import find_contamination
 from farebox.llm.jobs import pack_texts
 from farebox.llm.quality_rules import keep_good
 from farebox.llm.repeats import remove_repeats
+from farebox.llm.scratch import scratch, stored
 from farebox.llm.simhash import near_duplicates
 from farebox.sources.tables import read_table
 from farebox.workspace import new_folder
@@ -25,12 +26,13 @@ def drop_bad(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id.
-
-    A repeated id stays once; rows without an id all stay, since nothing tells them apart.
-    """
-    first = near_duplicates(docs.where("doc_id is not null")).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    """Of each group of near copies, the row with the smallest id; rows with one id, or without any, are told apart."""
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    rows = stored(rows, scratch(spark, "near-copies"), "rows")  # a number must not change between reads
+    groups = near_duplicates(rows, "row", "doc.text").select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
+    first = groups.join(rows.select("row", order.alias("order")), "row").groupBy("component_id").agg(F.min("order").alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -90,6 +90,13 @@ def test_passages_of_many_words_match_a_search_of_all_strings(spark, docs, monke
         assert sorted((doc or 0, white.sub(b"", kept.encode()).replace(b" ", b"")) for doc, kept in found) == sorted((d, k.decode(errors="ignore").encode()) for d, k in wanted)
 
 
+def test_near_copies_are_dropped_by_row_whatever_their_ids(spark):
+    a, b = _prose(1, 90), _prose(2, 90)
+    rows = [(7, a), (7, b), (3, a), (None, b), (None, _prose(3, 90)), (None, _prose(3, 90))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, a), (7, b), (None, _prose(3, 90))], key=str)
+
+
 def test_pipeline_cuts_passages_of_over_50_words(spark):
     short, long = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 50), ("b", 51)))
     rows = [(1, f"one {short} two {long} three"), (2, f"four\n{long}\nfive {short} six")]
