@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.byte_pairs import decode, encode, encoding_report
 from farebox.llm.decontamination import contamination_report, find_contamination
 from farebox.llm.license_scan import license_report, scan_licenses
 from farebox.llm.packing import pack
@@ -30,6 +31,9 @@ URL_RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block",
 #: Tokenizer file below the folder in TOKENIZER_DIR, and the id that ends a document.
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
 
+#: Rank file in the same folder.
+RANKS = "byte_bpe_multi_50k.tiktoken"
+
 
 def judge_documents(spark: SparkSession, base: str) -> DataFrame:
     """Compression and repetition figures of every document, and whether it is kept."""
@@ -67,6 +71,12 @@ def pack_documents(spark: SparkSession, base: str) -> DataFrame:
     return pack_texts(read_table(spark, base, "documents"))
 
 
+def tokenize_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Number and digest of every document's byte-pair ids, and the digest of what they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    return encoding_report(decode(encode(read_table(spark, base, "documents"), ranks), ranks))
+
+
 def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that stand elsewhere too."""
     return remove_repeats(read_table(spark, base, "documents")).drop("kept", "carried")
