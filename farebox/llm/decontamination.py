@@ -63,8 +63,11 @@ class Windows:
                 self.groups.append((item, words[begin[:, None] + np.arange(width)]))
 
 
-def search_segment(windows: np.ndarray, terms: np.ndarray, ends: np.ndarray, places: np.ndarray, reach: int) -> tuple[np.ndarray, ...]:
-    """Exact matches (window and place of its first word), and windows whose words all stand within ``reach`` words of their rarest (window, its place)."""
+def search_segment(windows: np.ndarray, terms: np.ndarray, ends: np.ndarray, places: np.ndarray, stops: np.ndarray, reach: int) -> tuple[np.ndarray, ...]:
+    """Exact matches (window and place of its first word), and windows whose words all stand within ``reach`` words of their rarest (window, its place).
+
+    Places count on from document to document, which end at ``stops``; no match crosses documents.
+    """
     nothing = np.zeros(0, np.int64)
     if not len(terms):
         return nothing, nothing, nothing, nothing
@@ -76,23 +79,25 @@ def search_segment(windows: np.ndarray, terms: np.ndarray, ends: np.ndarray, pla
     postings = (np.repeat(np.arange(len(terms)), ends - begins) << 32) | places
     n = np.take_along_axis(sizes, rarest[:, :1], 1)[:, 0]
     parts = np.split(np.arange(len(whole)), np.flatnonzero(np.diff(np.cumsum(n) // ANCHORS)) + 1)
-    found = [_intersect(whole[part], term[part], rarest[part], n[part], begins, places, postings, reach) for part in parts]
+    found = [_intersect(whole[part], term[part], rarest[part], n[part], begins, places, postings, stops, reach) for part in parts]
     return tuple(np.concatenate(side) for side in zip(*found, strict=True))
 
 
-def _intersect(whole: np.ndarray, term: np.ndarray, rarest: np.ndarray, n: np.ndarray, begins: np.ndarray, places: np.ndarray, postings: np.ndarray, reach: int) -> tuple[np.ndarray, ...]:
+def _intersect(whole: np.ndarray, term: np.ndarray, rarest: np.ndarray, n: np.ndarray, begins: np.ndarray, places: np.ndarray, postings: np.ndarray, stops: np.ndarray, reach: int) -> tuple[np.ndarray, ...]:
     """Follow all ``n`` places of each window's rarest term through the lists of its other terms."""
     window = np.repeat(np.arange(len(whole)), n)
     start = np.take_along_axis(term, rarest[:, :1], 1)[:, 0]
     anchor = places[np.repeat(begins[start] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+    doc = np.searchsorted(stops, anchor, side="right")
+    least, most = np.maximum(anchor - reach, np.r_[0, stops[:-1]][doc]), np.minimum(anchor + reach, stops[doc] - 1)
     exact, near = np.ones(len(window), bool), np.ones(len(window), bool)
     for step in range(1, term.shape[1]):
         left = np.flatnonzero(near)
         w, at = window[left], anchor[left]
         column = rarest[w, step]
         list_ = term[w, column] << 32
-        low = np.minimum(np.searchsorted(postings, list_ | np.maximum(at - reach, 0)), len(postings) - 1)
-        near[left] = (postings[low] >= list_) & (postings[low] <= (list_ | (at + reach)))
+        low = np.minimum(np.searchsorted(postings, list_ | least[left]), len(postings) - 1)
+        near[left] = (postings[low] >= list_) & (postings[low] <= (list_ | most[left]))
         wanted = at - rarest[w, 0] + column
         found = np.minimum(np.searchsorted(postings, list_ | np.maximum(wanted, 0)), len(postings) - 1)
         exact[left] &= (postings[found] == (list_ | np.maximum(wanted, 0))) & (wanted >= 0)
@@ -114,7 +119,7 @@ def find_items(index: DataFrame, items: pa.Table, size: int, reach: int) -> Data
                 hits, items, near_items = ([set() for _ in n_words] for _ in range(3))
                 for item, windows in sent.value.groups:
                     width = windows.shape[1]
-                    window, at, close, anchor = search_segment(windows, terms, ends, np.cumsum(gaps), reach)
+                    window, at, close, anchor = search_segment(windows, terms, ends, np.cumsum(gaps), stops, reach)
                     doc = np.searchsorted(stops, at, side="right")
                     inside = at + width <= stops[np.minimum(doc, len(stops) - 1)]
                     for d, i, a in zip(doc[inside].tolist(), item[window[inside]].tolist(), at[inside].tolist(), strict=True):

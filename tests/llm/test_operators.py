@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 from urllib.parse import unquote
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from farebox.llm import decontamination, license_scan, packing, quality_neighbours, quality_rules, repeats, simhash, toxicity, url_filter, warc
 from farebox.llm.samples import fold
+from farebox.llm.text import blocks
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, row long, score double, spans string, n_words int"
@@ -156,6 +158,26 @@ def test_near_matches_are_reported_apart(spark):
     assert [(found[i].items, found[i].near_items) for i in (1, 2, 3)] == [([], [7]), ([7], []), ([], [])]
 
 
+def test_near_matches_stay_within_a_document(spark):
+    docs = spark.createDataFrame([(1, "alpha one two three"), (2, "zzz four five omega"), (3, "one two x three four five")], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(9, "one two three four five")], "item_id long, text string")
+    found = decontamination.find_contamination(docs, items, size=5).collect()
+    assert {r.doc_id: (r.n_hit, r.near_items) for r in found} == {1: (0, []), 2: (0, []), 3: (0, [9])}
+
+
+def test_ids_of_control_characters_equal_the_tokenizer(docs):
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(1)
+    plain, own = Tokenizer.from_file(path), packing.WordTokenizer(path)
+    signs = [*map(chr, range(256)), *".,.,  \n'sa1" * 8]
+    texts = ["".join(rng.choice(signs) for _ in range(rng.randrange(8))) for _ in range(20_000)] + ["\x1c."]
+    assert [ids.tolist() for ids in own.encode(texts, 1)] == [[*plain.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+
+
+def test_short_texts_are_counted_in_bounded_blocks():
+    batch = pa.record_batch([pa.array(["hi"] * 1000)], names=["text"])
+    assert [b.num_rows for b in blocks(iter([batch]), "text", rows=300)] == [300, 300, 300, 100]
+
+
 def test_packing_round_trip(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
