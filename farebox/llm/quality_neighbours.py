@@ -20,6 +20,9 @@ from farebox.llm.text import LOWER, blocks, flat, identified, mapped, spans_hash
 WORDS, FORMS = 3840, 256
 TERMS = WORDS + FORMS
 
+#: Texts counted at once, however short; each takes a dense row of all terms.
+BLOCK_ROWS = 512
+
 #: Letters 1, digits 2, other signs 3; white space separates.
 KINDS = np.array([0 if b in b" \t\n\v\f\r" else 1 if b >= 128 or chr(b).isalpha() else 2 if chr(b).isdigit() else 3 for b in range(256)], np.uint8)
 
@@ -74,7 +77,7 @@ def learn(sample: DataFrame, size: int = 64, nearest: int = 15) -> Neighbours |
     """A model from a small table of ``text`` and ``y``; none without rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", rows=BLOCK_ROWS):
             counts = term_counts(batch.column("text"))
             terms = [np.flatnonzero(row) for row in counts]
             packed = [(t.astype(np.int16).tobytes(), row[t].tobytes()) for t, row in zip(terms, counts, strict=True)]
@@ -101,7 +104,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, per_cl
     model = docs.sparkSession.sparkContext.broadcast(learn(labelled_sample(own, labels, label, learn_from, per_class)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", rows=BLOCK_ROWS):
             scores = model.value.score(term_counts(batch.column("text"))) if model.value else np.zeros(batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores.astype(float))], names=["doc_id", "score"])
 
