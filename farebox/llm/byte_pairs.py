@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.text import blocks, flat, identified
+from farebox.llm.text import blocks, flat, frugal, identified
 
 #: Classes of characters, the last three by what follows: a blank that the next piece takes along,
 #: other white space that stands alone, and an apostrophe before an ending of one or two letters.
@@ -44,6 +44,9 @@ RUN = 64
 #: Pieces that a worker remembers before it starts anew.
 REMEMBERED = 100_000
 
+#: Bytes of text that are encoded at once.
+ENCODED_BYTES = 1 << 18
+
 
 def _packed(function: tuple) -> int:
     """A function between four states in one byte, two bits for each value."""
@@ -168,7 +171,7 @@ def encode(docs: DataFrame, ranks: str, id_column: str = "doc_id", text_column:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", ENCODED_BYTES):
             known = vocabulary(ranks)
             data, rows = flat(batch.column("text"))
             ids, before = known.encode(data, rows)
@@ -178,7 +181,7 @@ def encode(docs: DataFrame, ranks: str, id_column: str = "doc_id", text_column:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *lists], names=["doc_id", "ids", "offsets"])
 
     doc_id, text = identified(docs, id_column, text_column)
-    return docs.select(doc_id, text).select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(run, "doc_id long, ids array<int>, offsets array<int>")
+    return docs.select(doc_id, text).select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(frugal(run), "doc_id long, ids array<int>, offsets array<int>")
 
 
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:
@@ -195,7 +198,7 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
                 texts = pa.Array.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
                 yield part.append_column("decoded", texts.cast(pa.binary()))
 
-    return encoded.mapInArrow(run, "doc_id long, ids array<int>, offsets array<int>, decoded binary")
+    return encoded.mapInArrow(frugal(run), "doc_id long, ids array<int>, offsets array<int>, decoded binary")
 
 
 def _runs(sizes: np.ndarray, limit: int = 1 << 18) -> Iterator[tuple[int, int]]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.scratch import discard, scratch, stored
-from farebox.llm.text import blocks, identified, mapped, word_hashes
+from farebox.llm.text import blocks, frugal, identified, mapped, word_hashes
 
 #: Bytes of text in a segment, and of test items that are searched for in one pass over the index.
 SEGMENT_BYTES = 4 << 20
@@ -138,7 +138,7 @@ def find_items(index: DataFrame, items: pa.Table, size: int, reach: int) -> Data
     spans = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
     kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), spans)
     schema = pa.schema(list(zip(("segment", "doc", "doc_id", "n_words", "items", "near_items", "hits"), kinds, strict=True)))
-    return index.mapInArrow(run, MATCH)
+    return index.mapInArrow(frugal(run), MATCH)
 
 
 def joined(spans: set[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -31,8 +31,8 @@ MERGED_PARTITIONS = 256
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-#: Latin-1 bytes by kind: blank, letter or digit, anything else.
-KINDS = bytes(32 if chr(b).isspace() else 97 if chr(b).isalnum() else 33 for b in range(256))
+#: Latin-1 bytes by kind: blank, letter or digit, anything else. Unlike Python, Unicode doesn't count 1C to 1F as white space.
+KINDS = bytes(32 if chr(b).isspace() and not 0x1C <= b <= 0x1F else 97 if chr(b).isalnum() else 33 for b in range(256))
 
 
 def simplified(text: str) -> str:
@@ -69,7 +69,7 @@ class WordTokenizer:
     Beyond ``limit`` remembered words the memory starts anew.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 150_000):
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self.forget()
 
@@ -240,6 +240,7 @@ def pack(
             yield table(_rows(packer.done, (part << 32) + sent), [], part)
             sent += len(packer.done)
             packer.done = []
+        word_tokenizer(tokenizer).forget()
         left = packer.merge()
         yield table(_rows(packer.done, (part << 32) + sent), [], part)
         yield table(_rows([left], 0), [ids.astype("<u4").tobytes() for _, _, ids, _ in left], part)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.scratch import discard, scratch, stored
-from farebox.llm.text import BASE, BLOCK_BYTES, INVERSE, blocks, flat, identified, mixed, powers
+from farebox.llm.text import BASE, BLOCK_BYTES, INVERSE, blocks, flat, frugal, identified, mixed, powers
 
 #: Bytes indexed together, and distinct stretches of one anchor that are not dealt out anew.
 INDEX_BYTES = 1 << 18
@@ -242,7 +242,7 @@ def repeated_starts(texts: DataFrame, folder: str, length: int, seed: int, words
         return pa.RecordBatch.from_arrays([pa.array(np.array([row["row"] for row in held])[text]), pa.array(first.astype(np.int32)), pa.array(n.astype(np.int32))], names=["row", "first", "n"])
 
     stretch_schema = pa.schema([("anchor", pa.int64()), ("stretch", pa.int64()), ("copies", pa.int32()), ("many", pa.bool_()), ("text", pa.binary())])
-    found = stored(texts.mapInArrow(find_anchors, "row long, first int, n int, anchor long, stretch long, copies int"), folder, f"anchors-{seed}")
+    found = stored(texts.mapInArrow(frugal(find_anchors), "row long, first int, n int, anchor long, stretch long, copies int"), folder, f"anchors-{seed}")
     distinct = found.groupBy("anchor", "stretch").agg(F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies"), F.min(F.struct("row", "first", "n")).alias("at"))
     distinct = stored(distinct, folder, f"distinct-{seed}")
     groups = distinct.groupBy("anchor").agg(F.sum("copies").alias("places"), (F.count("*") > GROUP).alias("many")).where("places > 1").select("anchor", "many")
@@ -250,10 +250,10 @@ def repeated_starts(texts: DataFrame, folder: str, length: int, seed: int, words
         distinct.join(stored(groups, folder, f"groups-{seed}"), "anchor")
         .groupBy("at.row").agg(F.collect_list(F.struct("anchor", "stretch", "copies", "many", "at.first", "at.n")).alias("wanted"))
     )
-    stretches = texts.select("row", "text", "size").join(wanted, "row").select("text", "size", "wanted").mapInArrow(cut_out, "anchor long, stretch long, copies int, many boolean, text binary")
+    stretches = texts.select("row", "text", "size").join(wanted, "row").select("text", "size", "wanted").mapInArrow(frugal(cut_out), "anchor long, stretch long, copies int, many boolean, text binary")
     stretches = stored(stretches.withColumn("row", F.monotonically_increasing_id()), folder, f"stretches-{seed}")
     discard(texts.sparkSession, folder, f"distinct-{seed}", f"groups-{seed}")
-    repeats = stretches.where("not many").select("anchor", "row", "copies", "text").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(index, "row long, first int, n int")
+    repeats = stretches.where("not many").select("anchor", "row", "copies", "text").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(frugal(index), "row long, first int, n int")
     many = stretches.where("many").select("row", "text", "copies").mapInArrow(squeezed, "row long, text binary, copies int, size long")
     if not many.isEmpty():  # a longer seed tells these stretches apart; at the full length none are left
         repeats = repeats.union(repeated_starts(many, folder, length, length - (length - seed) // 4, words))
@@ -285,7 +285,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spans = stored(repeats.groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("spans")), folder, "spans")
     discard(docs.sparkSession, folder, "index")
     marked = own.join(spans, "row", "left").select("doc_id", "carried", "text", "size", "spans")
-    return marked.mapInArrow(lambda batches: _cut(batches, length, words), f"{KEPT}, carried {kept_type}")
+    return marked.mapInArrow(frugal(lambda batches: _cut(batches, length, words)), f"{KEPT}, carried {kept_type}")
 
 
 KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,20 +33,32 @@ def plain_words(text: str | None, table: bytes = letters_and_digits()) -> list[b
     return (text or "").encode().translate(table).split()
 
 
+def frugal(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, with freed memory given back to the system behind each partition, since Spark keeps its workers for later stages."""
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only the GNU library holds memory back
+            trim(0)
+
+    return whole
+
+
 def mapped(docs: DataFrame, columns: list[Column], run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType) -> DataFrame:
     """``run`` over only the named columns, batch by batch."""
-    return docs.select(*columns).mapInArrow(run, schema)
+    return docs.select(*columns).mapInArrow(frugal(run), schema)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows of at most ``limit`` bytes in ``column``, one row at least."""
+def blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = BLOCK_BYTES, rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows of at most ``limit`` bytes in ``column``, one row at least and ``rows`` at most."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
+            end = max(at + 1, min(int(np.searchsorted(ends, before + limit, side="right")), at + (rows or batch.num_rows)))
             yield batch.slice(at, end - at)
             at = end
 
