@@ -46,19 +46,21 @@ def known_zones(dim: DataFrame) -> DataFrame:
     return dim.where(F.col("borough") != F.lit("Unknown"))
 
 
-def fact_trips(green_staged: DataFrame, yellow_staged: DataFrame, dim: DataFrame) -> DataFrame:
-    """Both street-hail services stacked, tagged, and placed at known zones at both ends.
+def place_trips(staged: dict[str, DataFrame], dim: DataFrame) -> DataFrame:
+    """Staged trips of metered services, stacked under their labels and placed at known zones at both ends.
 
-    A null, unmatched or ``Unknown`` zone at either end drops the trip. The zone
-    dimension is broadcast behind a size check, so the trips never shuffle for
-    the joins.
+    A null, unmatched or ``Unknown`` zone at either end drops the trip. Spark broadcasts the
+    zone dimension if its size allows, and the trips then don't shuffle for the joins.
     """
-    trips = union_services(
-        {"Green": green_staged.select(*STREET_COLUMNS), "Yellow": yellow_staged.select(*STREET_COLUMNS)}
-    )
+    trips = union_services({label: frame.select(*STREET_COLUMNS) for label, frame in staged.items()})
     return join_both_ends(trips, known_zones(dim)).select(*FACT_COLUMNS)
 
 
+def fact_trips(green_staged: DataFrame, yellow_staged: DataFrame, dim: DataFrame) -> DataFrame:
+    """Trip facts of both street-hail services; see :func:`place_trips`."""
+    return place_trips({"Green": green_staged, "Yellow": yellow_staged}, dim)
+
+
 def fact_fhv_trips(fhv_staged: DataFrame, dim: DataFrame) -> DataFrame:
     """Staged for-hire trips placed at known zones at both ends; repeats stay repeated."""
     return join_both_ends(fhv_staged.select(*FHV_COLUMNS), known_zones(dim)).select(*FACT_FHV_COLUMNS)
