@@ -21,8 +21,8 @@ from farebox.schemas import GREEN_RAW, conform
 from farebox.sinks.tables import external_table, materialize, partitioned_by_day, replace_table
 from farebox.sources.tables import read_table, table_path
 from farebox.streaming import rides as R
-from farebox.streaming.jobs import start_metrics, start_mirror
-from farebox.streaming.topics import stream_path, read_topic_batches, topic_folder, write_topic
+from farebox.streaming.jobs import RIDE_FACT_COLUMNS, start_metrics, start_mirror, start_quarantine, start_ride_facts
+from farebox.streaming.topics import read_topic_batch, read_topic_batches, stream_path, topic_folder, write_topic
 from farebox.workspace import new_folder, new_namespace, target_namespace
 
 
@@ -280,6 +280,39 @@ def stream_ride_mirror(spark: SparkSession, base: str) -> DataFrame:
     return R.decode_mirror_records(read_topic_batches(spark, f"{work}/topics", R.MIRROR_TOPIC))
 
 
+def quarantine_ride_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the ride messages that don't decode in full to a topic of their own and return them with the reason."""
+    work = new_folder(spark, "quarantine")
+    q = start_quarantine(
+        spark, stream_path(table_path(base, "ride_messages")), f"{work}/checkpoint", topic_root=f"{work}/topics", available_now=True
+    )
+    q.awaitTermination()
+    return R.decode_quarantine_records(read_topic_batches(spark, f"{work}/topics", R.QUARANTINE_TOPIC))
+
+
+def stream_rides_to_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the rides topic into a fact table by pickup date and return its rows."""
+    work = new_folder(spark, "ride-facts")
+    q = start_ride_facts(
+        spark, stream_path(table_path(base, "ride_messages")), f"{work}/checkpoint", _t(spark, base, "taxi_zones"), f"{work}/facts", available_now=True
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/facts").select(*RIDE_FACT_COLUMNS)
+
+
+def ride_topic_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Publish for-hire trips file by file, mirror and count them as streams, and compare the three topics per pickup location."""
+    work, fhv = new_folder(spark, "round-trip"), _t(spark, base, "fhv_trips")
+    root = f"{work}/topics"
+    for (file,) in sorted(fhv.select("source_file").distinct().collect()):  # monthly files, few at any size
+        write_topic(R.ride_records(fhv.where(F.col("source_file") == file)), root, R.RIDES_TOPIC)
+    for name, start in (("mirror", start_mirror), ("metrics", start_metrics)):
+        start(spark, topic_folder(root, R.RIDES_TOPIC), f"{work}/checkpoint-{name}", topic_root=root, available_now=True).awaitTermination()
+    return R.rides_per_topic(
+        read_topic_batch(spark, [R.RIDES_TOPIC], root), *(read_topic_batches(spark, root, t) for t in (R.MIRROR_TOPIC, R.METRICS_TOPIC))
+    )
+
+
 # Table declarations ----------------------------------------------------------------------
 
 

@@ -8,6 +8,8 @@ persistent view over a catalog table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -109,17 +111,19 @@ def _value(schema: T.StructType, raw: str, kind: str) -> str:
     return whole
 
 
-def staging_sql(model: str, source: str, schema: T.StructType, limit: int | None = None, chosen: bool = False) -> str:
+def staging_sql(model: str, source: str, schema: T.StructType, limit: int | None = None, chosen: bool = False, keep: Sequence[str] = ()) -> str:
     """SQL of staging model ``green``, ``yellow`` or ``fhv`` over ``source``.
 
     Metered trips without a vendor are dropped, and of those that share vendor and pickup
     text one is kept, by the rule of :func:`~farebox.operators.relational.dedupe_by_key`.
     For-hire trips are all kept. ``limit`` caps the output of development builds. With
-    ``chosen`` the source holds only the trips to keep, and is typed and keyed alone.
+    ``chosen`` the source holds only the trips to keep, and is typed and keyed alone. Raw
+    columns named in ``keep`` come first, unchanged.
     """
     by, at = _find(schema, REPORTED_BY[model]), _find(schema, MODELS[model]["tripid"][0])
     key = f"md5(concat_ws('-', {_as_key_text(by)}, {_as_key_text(at)}))"
     values = ",\n  ".join(f"{key if kind == 'key' else _value(schema, raw, kind)} AS {name}" for name, (raw, kind) in MODELS[model].items())
+    values = "".join(f"`{name}`,\n  " for name in keep) + values
     if model != "fhv" and not chosen:
         if by is None or at is None:
             raise ValueError(f"{model} staging needs {REPORTED_BY[model]} and {MODELS[model]['tripid'][0]}")
@@ -128,10 +132,10 @@ def staging_sql(model: str, source: str, schema: T.StructType, limit: int | None
     return f"SELECT\n  {values}\nFROM {source}" + (f"\nLIMIT {int(limit)}" if limit is not None else "")
 
 
-def stage(raw: DataFrame, model: str, limit: int | None = None, chosen: bool = False) -> DataFrame:
+def stage(raw: DataFrame, model: str, limit: int | None = None, chosen: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Run staging model ``model`` on a raw DataFrame; see :func:`staging_sql`."""
     spark: SparkSession = raw.sparkSession
-    return spark.sql(staging_sql(model, "{raw}", raw.schema, limit, chosen), raw=raw)
+    return spark.sql(staging_sql(model, "{raw}", raw.schema, limit, chosen, keep), raw=raw)
 
 
 def stage_green(raw: DataFrame, limit: int | None = None) -> DataFrame:

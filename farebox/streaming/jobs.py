@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farebox.operators.relational import join_both_ends
+from farebox.plans import models, staging
 from farebox.sources.csv import existing_paths
 from farebox.streaming import rides as R
 from farebox.streaming.topics import read_topic_stream, start_topic_sink
 
 
+#: The for-hire facts' columns behind the message's own place.
+RIDE_FACT_COLUMNS = ("partition", "offset", *models.FACT_FHV_COLUMNS)
+
+
 def _decoded_stream(spark, source, bootstrap_servers, max_files_per_trigger) -> DataFrame:
     env = read_topic_stream(spark, source, R.RIDES_TOPIC, bootstrap_servers, max_files_per_trigger)
     return R.decode_rides(env, keep_position=False)
@@ -26,6 +32,7 @@ def start_metrics(
     available_now: bool = False,
     window: str = R.WINDOW,
     watermark: str = R.WATERMARK_DELAY,
+    sink_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Count rides per broker-time window and pickup location, emitting changed counts (update mode).
 
@@ -42,6 +49,7 @@ def start_metrics(
         root=topic_root,
         bootstrap_servers=bootstrap_servers,
         available_now=available_now,
+        extra_options=sink_options,
     )
 
 
@@ -53,6 +61,7 @@ def start_mirror(
     bootstrap_servers: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
+    sink_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Copy decoded rides to the mirror topic re-keyed by pickup location (append mode)."""
     rides = _decoded_stream(spark, source, bootstrap_servers, max_files_per_trigger)
@@ -64,9 +73,59 @@ def start_mirror(
         root=topic_root,
         bootstrap_servers=bootstrap_servers,
         available_now=available_now,
+        extra_options=sink_options,
     )
 
 
+def start_quarantine(
+    spark: SparkSession,
+    source: str,
+    checkpoint_location: str,
+    topic_root: str | None = None,
+    bootstrap_servers: str | None = None,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = False,
+    sink_options: dict[str, str] | None = None,
+) -> StreamingQuery:
+    """Copy ride messages that don't decode in full to a topic of their own, with the reason (append mode)."""
+    messages = read_topic_stream(spark, source, R.RIDES_TOPIC, bootstrap_servers, max_files_per_trigger)
+    return start_topic_sink(
+        R.quarantine_records(messages),
+        R.QUARANTINE_TOPIC,
+        "append",
+        checkpoint_location,
+        root=topic_root,
+        bootstrap_servers=bootstrap_servers,
+        available_now=available_now,
+        extra_options=sink_options,
+    )
+
+
+def start_ride_facts(
+    spark: SparkSession,
+    source: str,
+    checkpoint_location: str,
+    zones: DataFrame,
+    out: str,
+    bootstrap_servers: str | None = None,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Write rides between two known zones to ``out``, Parquet partitioned by pickup date, as they come.
+
+    Rows are those of the for-hire facts, with the message's partition and offset. Spark lists
+    the files of finished micro-batches in ``out``, so that readers of the folder see each ride once, also
+    after a restart. ``zones`` is the zone lookup, read anew for each micro-batch.
+    """
+    messages = read_topic_stream(spark, source, R.RIDES_TOPIC, bootstrap_servers, max_files_per_trigger)
+    staged = staging.stage(R.decode_rides(messages), "fhv", keep=["partition", "offset"])
+    facts = join_both_ends(staged, models.known_zones(models.dim_zones(zones))).select(*RIDE_FACT_COLUMNS)
+    writer = models.with_pickup_date(facts).writeStream.queryName("ride_facts").format("parquet").option("checkpointLocation", checkpoint_location)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.partitionBy("pickup_date").start(out)
+
+
 def late_rides_writer(out: str, window: str = R.WINDOW, delay_seconds: int = 15):
     """``foreachBatch`` function that keeps the rides a watermarked window count would discard.
 

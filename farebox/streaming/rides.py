@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from farebox.schemas import RIDE_FIELDS, to_integer
 RIDES_TOPIC = "rides"
 METRICS_TOPIC = "rides_metrics"
 MIRROR_TOPIC = "rides_mirror"
+QUARANTINE_TOPIC = "rides_quarantine"
 WINDOW = "10 seconds"
 WATERMARK_DELAY = "15 seconds"
 
@@ -35,6 +37,10 @@ MIRROR_FIELDS = T.StructType(
     [T.StructField("source_key", T.StringType()), T.StructField("timestamp", T.TimestampType()), *RIDE_FIELDS.fields]
 )
 RIDE_COLUMNS = [f.name for f in RIDE_FIELDS.fields]
+#: Where a quarantined message stood and why it is there; the key of its record.
+QUARANTINE_KEY = T.StructType(
+    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), T.StructField("reason", T.StringType())]
+)
 
 
 def text_key(c: Column | str) -> Column:
@@ -151,6 +157,55 @@ def decode_mirror_records(records: DataFrame) -> DataFrame:
     ).select("key", *[F.col(f"__m.{f.name}").alias(f.name) for f in MIRROR_FIELDS.fields])
 
 
+def undecoded_rides(messages: DataFrame) -> DataFrame:
+    """Messages that :func:`decode_rides` can't decode in full: partition, offset, reason and the value as it came.
+
+    The reason is the first that applies: ``no value``; ``field count``, unless there are
+    seven fields between the commas outside double quotes; or ``bad field``, if a field that
+    isn't empty decodes to null. Empty fields are good, and the key doesn't matter.
+    """
+    text = F.col("value").cast(T.StringType())
+    commas = F.length(F.regexp_replace(F.regexp_replace("__text", r'"[^"]*("|\z)', ""), "[^,]", ""))
+    as_text = T.StructType([T.StructField(c, T.StringType()) for c in RIDE_COLUMNS])
+    bad = F.lit(False)
+    for c in RIDE_COLUMNS:
+        bad = bad | ((F.coalesce(F.col(f"__raw.{c}"), F.lit("")) != "") & F.col(f"__ride.{c}").isNull())
+    reason = (
+        F.when(F.col("value").isNull(), "no value").when(commas != len(RIDE_COLUMNS) - 1, "field count").when(bad, "bad field")
+    )
+    return (
+        messages.select("partition", "offset", "value", text.alias("__text"))
+        .select("*", decode_csv_column("__text", RIDE_FIELDS).alias("__ride"), decode_csv_column("__text", as_text).alias("__raw"))
+        .select("partition", "offset", reason.alias("reason"), "value")
+        .where(F.col("reason").isNotNull())
+    )
+
+
+def quarantine_records(messages: DataFrame) -> DataFrame:
+    """Undecoded messages as records: the value unchanged, under a key that tells its origin and the reason."""
+    return undecoded_rides(messages).select(encode_csv_column(*QUARANTINE_KEY.names).alias("key"), "value")
+
+
+def decode_quarantine_records(records: DataFrame) -> DataFrame:
+    """Quarantine records back to partition, offset, reason and value."""
+    key = decode_csv_column(F.col("key").cast(T.StringType()), QUARANTINE_KEY).alias("__k")
+    return records.select(key, "value").select("__k.*", "value")
+
+
+def rides_per_topic(rides: DataFrame, mirror: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per pickup location, the rides in the rides topic, in its mirror and in the counts per window.
+
+    Each topic is counted on its own before the counts are brought together, so a hot
+    location adds no skew. The three agree if no stream lost or doubled a ride.
+    """
+    names = ("published_rides", "mirrored_rides", "counted_rides")
+    ones = (decode_rides(rides, keep_position=False), decode_mirror_records(mirror))
+    parts = [df.groupBy("pulocationid").agg(F.count(F.lit(1)).alias(name)) for df, name in zip(ones, names)]
+    parts.append(latest_metrics(metrics).groupBy("pulocationid").agg(F.sum("count").alias(names[2])))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked.groupBy("pulocationid").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names])
+
+
 def ride_records(fhv: DataFrame) -> DataFrame:
     """For-hire trips as ride records keyed by affiliated base, ids cast to integers."""
     typed = fhv.select(
@@ -213,6 +268,18 @@ SELECT to_timestamp(floor(epoch(pickup_datetime) / 10) * 10) AS start,
        pulocationid, CAST(count(*) AS BIGINT) AS count
 FROM ({_SPLIT_RIDES}) WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2, 3
 """
+# Quotes are taken to enclose whole fields, and a comma in them to part none.
+UNDECODED_RIDES_SQL = f"""
+SELECT r."partition", r."offset",
+       CASE WHEN m.value IS NULL THEN 'no value'
+            WHEN length(regexp_replace(regexp_replace(decode(m.value), '"[^"]*("|$)', '', 'g'), '[^,]', '', 'g')) <> 6 THEN 'field count'
+            ELSE 'bad field' END AS reason, m.value
+FROM ({_SPLIT_RIDES.replace("FROM s", ", rest FROM s")}) r JOIN ride_messages m USING ("partition", "offset")
+WHERE m.topic = 'rides' AND (m.value IS NULL
+  OR length(regexp_replace(regexp_replace(decode(m.value), '"[^"]*("|$)', '', 'g'), '[^,]', '', 'g')) <> 6
+  OR rest[2] <> '' AND pickup_datetime IS NULL OR rest[3] <> '' AND dropoff_datetime IS NULL
+  OR rest[4] <> '' AND pulocationid IS NULL OR rest[5] <> '' AND dolocationid IS NULL OR rest[6] <> '' AND sr_flag IS NULL)
+"""
 MIRROR_ROWS_SQL = f"""
 SELECT CAST(pulocationid AS VARCHAR) AS key, key AS source_key, "timestamp", dispatching_base_num, pickup_datetime,
        dropoff_datetime, pulocationid, dolocationid, sr_flag, affiliated_base_number
