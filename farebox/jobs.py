@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.trips import parse_trip_timestamps
-from farebox.plans import analytics, checks, marts, models, staging
+from farebox.plans import analytics, checks, marts, models, staging, trip_reports
 from farebox.plans.staging import AMOUNTS
 from farebox.schemas import GREEN_RAW, conform
 from farebox.sinks.tables import external_table, materialize, partitioned_by_day, replace_table
@@ -111,6 +111,28 @@ def reconcile_mart_to_facts(spark: SparkSession, base: str) -> DataFrame:
     return checks.reconcile_mart_to_facts(facts, mart)
 
 
+def check_models(spark: SparkSession, base: str, namespace: str | None = None) -> DataFrame:
+    """Build all models, then count the rows of each that fail its tests."""
+    target = target_namespace(spark, "tested", namespace)
+    build_marts(spark, base, namespace=target)
+    return checks.check_models({m: spark.table(f"{target}.{m}") for m in checks.MODEL_TESTS}, spark.table(f"{target}.dim_zones"))
+
+
+def typical_trips_by_route(spark: SparkSession, base: str) -> DataFrame:
+    """Trips, median minutes and median amount between every two zones."""
+    return trip_reports.typical_trips_by_route(fact_trips_frame(spark, base))
+
+
+def profile_monthly_files(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, nulls, different values and range of every column of every monthly file."""
+    return trip_reports.profile_files({s: _t(spark, base, f"{s}_trips") for s in ("green", "yellow", "fhv")})
+
+
+def peak_rides_by_base(spark: SparkSession, base: str) -> DataFrame:
+    """The most high-volume rides that each base had on the road at once, per day."""
+    return trip_reports.peak_rides_by_base(_t(spark, base, "hvfhv_trips"))
+
+
 def trip_rejection_counts(spark: SparkSession, base: str) -> DataFrame:
     """Where green and yellow trips are lost between raw rows and facts."""
     return checks.trip_rejection_counts(

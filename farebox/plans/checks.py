@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.functions.trips import month_start
+from farebox.functions.trips import PAYMENT_TYPES, month_start
 from farebox.operators.relational import attach_zone
 from farebox.plans import models, staging
 
@@ -75,6 +77,44 @@ def trip_rejection_counts(green: DataFrame, yellow: DataFrame, zones: DataFrame)
     )
 
 
+#: Tests of each built model by the columns they look at.
+MODEL_TESTS = {
+    **{
+        model: {"unique": ["tripid"], "relationship": ["pickup_locationid", "dropoff_locationid"], "accepted_values": accepted}
+        for model, accepted in (("stage_green", ["payment_type"]), ("stage_yellow", ["payment_type"]), ("stage_fhv", []))
+    },
+    "fact_trips": {"unique": ["tripid"]},
+    "fact_fhv_trips": {"unique": ["tripid"]},
+}
+
+
+def check_models(built: dict[str, DataFrame], dim: DataFrame, tests: dict[str, dict[str, list[str]]] = MODEL_TESTS) -> DataFrame:
+    """Rows of the built models that fail each test, also where none does.
+
+    ``unique`` counts every row whose value stands in several rows, ``relationship`` rows whose
+    id is not in the zone dimension, and ``accepted_values`` rows whose payment type is unknown;
+    nulls fail only the first. All tests of a model share one pass over it, in which rows
+    are counted per trip key before the shuffle.
+    """
+    out = []
+    for model, wanted in tests.items():
+        df, failed = built[model], {}
+        for column in wanted.get("relationship", []):
+            df = attach_zone(df, dim, column, {"locationid": f"known_{column}"}, how="left")
+            failed["relationship", column] = F.col(column).isNotNull() & F.col(f"known_{column}").isNull()
+        for column in wanted.get("accepted_values", []):
+            failed["accepted_values", column] = F.col(column).isNotNull() & ~F.col(column).isin(list(PAYMENT_TYPES))
+        (key,) = wanted["unique"]
+        counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *[F.count_if(bad).alias(f"n{i}") for i, bad in enumerate(failed.values())])
+        sums = [F.sum(F.when(F.col("n") > 1, F.col("n"))), *[F.sum(f"n{i}") for i in range(len(failed))]]
+        rows = [
+            F.struct(F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(test).alias("test"), F.coalesce(F.col(f"s{i}"), F.lit(0)).alias("failed_rows"))
+            for i, (test, column) in enumerate([("unique", key), *failed])
+        ]
+        out.append(counts.agg(*[total.alias(f"s{i}") for i, total in enumerate(sums)]).select(F.inline(F.array(*rows))))
+    return reduce(DataFrame.unionByName, out)
+
+
 def row_counts_per_month(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows per (service, year, month) of the monthly source file each row arrived in.
 
