@@ -133,7 +133,7 @@ def find_items(index: DataFrame, items: pa.Table, size: int, reach: int) -> Data
                         for d, (doc_id, n) in enumerate(zip(row["doc_ids"], n_words.tolist(), strict=True))
                     ],
                     schema=schema,
-                )
+                )
 
     spans = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
     kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), spans)
@@ -185,7 +185,7 @@ def find_contamination(
     merged = found.groupBy("segment", "doc").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
         *(F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("items", "near_items", "hits")),
-    )
+    )
     start = F.struct(F.lit(0).alias("upto"), F.lit(0).cast("long").alias("n"))
     add = lambda acc, x: F.struct(F.greatest(acc.upto, x.last).alias("upto"), (acc.n + F.greatest(F.lit(0), x.last - F.greatest(acc.upto, x.first))).alias("n"))
     known = lambda c: F.filter(c, lambda x: x.isNotNull())
@@ -202,4 +202,4 @@ def contamination_report(found: DataFrame) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"),
-    )
+    )

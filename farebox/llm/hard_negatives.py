@@ -152,7 +152,7 @@ def mine_hard_negatives(
         rows.where(F.col(id_column).isNotNull() & F.col(label_column).isNotNull() & F.forall(vector_column, sound))
         .select(F.col(id_column).cast("long").alias("id"), F.struct(F.col(label_column).cast("long").alias("label"), vector.alias("vector"), anchor.alias("asks")).alias("row"))
         .groupBy("id").agg(F.min("row").alias("row")).select("id", "row.*")
-    )
+    )
     own = stored(own, folder, "rows")
     n, asking = own.agg(F.count("*"), F.count_if("asks")).first()
     groups, lanes = asking // ANCHORS + 1, n // ROWS + 1

@@ -249,7 +249,7 @@ def repeated_starts(texts: DataFrame, folder: str, length: int, seed: int, words
     wanted = (
         distinct.join(stored(groups, folder, f"groups-{seed}"), "anchor")
         .groupBy("at.row").agg(F.collect_list(F.struct("anchor", "stretch", "copies", "many", "at.first", "at.n")).alias("wanted"))
-    )
+    )
     stretches = texts.select("row", "text", "size").join(wanted, "row").select("text", "size", "wanted").mapInArrow(frugal(cut_out), "anchor long, stretch long, copies int, many boolean, text binary")
     stretches = stored(stretches.withColumn("row", F.monotonically_increasing_id()), folder, f"stretches-{seed}")
     discard(texts.sparkSession, folder, f"distinct-{seed}", f"groups-{seed}")

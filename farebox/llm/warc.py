@@ -35,7 +35,7 @@ ROW = pa.schema([
     ("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("damage", pa.string()), ("record_type", pa.string()),
     ("record_id", pa.string()), ("refers_to", pa.string()), ("target_uri", pa.string()), ("payload_digest", pa.string()),
     ("payload_bytes", pa.int64()), ("payload", pa.binary()),
-])
+])
 ROW_DDL = (
     "archive string, offset long, length long, damage string, record_type string, record_id string, refers_to string, "
     "target_uri string, payload_digest string, payload_bytes long, payload binary"
@@ -64,7 +64,7 @@ def record(record_id: str, uri: str | None, payload: bytes, digest: str, refers_
         *([f"WARC-Target-URI: {quote(uri, safe=SAFE)}"] if uri else []), f"WARC-Payload-Digest: sha1:{digest}",
         *([f"WARC-Refers-To: <{refers_to}>", f"WARC-Profile: {SAME_PAYLOAD}"] if refers_to else []),
         "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}",
-    ]
+    ]
     return "\r\n".join(head).encode() + END + block + END
 
 
@@ -153,7 +153,7 @@ def parse(source: Source, at: int = 0) -> tuple[dict, int]:
     return {
         "record_type": kind, "record_id": fields.get("warc-record-id", "").strip("<>") or None, "refers_to": fields.get("warc-refers-to", "").strip("<>") or None,
         "target_uri": fields.get("warc-target-uri"), "payload_digest": digest or None, "payload_bytes": full, "payload": payload,
-    }, end
+    }, end
 
 
 def next_records(source: Source) -> tuple[list[dict], int]:

@@ -250,7 +250,7 @@ def test_url_rules(spark):
     assert got == [
         ("a.org", "/xy", "a.org/x", "block"), ("c.a.org", "/y", "org/", "allow"), ("ba.org", "/x", "org/", "allow"), ("", "", None, "allow"), ("", "", None, "allow"),
         ("b.org", "/", "b.org/", "block"), ("org", "", None, "allow"), ("z.net", "/://b.org/", None, "allow"), ("a.org", "/xy", "a.org/x", "block"),
-    ]
+    ]
 
 
 def test_quality_rules(spark, docs):
