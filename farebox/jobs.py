@@ -168,9 +168,9 @@ def late_rows_per_file(spark: SparkSession, base: str) -> DataFrame:
 # Questions -----------------------------------------------------------------------------
 
 
-def trips_within_day(spark: SparkSession, base: str) -> DataFrame:
-    """Green trips that start and end on 2019-01-15."""
-    return analytics.trips_within_day(_t(spark, base, "green_trips"))
+def trips_within_day(spark: SparkSession, base: str, day: str = "2019-01-15") -> DataFrame:
+    """Green trips that start and end on a day."""
+    return analytics.trips_within_day(_t(spark, base, "green_trips"), day)
 
 
 def max_distance_by_day(spark: SparkSession, base: str) -> DataFrame:
@@ -178,14 +178,14 @@ def max_distance_by_day(spark: SparkSession, base: str) -> DataFrame:
     return analytics.max_distance_by_day(_t(spark, base, "green_trips"))
 
 
-def trips_by_passenger_count(spark: SparkSession, base: str) -> DataFrame:
-    """Green trips on 2019-01-01 with two or three passengers, per party size."""
-    return analytics.trips_by_passenger_count(_t(spark, base, "green_trips"))
+def trips_by_passenger_count(spark: SparkSession, base: str, day: str = "2019-01-01", sizes: tuple[int, ...] = (2, 3)) -> DataFrame:
+    """Green trips on a day per party size."""
+    return analytics.trips_by_passenger_count(_t(spark, base, "green_trips"), day, sizes)
 
 
-def max_tip_by_destination(spark: SparkSession, base: str) -> DataFrame:
-    """Largest tip per dropoff zone for green trips picked up in Astoria."""
-    return analytics.max_tip_by_destination(_t(spark, base, "green_trips"), _t(spark, base, "taxi_zones"))
+def max_tip_by_destination(spark: SparkSession, base: str, zone: str = "Astoria") -> DataFrame:
+    """Largest tip per dropoff zone for green trips picked up in a zone."""
+    return analytics.max_tip_by_destination(_t(spark, base, "green_trips"), _t(spark, base, "taxi_zones"), zone)
 
 
 def trips_missing_locations(spark: SparkSession, base: str) -> DataFrame:
@@ -203,19 +203,19 @@ def approx_distinct_bases_in_range(spark: SparkSession, base: str) -> DataFrame:
     return analytics.approx_distinct_bases_in_range(_t(spark, base, "fhv_trips"))
 
 
-def rides_on_day_of_month(spark: SparkSession, base: str) -> DataFrame:
-    """High-volume rides picked up on the 15th."""
-    return analytics.rides_on_day_of_month(_t(spark, base, "hvfhv_trips"))
+def rides_on_day_of_month(spark: SparkSession, base: str, day: int = 15) -> DataFrame:
+    """High-volume rides picked up on a day of the month."""
+    return analytics.rides_on_day_of_month(_t(spark, base, "hvfhv_trips"), day)
 
 
-def longest_ride_by_day(spark: SparkSession, base: str) -> DataFrame:
-    """The four days of the month with the longest high-volume rides."""
-    return analytics.longest_ride_by_day(_t(spark, base, "hvfhv_trips"))
+def longest_ride_by_day(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
+    """The ``k`` days of the month with the longest high-volume rides."""
+    return analytics.longest_ride_by_day(_t(spark, base, "hvfhv_trips"), k)
 
 
-def busiest_pickup_zones(spark: SparkSession, base: str) -> DataFrame:
-    """The five busiest high-volume pickup zones with their zone columns."""
-    return analytics.busiest_pickup_zones(_t(spark, base, "hvfhv_trips"), _t(spark, base, "taxi_zones"))
+def busiest_pickup_zones(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The ``k`` busiest high-volume pickup zones with their zone columns."""
+    return analytics.busiest_pickup_zones(_t(spark, base, "hvfhv_trips"), _t(spark, base, "taxi_zones"), k)
 
 
 def preview_rows(spark: SparkSession, base: str, n: int = 100) -> DataFrame:

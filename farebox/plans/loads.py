@@ -275,8 +275,8 @@ def fhv_layout_tables(spark: SparkSession, csv_path: str, parquet_path: str, nam
 
     ``external_csv`` and ``external_parquet`` name the files without copying;
     ``managed`` is a copy; ``partitioned_clustered`` is partitioned by pickup
-    date and sorted by affiliated base within each date, so date filters skip
-    partitions and base filters skip row groups.
+    date and bucketed by affiliated base within each date, so date filters skip
+    partitions and counts per base need no shuffle.
     """
     create_namespace(spark, namespace)
     names = {k: f"{namespace}.fhv_{k}" for k in ("external_csv", "external_parquet", "managed", "partitioned_clustered")}

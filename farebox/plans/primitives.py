@@ -128,7 +128,7 @@ def table_partition_by_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def table_partition_cluster(spark: SparkSession, base: str) -> DataFrame:
-    """For-hire trips partitioned by pickup date and sorted by affiliated base within each date."""
+    """For-hire trips partitioned by pickup date and bucketed by affiliated base within each date."""
     return partitioned_by_day(
         _t(spark, base, "fhv_trips"), new_namespace(spark, "cluster") + ".fhv_clustered", cluster_by=["affiliated_base_number"]
     )

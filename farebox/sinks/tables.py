@@ -52,16 +52,21 @@ def partitioned_by_day(
     ts_col: str = "pickup_datetime",
     date_col: str = "pickup_date",
     cluster_by: Sequence[str] = (),
+    buckets: int = 8,
 ) -> DataFrame:
     """Write ``df`` as a table partitioned by the date of ``ts_col``.
 
-    ``cluster_by`` sorts rows within each file by those columns, so Parquet
-    row-group statistics let filters on them skip data.
+    ``cluster_by`` deals the rows of each date into ``buckets`` files by a hash of those
+    columns and sorts them within. Counts and joins on the columns then need no shuffle, and
+    filters on them read one file a date. A table of many TB wants more buckets.
     """
-    out = df.withColumn(date_col, F.to_date(ts_col)).hint("rebalance", date_col)
-    if cluster_by:
-        out = out.sortWithinPartitions(date_col, *cluster_by)
-    out.write.mode("overwrite").format("parquet").partitionBy(date_col).saveAsTable(name)
+    out = df.withColumn(date_col, F.to_date(ts_col))
+    if not cluster_by:
+        writer = out.hint("rebalance", date_col).write
+    else:  # a writing task gets whole buckets of a date, unless they are so large that Spark splits them
+        out = out.withColumn("__bucket", F.pmod(F.hash(*cluster_by), F.lit(buckets))).hint("rebalance", date_col, "__bucket").drop("__bucket")
+        writer = out.write.bucketBy(buckets, *cluster_by).sortBy(*cluster_by)
+    writer.mode("overwrite").format("parquet").partitionBy(date_col).saveAsTable(name)
     return df.sparkSession.table(name)
 
 

@@ -6,10 +6,12 @@ one scan spreads them over the cluster.
 
 from __future__ import annotations
 
+import csv
 import warnings
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,16 +54,35 @@ def scan_csv_inferred(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.csv(list(paths), header=True, inferSchema=True, escape='"')
 
 
+def _first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row alone; the rest isn't asked for."""
+    for batch in batches:
+        if batch.num_rows:
+            yield batch.slice(0, 1)
+            return
+
+
+def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[str, ...]]:
+    """The column names in the first line of each CSV file, in lower case, read by one job for all files."""
+    first = [spark.read.text(path).mapInArrow(_first_row, "value string").select(F.lit(path).alias("path"), "value") for path in paths]
+    lines = dict(map(tuple, reduce(DataFrame.union, first).collect()))  # of a file's parts any will do
+    if empty := [path for path in paths if path not in lines]:
+        raise ValueError(f"no header in {', '.join(empty)}")
+    names = {path: next(csv.reader([line.removeprefix("\ufeff")])) for path, line in lines.items()}
+    return {path: tuple(name.strip().lower() or f"_c{i}" for i, name in enumerate(header)) for path, header in names.items()}
+
+
 def scan_csv_text(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read CSV as all-text columns, each file bound by its own header.
+    """Read CSV as all-text columns with lower-case names, each file bound by its own header.
 
     Files with the same header are read in one scan; a column that some files lack is null
     for their rows.
     """
-    by_header: dict[tuple, list[str]] = {}
-    for path in paths:  # reads one line of each file
-        by_header.setdefault(tuple(spark.read.csv(path, header=True, escape='"').columns), []).append(path)
-    scans = [spark.read.csv(same, header=True, escape='"') for same in by_header.values()]
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path, header in file_headers(spark, paths).items():
+        by_header.setdefault(header, []).append(path)
+    text = lambda header: T.StructType([T.StructField(name, T.StringType()) for name in header])
+    scans = [spark.read.csv(same, schema=text(header), header=True, escape='"') for header, same in by_header.items()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
 

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox import jobs
-from farebox.__main__ import main
+from farebox.__main__ import main, run
 from farebox.functions.trips import decode_csv_column, encode_csv_column
 from farebox.operators.relational import dedupe_by_key
 from farebox.plans import checks, loads, models
 from farebox.sinks.database import derby_url, read_table
+from farebox.sources.csv import file_headers
 from farebox.streaming.topics import read_topic_batch, write_topic
 
 HEADER = ["dispatching_base_num", "pickup_datetime", "dropOff_datetime", "PUlocationID", "DOlocationID", "SR_Flag", "Affiliated_base_number"]
@@ -40,6 +41,27 @@ def test_files_bind_by_their_own_header_and_month(spark, swapped, scratch):
     assert [tuple(r) for r in rows] == [(2019, 1, 7, 9), (2019, 2, 7, 9)]
 
 
+def test_headers_of_all_files_are_read_in_one_job(spark, swapped):
+    paths = [f"{swapped}/fhv_tripdata_2019-{m:02d}.csv.gz" for m in (1, 2)]
+    spark.sparkContext.setJobGroup("headers", "headers")
+    headers = file_headers(spark, paths)
+    jobs_run = spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs_run) == 1 and headers[paths[0]] == tuple(map(str.lower, HEADER)) and headers[paths[1]][3:5] == ("dolocationid", "pulocationid")
+    gzip.open(f"{swapped}/empty.csv.gz", "wt").close()
+    with pytest.raises(ValueError, match="empty.csv.gz"):
+        file_headers(spark, [*paths, f"{swapped}/empty.csv.gz"])
+
+
+def test_questions_take_parameters_from_the_command_line(sf0001):
+    assert run(["busiest_pickup_zones", sf0001, "k=3"])[0].count() == 3
+    assert run(["trips_within_day", sf0001, "day=2019-01-16"])[0].count() == 1
+    assert run(["max_tip_by_destination", sf0001, "zone=Nowhere"])[0].count() == 0
+    for wrong in (["busiest_pickup_zones", sf0001, "size=3"], ["backfill_service", "service=fhv"]):
+        with pytest.raises(SystemExit):
+            run(wrong)
+
+
 def test_backfill_binds_by_header_and_names_missing_months(spark, swapped, scratch):
     with pytest.raises(FileNotFoundError, match="2019-03"):
         loads.backfill_service(spark, swapped, "fhv", [2019], f"{scratch}/lake", "landed_backfill")

@@ -32,6 +32,14 @@ def test_column_pruning_reaches_the_scan(spark, sf001):
     assert "ReadSchema: struct<pulocationid:double,dolocationid:double>" in p
 
 
+def test_counts_per_base_of_the_clustered_table_need_no_shuffle(spark, sf0001):
+    trips = spark.read.parquet(f"{sf0001}/fhv_trips.parquet")
+    table = partitioned_by_day(trips, f"{new_namespace(spark, 'cluster')}.fhv", cluster_by=["affiliated_base_number"])
+    counts = table.groupBy("affiliated_base_number").count()
+    assert "Exchange" not in plan(counts) and "Exchange" in plan(trips.groupBy("affiliated_base_number").count())
+    assert counts.exceptAll(trips.groupBy("affiliated_base_number").count()).isEmpty() and table.count() == trips.count()
+
+
 def test_range_query_prunes_day_partitions(spark, sf001):
     ns = new_namespace(spark, "prune")
     by_day = partitioned_by_day(spark.read.parquet(f"{sf001}/fhv_trips.parquet"), f"{ns}.fhv_by_day")
