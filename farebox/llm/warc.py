@@ -121,6 +121,10 @@ class Source:
         self.start += n
         del self.held[:n]
 
+    def back(self, start: int) -> None:
+        self.stream.seek(start)
+        self.start, self.held = start, bytearray()
+
 
 def parse(source: Source, at: int = 0) -> tuple[dict, int]:
     """The record that begins at ``at`` and where it ends; :class:`Damaged` if it fails a check."""
@@ -156,59 +160,102 @@ def parse(source: Source, at: int = 0) -> tuple[dict, int]:
     }, end
 
 
-def next_records(source: Source) -> tuple[list[dict], int]:
-    """The record, or the compressed member of records, at the source's start, and its size there."""
-    if source.part(0, len(MEMBER)) != MEMBER:
-        found, end = parse(source)
-        return [found], end
-    inflate, content, used = zlib.decompressobj(wbits=31), Source(_Nothing()), 0
-    while not inflate.eof:
-        if not (part := source.part(used, used + READ_BYTES)):
-            raise Damaged("member cut short")
-        try:
-            content.held += inflate.decompress(part)
-        except zlib.error as e:
-            raise Damaged("member can't be inflated") from e
-        used += len(part)
-    records, at = [], 0
-    while at < len(content.held) or not records:
-        found, at = parse(content, at)
-        records.append(found)
-    return records, used - len(inflate.unused_data)
-
-
-class _Nothing:
+class Inflated:
+    """What the compressed member at a source's start holds, as a stream that ends early at a ``fault``. The source moves on with it."""
+
+    def __init__(self, source: Source):
+        self.source, self.inflate, self.fault = source, zlib.decompressobj(wbits=31), None
+
     def read(self, n: int) -> bytes:
+        while not (self.inflate.eof or self.fault):
+            part, before = self.source.part(0, READ_BYTES), self.inflate.copy()
+            try:
+                found = self.inflate.decompress(part, n)
+            except zlib.error:
+                return self._sound_part(before, part)
+            used = len(part) - len(self.inflate.unused_data if self.inflate.eof else self.inflate.unconsumed_tail)
+            self.source.skip(used)
+            if found:
+                return found
+            if not used and not self.inflate.eof:
+                self.fault = "member cut short"
         return b""
 
+    def _sound_part(self, inflate: zlib._Decompress, part: bytes) -> bytes:
+        """What the part gives before the fault in it."""
+        found, self.fault = b"", "member can't be inflated"
+        for at in range(len(part)):
+            try:
+                found += inflate.decompress(part[at : at + 1])
+            except zlib.error:
+                break
+        return found
+
+
+def member_rows(source: Source) -> Iterator[dict]:
+    """Sound records of the compressed member at the source's start, which moves on behind it.
+
+    Damage inside the member costs only the records that it hits. The last record is held until the
+    member has passed its own check, and alone gets a ``length``, that of the whole member.
+    :class:`Damaged` if the member fails that check or holds no sound record.
+    """
+    begin, content, last, lost = source.start, Inflated(source), None, []
+    for row in salvage(content, members=False):
+        if "damage" in row:
+            lost.append(row)
+            continue
+        if last:
+            yield last | {"offset": begin, "length": None}
+        last = row
+    if last and (not content.fault or lost and lost[-1]["offset"] > last["offset"]):  # else the fault may lie in it
+        yield last | {"offset": begin, "length": None if content.fault else source.start - begin}
+    if content.fault or not last:
+        raise Damaged(content.fault or (lost[0]["damage"] if lost else "empty member"))
+    for gap in lost:
+        yield {"offset": begin, "length": source.start - begin, "damage": f"{gap['damage']}, in {gap['length']} bytes from {gap['offset']} of the inflated member"}
+
+
+def salvage(stream: BinaryIO, members: bool = True) -> Iterator[dict]:
+    """All sound records of an archive in order, and for each damaged stretch its offset, length and first fault.
+
+    With ``members``, compressed members are looked for too, and the stream must be able to go back.
+    """
+    source, gap, marks = Source(stream), None, (MEMBER, VERSION) if members else (VERSION,)
+
+    def closed() -> Iterator[dict]:
+        if gap and source.start > gap[0]:
+            yield {"offset": gap[0], "length": begin - gap[0], "damage": gap[1]}
 
-def salvage(stream: BinaryIO) -> Iterator[dict]:
-    """All sound records of an archive in order, and for each damaged stretch its offset, length and first fault."""
-    source, gap = Source(stream), None
     while source.part(0, 1):
+        begin = source.start
         try:
-            records, size = next_records(source)
+            if members and source.part(0, len(MEMBER)) == MEMBER:
+                rows = member_rows(source)
+            else:
+                found, size = parse(source)
+                rows = iter([found | {"offset": begin, "length": size}])
+                source.skip(size)
+            for row in rows:
+                yield from closed()
+                gap = None
+                yield row
         except Damaged as fault:
-            gap = gap or (source.start, str(fault))
+            gap = gap or (begin, str(fault))
+            if source.start > begin:
+                source.back(begin)
             ahead = source.part(1, READ_BYTES)
-            places = [p for p in (ahead.find(MEMBER), ahead.find(VERSION)) if p >= 0]
+            places = [p for p in map(ahead.find, marks) if p >= 0]
             # the last bytes may begin a mark that goes on in what is read next
             source.skip(1 + (min(places) if places else max(0, len(ahead) - len(VERSION) + 1)))
-            continue
-        if gap:
-            yield {"offset": gap[0], "length": source.start - gap[0], "damage": gap[1]}
-            gap = None
-        for found in records:
-            yield found | {"offset": source.start, "length": size}
-        source.skip(size)
-    if gap:
-        yield {"offset": gap[0], "length": source.start - gap[0], "damage": gap[1]}
+    begin = source.start
+    yield from closed()
 
 
 def read_archives(archives: DataFrame, column: str = "archive") -> DataFrame:
     """One row per sound record of the listed archives, and one with ``damage`` set per stretch of lost bytes.
 
-    Every archive is streamed by one task, so memory holds a record, not a file. A revisit has
+    Every archive is streamed by one task, so memory holds a record, not a file or a compressed
+    member of many records; ``length`` is null for all but the last record of such a member. A revisit has
     no payload; its ``payload_bytes`` is the length that its HTTP header states. An empty archive gives no rows.
     """
 
@@ -217,7 +264,7 @@ def read_archives(archives: DataFrame, column: str = "archive") -> DataFrame:
             for archive in batch.column(0).to_pylist():
                 rows, held = [], 0
                 store, path = opened(archive)
-                with store.open_input_stream(path, compression=None) as stream:
+                with store.open_input_file(path) as stream:
                     for row in salvage(stream):
                         rows.append({"archive": archive} | row)
                         held += len(row.get("payload") or b"") + 500

@@ -227,6 +227,22 @@ def test_damage_costs_only_the_damaged_records(packed):
     assert gaps == [(0, 4), (4 + len(records[0]), len(records[1])), (4 + sum(map(len, records[:3])), len(records[3]) - 900)]
 
 
+def test_damage_within_a_shared_member_costs_only_the_damaged_records():
+    """Five records in one compressed member, damaged on purpose before and after compression."""
+    payloads = [os.urandom(40_000) + bytes([65 + i]) * 5000 for i in range(5)]
+    plain = [warc.record(f"r{i}", "u", p, warc.sha1_text(p), None, "2024-01-01T00:00:00Z") for i, p in enumerate(payloads)]
+    found = lambda data: [[payloads.index(r["payload"]) for r in rows if "payload" in r] + [r["damage"][:6] for r in rows if "damage" in r] for rows in [list(warc.salvage(io.BytesIO(data)))]][0]
+    whole = zlib.compress(b"".join(plain), wbits=31)
+    other = zlib.compress(plain[4], wbits=31)
+    assert found(whole) == [0, 1, 2, 3, 4]
+    changed = bytearray(b"".join(plain))
+    changed[len(plain[0]) + 30_000] ^= 255
+    assert found(zlib.compress(bytes(changed), wbits=31) + other) == [0, 2, 3, 4, 4, "payloa"]
+    assert found(whole[: len(whole) // 2] + other) == [0, 1, 4, "member"]
+    assert found(whole[: len(whole) // 2]) == [0, 1, "member"]
+    assert found(zlib.compress(b"", wbits=31) + other) == [4, "empty "]
+
+
 def test_licences_exact_and_with_edits(spark):
     texts = ["Released under the MIT License.", "under the MIT-license; under the mit license", "Licensed undr the Apache Licence, Version 2", "gnu general public license version 4", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
