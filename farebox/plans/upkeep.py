@@ -20,7 +20,7 @@ from farebox.operators.relational import dedupe_by_key
 from farebox.plans import models, staging
 from farebox.schemas import time_columns
 from farebox.sinks.tables import materialize
-from farebox.workspace import create_namespace, new_folder
+from farebox.workspace import create_namespace, passing_folder
 
 FACTS, MART = "fact_trips", "monthly_zone_revenue"
 SERVICES = ("green", "yellow")
@@ -85,7 +85,12 @@ def add_trips(spark: SparkSession, arrived: Mapping[str, DataFrame], zones: Data
     time may work on a namespace.
     """
     create_namespace(spark, namespace)
-    folder = new_folder(spark, "upkeep")
+    with passing_folder(spark, "upkeep") as folder:
+        return _add_trips(spark, arrived, zones, namespace, folder)
+
+
+def _add_trips(spark: SparkSession, arrived: Mapping[str, DataFrame], zones: DataFrame, namespace: str, folder: str) -> set[dt.date | None]:
+    """:func:`add_trips`, with intermediate rows in ``folder``."""
     winners: dict[str, DataFrame] = {}
     touched: dict[str, set] = {}
     changed: set[dt.date | None] = set()
