@@ -225,27 +225,27 @@ def repeated_starts(texts: DataFrame, folder: str, length: int, seed: int, words
                     yield search(held)
                     held, size = [], 0
                 held.append(row)
-                size += len(row["text"]) * row["copies"]
+                size += len(row["text"])
         if held:
             yield search(held)
 
     def search(held: list[dict]) -> pa.RecordBatch:
-        texts = [row["text"] for row in held for _ in range(row["copies"])]
+        texts = [row["text"] for row in held]
         longest, begins = longest_matches(texts)
         ends = string_ends(np.frombuffer(b"\0".join([*texts, b""]), np.uint8), length, words)
         first, n = runs(longest >= ends - np.arange(len(ends)))
         text = np.searchsorted(begins, first, side="right") - 1
-        copies = np.array([row["copies"] for row in held])
-        own = np.cumsum(copies) - copies
-        keep = np.isin(text, own)
-        first, n, text = first[keep] - begins[text[keep]], n[keep], np.searchsorted(own, text[keep])
-        return pa.RecordBatch.from_arrays([pa.array(np.array([row["row"] for row in held])[text]), pa.array(first.astype(np.int32)), pa.array(n.astype(np.int32))], names=["row", "first", "n"])
+        once = np.array([row["copies"] for row in held])[text] == 1
+        first, n, text = first[once], n[once], text[once]
+        return pa.RecordBatch.from_arrays([pa.array(np.array([row["row"] for row in held])[text]), pa.array((first - begins[text]).astype(np.int32)), pa.array(n.astype(np.int32))], names=["row", "first", "n"])
 
     stretch_schema = pa.schema([("anchor", pa.int64()), ("stretch", pa.int64()), ("copies", pa.int32()), ("many", pa.bool_()), ("text", pa.binary())])
     found = stored(texts.mapInArrow(frugal(find_anchors), "row long, first int, n int, anchor long, stretch long, copies int"), folder, f"anchors-{seed}")
     distinct = found.groupBy("anchor", "stretch").agg(F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies"), F.min(F.struct("row", "first", "n")).alias("at"))
     distinct = stored(distinct, folder, f"distinct-{seed}")
-    groups = distinct.groupBy("anchor").agg(F.sum("copies").alias("places"), (F.count("*") > GROUP).alias("many")).where("places > 1").select("anchor", "many")
+    # All strings of a stretch that stands in two places are repeats; only the others need their text searched.
+    whole = stored(distinct.where("copies > 1").select("anchor", "stretch", F.lit(0).alias("on"), F.col("at.n").alias("run")), folder, f"whole-{seed}")
+    groups = distinct.groupBy("anchor").agg(F.min("copies").alias("least"), F.count("*").alias("size")).where("least = 1 and size > 1").select("anchor", (F.col("size") > GROUP).alias("many"))
     wanted = (
         distinct.join(stored(groups, folder, f"groups-{seed}"), "anchor")
         .groupBy("at.row").agg(F.collect_list(F.struct("anchor", "stretch", "copies", "many", "at.first", "at.n")).alias("wanted"))
@@ -257,8 +257,8 @@ def repeated_starts(texts: DataFrame, folder: str, length: int, seed: int, words
     many = stretches.where("many").select("row", "text", "copies").mapInArrow(squeezed, "row long, text binary, copies int, size long")
     if not many.isEmpty():  # a longer seed tells these stretches apart; at the full length none are left
         repeats = repeats.union(repeated_starts(many, folder, length, length - (length - seed) // 4, words))
-    repeats = stretches.select("row", "anchor", "stretch").join(repeats, "row").select("anchor", "stretch", F.col("first").alias("on"), F.col("n").alias("run"))
-    repeats = stored(repeats, folder, f"repeats-{seed}")
+    repeats = stretches.where("copies = 1").select("row", "anchor", "stretch").join(repeats, "row").select("anchor", "stretch", F.col("first").alias("on"), F.col("n").alias("run"))
+    repeats = stored(repeats.union(whole), folder, f"repeats-{seed}")
     return found.join(repeats, ["anchor", "stretch"]).select("row", (F.col("first") + F.col("on")).alias("first"), F.col("run").alias("n"))
 
 
