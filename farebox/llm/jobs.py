@@ -78,8 +78,8 @@ def tokenize_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
-    """What is left of every document without strings of 400 bytes that stand elsewhere too."""
-    return remove_repeats(read_table(spark, base, "documents")).drop("kept", "carried")
+    """What is left of every document without strings of 400 bytes that stand elsewhere too, and how many passages of over 50 words it shares."""
+    return remove_repeats(read_table(spark, base, "documents"), count_words=51).drop("kept", "carried")
 
 
 def find_benchmark_copies(spark: SparkSession, base: str) -> DataFrame:

@@ -15,6 +15,7 @@ nothing but its own bytes, so that equal strings still hold the same anchor.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -262,8 +263,59 @@ def repeated_starts(texts: DataFrame, folder: str, length: int, seed: int, words
     return found.join(repeats, ["anchor", "stretch"]).select("row", (F.col("first") + F.col("on")).alias("first"), F.col("run").alias("n"))
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 400, carry: tuple = (), words: int | None = None) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and the ``kept`` text of every row.
+#: What may stand between the last word string of a longer one and its end.
+REST = re.compile(rb" *[^ ]*")
+
+
+def covered(spans: list[dict], ends: np.ndarray) -> list[list[int]]:
+    """Begin and end of each stretch that strings starting in ``spans`` cover; strings that touch make one stretch."""
+    found: list[list[int]] = []
+    for first, n in sorted((s["first"], s["n"]) for s in spans):
+        end = int(ends[first + n - 1])
+        if found and first <= found[-1][1]:
+            found[-1][1] = max(found[-1][1], end)
+        else:
+            found.append([first, end])
+    return found
+
+
+def shared_passages(texts: DataFrame, folder: str, length: int, words: int) -> DataFrame:
+    """Pieces of the texts in which all strings of ``length`` bytes lie that also start elsewhere.
+
+    ``of`` is the text's ``row`` and ``at`` the piece's place there; ``passages`` counts the passages in it of ``words`` words
+    or ``length`` bytes, white space alike, that stand elsewhere too. ``row`` numbers the pieces, and ``text`` and ``size`` are
+    as :func:`squeezed` gives them.
+    """
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in spaced(batches):
+            out = []
+            for row, text, plain, spans in zip(*(batch.column(c).to_pylist() for c in ("row", "own", "text", "spans")), strict=True):
+                text = zstandard.decompress(text)
+                pieces: list[list[int]] = []
+                for first, end in covered(spans, string_ends(np.frombuffer(plain, np.uint8), length, words)):
+                    # Begin and end move by the blank before the text.
+                    first, end = max(first - 1, 0), min(REST.match(plain, end).end(), end + length, len(plain) - 1) - 1
+                    if pieces and first < pieces[-1][1]:
+                        pieces[-1][1:] = max(end, pieces[-1][1]), pieces[-1][2] + 1
+                    else:
+                        pieces.append([first, end, 1])
+                out += [{"of": row, "at": first, "passages": n, "text": text[first:end]} for first, end, n in pieces]
+            yield pa.RecordBatch.from_pylist(out, schema=pa.schema([("of", pa.int64()), ("at", pa.int32()), ("passages", pa.int32()), ("text", pa.binary())]))
+
+    starts = repeated_starts(texts, f"{folder}/passages", length, max(1, length // 4), words, spaced)
+    spans = starts.groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
+    pieces = texts.join(spans, "row").select("row", "text", F.col("text").alias("own"), "size", "spans")
+    pieces = pieces.mapInArrow(frugal(lambda batches: squeezed(cut_out(batches))), "of long, at int, passages int, text binary, size long")
+    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), folder, "pieces")
+    discard(texts.sparkSession, folder, "passages")
+    return pieces
+
+
+def remove_repeats(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 400, carry: tuple = (), words: int | None = None, count_words: int | None = None
+) -> DataFrame:
+    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256``, ``n_passages`` and the ``kept`` text of every row.
 
     Removed is each byte of a ``length``-byte string that also starts anywhere else in the
     table, in the same text or another, as the texts stand before any removal. The digest is of
@@ -273,6 +325,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     blanks, and the blank that ends a passage stays where two words would otherwise join. Null texts are empty; every row of a repeated text
     loses all repeats, so that none of its copies stays; null and repeated ids are no matter;
     an empty table gives an empty result, and other columns are ignored.
+
+    With ``count_words``, ``n_passages`` tells how many passages the text shares with other places
+    by the rule of ``words``, whether removed or too short for that; otherwise it is null.
     """
     folder = scratch(docs.sparkSession, "repeats")
     carried = F.struct(*carry or [F.lit(None).cast("int").alias("none")]).alias("carried")
@@ -281,11 +336,21 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     own = own.mapInArrow(squeezed, f"doc_id long, text binary, carried {kept_type}, size long")
     own = stored(own.withColumn("row", F.monotonically_increasing_id()), folder, "texts")
     texts = own.select("row", "text", "size", F.lit(1).alias("copies"))
-    repeats = repeated_starts(texts, f"{folder}/index", length, max(1, length // (4 if words else 3)), words, spaced if words else unsqueezed)
-    spans = stored(repeats.groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("spans")), folder, "spans")
+    if count_words and not words:  # a long string that repeats lies in a shared passage, so only those are searched for it
+        pieces = shared_passages(texts, folder, length, count_words)
+        long = pieces.where(F.col("size") >= length).select("row", "text", "size", F.lit(1).alias("copies"))
+        starts = repeated_starts(long, f"{folder}/index", length, max(1, length // 3)).groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("starts"))
+        moved = F.transform("starts", lambda s: F.struct((s["first"] + F.col("at")).alias("first"), s["n"].alias("n")))
+        spans = pieces.select("row", "of", "at", "passages").join(starts, "row", "left").groupBy(F.col("of").alias("row"))
+        spans = spans.agg(F.flatten(F.collect_list(moved)).alias("spans"), F.sum("passages").alias("passages"))
+    else:
+        starts = repeated_starts(texts, f"{folder}/index", length, max(1, length // (4 if words else 3)), words, spaced if words else unsqueezed)
+        spans = starts.groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("spans"), F.lit(None).cast("long").alias("passages"))
+    spans = stored(spans, folder, "spans")
     discard(docs.sparkSession, folder, "index")
-    marked = own.join(spans, "row", "left").select("doc_id", "carried", "text", "size", "spans")
-    return marked.mapInArrow(frugal(lambda batches: _cut(batches, length, words)), f"{KEPT}, carried {kept_type}")
+    passages = F.coalesce("passages", F.lit(0 if count_words and not words else None).cast("long")).alias("passages")
+    marked = own.join(spans, "row", "left").select("doc_id", "carried", "text", "size", "spans", passages)
+    return marked.mapInArrow(frugal(lambda batches: _cut(batches, length, words)), f"{KEPT}, n_passages long, carried {kept_type}")
 
 
 KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
@@ -296,17 +361,11 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, words: int | None) -> I
         rows = []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
             plain = b" " + text.translate(BLANKS) + b" " if words else text
-            ends, cuts = string_ends(np.frombuffer(plain, np.uint8), length, words) if spans else (), []
-            for first, n in sorted((s["first"], s["n"]) for s in spans or ()):
-                end = int(ends[first + n - 1])
-                if cuts and first <= cuts[-1][1]:
-                    cuts[-1][1] = max(cuts[-1][1], end)
-                else:
-                    cuts.append([first, end])
+            cuts = covered(spans, string_ends(np.frombuffer(plain, np.uint8), length, words)) if spans else []
             if words:
                 apart = lambda a, b: b < len(plain) - 1 and plain[b - 1] == 32 and 32 not in (plain[a - 1 : a] or b" ") + plain[b : b + 1]
                 cuts = [[max(a - 1, 0), min(b - 1 - apart(a, b), len(text))] for a, b in cuts]
             kept = b"".join(text[a:b] for a, b in zip([0, *(c[1] for c in cuts)], [*(c[0] for c in cuts), len(text)], strict=True))
             rows.append((len(text), len(text) - len(kept), len(cuts), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
-        names = [*(field.split()[0] for field in KEPT.split(", ")), "carried"]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*rows, strict=True)), batch.column("carried")], names=names)
+        names = [*(field.split()[0] for field in KEPT.split(", ")), "n_passages", "carried"]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*rows, strict=True)), batch.column("passages"), batch.column("carried")], names=names)

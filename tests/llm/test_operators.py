@@ -59,13 +59,13 @@ def test_repeated_passages_match_a_search_of_all_strings(docs, texts, monkeypatc
     seen = Counter(x[i : i + 400] for _, x in rows for i in range(len(x) - 399))
     for group in (512, 1):  # as usual, and with every anchor dealt out anew
         monkeypatch.setattr(repeats, "GROUP", group)
-        found = sorted((r.doc_id is None, r.doc_id or 0, r.n_bytes, r.n_removed, r.kept_sha256) for r in repeats.remove_repeats(docs).collect())
+        results = [[(r.doc_id is None, r.doc_id or 0, r.n_bytes, r.n_removed, r.kept_sha256) for r in repeats.remove_repeats(docs, count_words=n).collect()] for n in (None, 51)]
         wanted = []
         for doc, x in rows:
             gone = {j for i in range(len(x) - 399) if seen[x[i : i + 400]] > 1 for j in range(i, i + 400)}
             kept = bytes(b for j, b in enumerate(x) if j not in gone)
             wanted.append((doc is None, doc or 0, len(x), len(gone), hashlib.sha256(kept).hexdigest()))
-        assert found == sorted(wanted)
+        assert [sorted(found) for found in results] == [sorted(wanted)] * 2
 
 
 def test_passages_of_many_words_match_a_search_of_all_strings(spark, docs, monkeypatch):
@@ -81,15 +81,18 @@ def test_passages_of_many_words_match_a_search_of_all_strings(spark, docs, monke
         ends = [(i, end) for i, end in enumerate(ends) if end <= len(x)]
         seen.update(x[i:end] for i, end in ends)
         rows.append((doc, x, ends))
-    wanted = []
+    wanted, passages = [], []
     for doc, x, ends in rows:
         gone = {j for i, end in ends if seen[x[i:end]] > 1 for j in range(i, end)}
+        passages.append((doc or 0, sum(j - 1 not in gone for j in gone)))
         wanted.append((doc or 0, bytes(b for j, b in enumerate(x) if j not in gone).replace(b" ", b"")))
     assert len(few) < 400 and (51, b"") in wanted
     for group in (512, 1):
         monkeypatch.setattr(repeats, "GROUP", group)
         found = repeats.remove_repeats(table, words=51).select("doc_id", "kept").collect()
         assert sorted((doc or 0, white.sub(b"", kept.encode()).replace(b" ", b"")) for doc, kept in found) == sorted((d, k.decode(errors="ignore").encode()) for d, k in wanted)
+        counted = repeats.remove_repeats(table, count_words=51).select("doc_id", "n_removed", "n_passages").collect()
+        assert sorted((r.doc_id or 0, r.n_passages) for r in counted) == sorted(passages)
 
 
 def test_near_copies_are_dropped_by_row_whatever_their_ids(spark):
@@ -102,8 +105,10 @@ def test_near_copies_are_dropped_by_row_whatever_their_ids(spark):
 def test_pipeline_cuts_passages_of_over_50_words(spark):
     short, long = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 50), ("b", 51)))
     rows = [(1, f"one {short} two {long} three"), (2, f"four\n{long}\nfive {short} six")]
-    cut = corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
-    assert sorted(map(tuple, cut.collect())) == [(1, f"one {short} two three"), (2, f"four\nfive {short} six")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, corpus_pipeline.cut_repeats(spark, docs, "").collect())) == [(1, f"one {short} two three"), (2, f"four\nfive {short} six")]
+    counted = repeats.remove_repeats(docs, count_words=51).select("n_removed", "n_passages")
+    assert list(map(tuple, counted.collect())) == [(0, 1), (0, 1)]  # too short to be removed by bytes alone
 
 
 def test_longest_matches_equal_all_pairs():
