@@ -257,7 +257,9 @@ def repeated_starts(texts: DataFrame, folder: str, length: int, seed: int, words
     repeats = stretches.where("not many").select("anchor", "row", "copies", "text").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(frugal(index), "row long, first int, n int")
     many = stretches.where("many").select("row", "text", "copies").mapInArrow(squeezed, "row long, text binary, copies int, size long")
     if not many.isEmpty():  # a longer seed tells these stretches apart; at the full length none are left
-        repeats = repeats.union(repeated_starts(many, folder, length, length - (length - seed) // 4, words))
+        # Strings of whole words can be far shorter than ``length``, and one shorter than the seed costs a row of its own.
+        longer = min(length, seed + max(1, length // 4)) if words else length - (length - seed) // 4
+        repeats = repeats.union(repeated_starts(many, folder, length, longer, words))
     repeats = stretches.where("copies = 1").select("row", "anchor", "stretch").join(repeats, "row").select("anchor", "stretch", F.col("first").alias("on"), F.col("n").alias("run"))
     repeats = stored(repeats.union(whole), folder, f"repeats-{seed}")
     return found.join(repeats, ["anchor", "stretch"]).select("row", (F.col("first") + F.col("on")).alias("first"), F.col("run").alias("n"))
@@ -328,6 +330,9 @@ def remove_repeats(
 
     With ``count_words``, ``n_passages`` tells how many passages the text shares with other places
     by the rule of ``words``, whether removed or too short for that; otherwise it is null.
+
+    Known fault of both word rules: now and then a passage that stands in one place only is taken for shared, since a string of
+    whole words can lie in the stretches of two anchors and is then met twice. Strings of ``length`` bytes are not affected.
     """
     folder = scratch(docs.sparkSession, "repeats")
     carried = F.struct(*carry or [F.lit(None).cast("int").alias("none")]).alias("carried")
