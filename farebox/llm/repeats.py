@@ -9,7 +9,9 @@ other matches follow from these samples, since going one letter on shortens a ma
 Every start whose match reaches ``length`` is a repeat.
 
 A string may also count once it holds a number of whole words. Where it ends then depends on
-nothing but its own bytes, so that equal strings still hold the same anchor.
+nothing but its own bytes, so that equal strings still hold the same anchor. Several such strings
+can share an end, so a stretch may hold strings of the next anchor too; it tells how many of its
+starts are its own, and only those count, or one place would be taken for two.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.scratch import discard, scratch, stored
-from farebox.llm.text import BASE, BLOCK_BYTES, INVERSE, blocks, flat, frugal, identified, mixed, powers
+from farebox.llm.text import BASE, BLOCK_BYTES, INVERSE, blocks, flat, frugal, identified, mixed, powers, spans_hash
 
 #: Bytes indexed together, and distinct stretches of one anchor that are not dealt out anew.
 INDEX_BYTES = 1 << 18
@@ -52,8 +54,8 @@ def string_ends(data: np.ndarray, length: int, words: int | None) -> np.ndarray:
     return ends
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, length: int, seed: int, words: int | None = None) -> dict[str, np.ndarray]:
-    """All anchors of the texts that ``offsets`` cuts out of ``data``.
+def anchors(data: np.ndarray, offsets: np.ndarray, length: int, seed: int, words: int | None = None, own: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """All anchors of the texts that ``offsets`` cuts out of ``data``, for strings that begin at the first ``own`` places of each.
 
     ``row`` is the text's number, ``first`` and ``n`` tell the strings that share the anchor
     by their starts, ``anchor`` is its hash and ``stretch`` that of all the text they cover.
@@ -61,6 +63,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int, seed: int, words
     """
     n, ends = max(0, len(data) - seed + 1), string_ends(data, length, words)
     starts = np.flatnonzero(ends <= np.repeat(offsets[1:], np.diff(offsets)))
+    if own is not None:
+        starts = starts[starts < np.repeat(offsets[:-1] + own, np.diff(offsets))[starts]]
     ends = ends[starts]
     if not len(starts):
         return {k: np.zeros(0, t) for k, t in (("row", int), ("first", int), ("n", int), ("anchor", "u8"), ("stretch", "u8"))}
@@ -200,12 +204,14 @@ def repeated_starts(texts: DataFrame, folder: str, length: int, seed: int, words
     """Runs of starts (``row``, ``first``, ``n``) of strings that also start elsewhere.
 
     ``texts`` has ``row``, ``text`` and ``size`` as :func:`squeezed` gives them, and ``copies``, 2 if the whole text stands elsewhere too.
+    Where it has ``own``, only strings that begin at so many first places of the text count.
     ``read`` gives the texts to search.
     """
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in read(batches):
-            found = anchors(*flat(batch.column("text")), length, seed, words)
+            own = batch.column("own").to_numpy() if "own" in batch.schema.names else None
+            found = anchors(*flat(batch.column("text")), length, seed, words, own)
             row, copies = (batch.column(c).to_numpy()[found["row"]] for c in ("row", "copies"))
             columns = [row, found["first"].astype(np.int32), found["n"].astype(np.int32), found["anchor"].view(np.int64), found["stretch"].view(np.int64), copies]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["row", "first", "n", "anchor", "stretch", "copies"])
@@ -215,7 +221,7 @@ def repeated_starts(texts: DataFrame, folder: str, length: int, seed: int, words
             out = []
             for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist(), strict=True):
                 ends = string_ends(np.frombuffer(text, np.uint8), length, words)
-                out += [{**w, "text": text[w["first"] : ends[w["first"] + w["n"] - 1]]} for w in wanted]
+                out += [{**w, "own": w["n"], "text": text[w["first"] : ends[w["first"] + w["n"] - 1]]} for w in wanted]
             yield pa.RecordBatch.from_pylist(out, schema=stretch_schema)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,14 +239,22 @@ def repeated_starts(texts: DataFrame, folder: str, length: int, seed: int, words
     def search(held: list[dict]) -> pa.RecordBatch:
         texts = [row["text"] for row in held]
         longest, begins = longest_matches(texts)
-        ends = string_ends(np.frombuffer(b"\0".join([*texts, b""]), np.uint8), length, words)
-        first, n = runs(longest >= ends - np.arange(len(ends)))
+        data = np.frombuffer(b"\0".join([*texts, b""]), np.uint8)
+        ends = string_ends(data, length, words)
+        marks = longest >= ends - np.arange(len(ends))
+        if words:  # the match may be the same place in another stretch, so equal strings are counted by their own starts
+            last = begins + np.array([row["own"] for row in held])
+            at = np.flatnonzero(marks & (np.arange(len(data)) < np.repeat(last, np.diff(np.r_[begins, len(data)]))))
+            _, which, times = np.unique(spans_hash(data, at, ends[at]), return_inverse=True, return_counts=True)
+            marks[:] = False
+            marks[at[times[which] > 1]] = True
+        first, n = runs(marks)
         text = np.searchsorted(begins, first, side="right") - 1
         once = np.array([row["copies"] for row in held])[text] == 1
         first, n, text = first[once], n[once], text[once]
         return pa.RecordBatch.from_arrays([pa.array(np.array([row["row"] for row in held])[text]), pa.array((first - begins[text]).astype(np.int32)), pa.array(n.astype(np.int32))], names=["row", "first", "n"])
 
-    stretch_schema = pa.schema([("anchor", pa.int64()), ("stretch", pa.int64()), ("copies", pa.int32()), ("many", pa.bool_()), ("text", pa.binary())])
+    stretch_schema = pa.schema([("anchor", pa.int64()), ("stretch", pa.int64()), ("copies", pa.int32()), ("many", pa.bool_()), ("own", pa.int32()), ("text", pa.binary())])
     found = stored(texts.mapInArrow(frugal(find_anchors), "row long, first int, n int, anchor long, stretch long, copies int"), folder, f"anchors-{seed}")
     distinct = found.groupBy("anchor", "stretch").agg(F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies"), F.min(F.struct("row", "first", "n")).alias("at"))
     distinct = stored(distinct, folder, f"distinct-{seed}")
@@ -251,11 +265,11 @@ def repeated_starts(texts: DataFrame, folder: str, length: int, seed: int, words
         distinct.join(stored(groups, folder, f"groups-{seed}"), "anchor")
         .groupBy("at.row").agg(F.collect_list(F.struct("anchor", "stretch", "copies", "many", "at.first", "at.n")).alias("wanted"))
     )
-    stretches = texts.select("row", "text", "size").join(wanted, "row").select("text", "size", "wanted").mapInArrow(frugal(cut_out), "anchor long, stretch long, copies int, many boolean, text binary")
+    stretches = texts.select("row", "text", "size").join(wanted, "row").select("text", "size", "wanted").mapInArrow(frugal(cut_out), "anchor long, stretch long, copies int, many boolean, own int, text binary")
     stretches = stored(stretches.withColumn("row", F.monotonically_increasing_id()), folder, f"stretches-{seed}")
     discard(texts.sparkSession, folder, f"distinct-{seed}", f"groups-{seed}")
-    repeats = stretches.where("not many").select("anchor", "row", "copies", "text").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(frugal(index), "row long, first int, n int")
-    many = stretches.where("many").select("row", "text", "copies").mapInArrow(squeezed, "row long, text binary, copies int, size long")
+    repeats = stretches.where("not many").select("anchor", "row", "copies", "own", "text").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(frugal(index), "row long, first int, n int")
+    many = stretches.where("many").select("row", "text", "copies", "own").mapInArrow(squeezed, "row long, text binary, copies int, own int, size long")
     if not many.isEmpty():  # a longer seed tells these stretches apart; at the full length none are left
         # Strings of whole words can be far shorter than ``length``, and one shorter than the seed costs a row of its own.
         longer = min(length, seed + max(1, length // 4)) if words else length - (length - seed) // 4
@@ -330,9 +344,6 @@ def remove_repeats(
 
     With ``count_words``, ``n_passages`` tells how many passages the text shares with other places
     by the rule of ``words``, whether removed or too short for that; otherwise it is null.
-
-    Known fault of both word rules: now and then a passage that stands in one place only is taken for shared, since a string of
-    whole words can lie in the stretches of two anchors and is then met twice. Strings of ``length`` bytes are not affected.
     """
     folder = scratch(docs.sparkSession, "repeats")
     carried = F.struct(*carry or [F.lit(None).cast("int").alias("none")]).alias("carried")

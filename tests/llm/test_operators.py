@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from farebox.llm import decontamination, license_scan, packing, quality_neighbours, quality_rules, repeats, simhash, toxicity, url_filter, warc
 from farebox.llm.samples import fold
+from farebox.llm.scratch import scratch as scratch_at
 from farebox.llm.text import blocks
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -95,6 +96,25 @@ def test_passages_of_many_words_match_a_search_of_all_strings(spark, docs, monke
         assert sorted((r.doc_id or 0, r.n_passages) for r in counted) == sorted(passages)
 
 
+@pytest.mark.parametrize("group", [512, 1])
+def test_each_place_of_a_word_passage_counts_once(spark, monkeypatch, group):
+    """Many short made-up texts of few words, in which strings of several anchors end at the same blank."""
+    monkeypatch.setattr(repeats, "GROUP", group)
+    length, words, rng = 48, 4, random.Random(3)
+    vocabulary = ["a", "bcd", "efghij", "klmnopqrstu", *(f"w{i}" * (1 + i % 4) for i in range(12))]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randrange(4, 40))).encode() for _ in range(200)]
+    string, seen, rows = re.compile(rb"[^ ]*(?: +[^ ]+){%d} " % words), Counter(), []
+    for x in (b" " + t + b" " for t in texts):
+        ends = [(i, min(m.end() if (m := string.match(x, i)) else len(x) + 1, i + length)) for i in range(len(x))]
+        rows.append((x, [(i, end) for i, end in ends if end <= len(x)]))
+        seen.update(x[i:end] for i, end in rows[-1][1])
+    table = repeats.squeezed(iter([pa.record_batch([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], names=["row", "text"])]))
+    table = spark.createDataFrame(pa.Table.from_batches(table).to_pandas(), "row long, text binary, size long").repartition(3)
+    found = repeats.repeated_starts(table.withColumn("copies", F.lit(1)), scratch_at(spark, "starts"), length, length // 4, words, repeats.spaced)
+    got = sorted((r.row, i) for r in found.collect() for i in range(r.first, r.first + r.n))
+    assert got == [(row, i) for row, (x, ends) in enumerate(rows) for i, end in ends if seen[x[i:end]] > 1]
+
+
 def test_near_copies_are_dropped_by_row_whatever_their_ids(spark):
     a, b = _prose(1, 90), _prose(2, 90)
     rows = [(7, a), (7, b), (3, a), (None, b), (None, _prose(3, 90)), (None, _prose(3, 90))]
