@@ -21,7 +21,7 @@ from farebox.workspace import new_folder
 
 
 def drop_bad(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; null, empty and blank texts have too few words and go."""
     return keep_good(docs)
 
 
@@ -36,7 +36,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """All documents, without passages of over 50 words, or of 400 bytes or more, that stand in several places."""
+    """All documents, without passages of over 50 words, or of 400 bytes or more, that stand in several places.
+
+    Null texts become empty, and a text of which nothing is left stays as an empty one.
+    """
     cut = remove_repeats(docs, words=51, carry=tuple(c for c in docs.columns if c not in ("text", "n_chars")))
     new = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
     return cut.select(*(new.get(c, F.col(f"carried.`{c}`")).alias(c) for c in docs.columns))
@@ -49,7 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Places of all tokens in training sequences."""
+    """Places of all tokens in training sequences; a null or empty text is its end token alone."""
     return pack_texts(docs)
 
 
