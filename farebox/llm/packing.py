@@ -11,9 +11,10 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -51,44 +52,55 @@ def simplified(text: str) -> str:
     return f"{text} ".lower().replace(". ", " . ").replace(", ", " , ")
 
 
-class Words(dict):
-    """Numbers words in the order in which they are first asked for, and lists the ones not yet tokenized."""
-
-    def __init__(self):
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        self.new.append(word)
-        return number
-
-
 class WordTokenizer:
     """Ids of texts by a lower-casing tokenizer that never joins what white space parts, remembering words it has seen.
 
     Beyond ``limit`` remembered words the memory starts anew.
     """
 
-    def __init__(self, path: str, limit: int = 150_000):
+    def __init__(self, path: str, limit: int = 400_000):
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        unchanged = lambda c: self.tokenizer.normalizer is None or self.tokenizer.normalizer.normalize_str(c) == c
+        self.letters = "".join(c for c in map(chr, range(256)) if c.isalpha() and unchanged(c))
+        self.bare = Tokenizer.from_file(path)  # for words of these letters, which need no normalizing
+        self.bare.normalizer = None
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
+        self.is_last[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.known = Words()
-        self.ids, self.ends = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
+        self.known, self.learned, self.used = defaultdict(count().__next__), 0, 0  # words are numbered when first asked for
+        self.ids, self.starts, self.sizes = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int32)
+
+    def tokenize(self, texts: list[str], tokenizer: Tokenizer | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has."""
+        found = [x.ids for x in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+    def tokenize_letters(self, words: list[str], together: int = 64) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`tokenize` for words of ``letters`` alone: many go in as one text, which costs less, and are told apart by their last ids."""
+        ids, _ = self.tokenize([" ".join(words[i : i + together]) for i in range(0, len(words), together)], self.bare)
+        ends = np.flatnonzero(self.is_last[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self.tokenize(words)
 
     def learn(self) -> None:
         """Tokenize the new words and append their ids to the table."""
-        words, self.known.new = self.known.new, []
-        n = len(self.known) - len(words)
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        ends = self.ends[n] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        while len(self.known) >= len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        while ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.ends[n] : ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32, int(ends[-1] - self.ends[n]))
-        self.ends[n + 1 : n + 1 + len(words)] = ends
+        first, self.learned = self.learned, len(self.known)
+        words = [*islice(reversed(self.known), self.learned - first)][::-1]
+        letters = np.array([word != "" and not word.strip(self.letters) for word in words], bool)
+        while len(self.known) > len(self.starts):
+            self.starts, self.sizes = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.sizes))
+        for chosen, tokenize in ((letters, self.tokenize_letters), (~letters, self.tokenize)):
+            at = np.flatnonzero(chosen)
+            ids, sizes = tokenize([words[i] for i in at])
+            while self.used + len(ids) > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+            self.ids[self.used : self.used + len(ids)] = ids
+            at += first
+            self.starts[at], self.sizes[at] = self.used + np.cumsum(sizes) - sizes, sizes
+            self.used += len(ids)
 
     def encode(self, texts: list[str], last: int) -> list[np.ndarray]:
         """The ids of each text, followed by ``last``."""
@@ -97,11 +109,11 @@ class WordTokenizer:
         split = [simplified(text).split(" ") for text in texts]
         counts = np.cumsum([0, *map(len, split)])
         codes = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, int(counts[-1]))
-        if self.known.new:
+        if len(self.known) > self.learned:
             self.learn()
-        sizes = self.ends[codes + 1] - self.ends[codes]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(self.ends[codes] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        sizes = self.sizes[codes]
+        ends = np.cumsum(sizes, dtype=np.int64)
+        ids = self.ids[np.repeat(self.starts[codes] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
         cuts = np.r_[0, ends][counts]
         return [np.append(ids[a:b], np.uint32(last)) for a, b in zip(cuts, cuts[1:], strict=False)]
 

@@ -198,6 +198,19 @@ def test_ids_of_control_characters_equal_the_tokenizer(docs):
     assert [ids.tolist() for ids in own.encode(texts, 1)] == [[*plain.encode(t, add_special_tokens=False).ids, 1] for t in texts]
 
 
+def test_words_of_a_large_partition_are_tokenized_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, own, learned = Tokenizer.from_file(path), packing.WordTokenizer(path), []
+    digits = str.maketrans("0123456789", "aeiouélnrs")
+    text = " ".join(str(i * 7919).translate(digits) + "漢" * (i % 5 == 0) + "-7" * (i % 3 == 0) for i in range(160_000))  # made-up words
+    tokenize = own.tokenize
+    own.tokenize = lambda texts, *tokenizer: (learned.append(len(texts)), tokenize(texts, *tokenizer))[1]
+    first, calls = own.encode([text], 1), len(learned)
+    second = own.encode([text], 1)
+    assert first[0].tolist() == second[0].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 1]
+    assert len(own.known) >= 160_000 and len(learned) == calls
+
+
 def test_short_texts_are_counted_in_bounded_blocks():
     batch = pa.record_batch([pa.array(["hi"] * 1000)], names=["text"])
     assert [b.num_rows for b in blocks(iter([batch]), "text", rows=300)] == [300, 300, 300, 100]
