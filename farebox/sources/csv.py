@@ -8,10 +8,9 @@ from __future__ import annotations
 
 import csv
 import warnings
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,18 +53,11 @@ def scan_csv_inferred(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.csv(list(paths), header=True, inferSchema=True, escape='"')
 
 
-def _first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first row alone; the rest isn't asked for."""
-    for batch in batches:
-        if batch.num_rows:
-            yield batch.slice(0, 1)
-            return
-
-
 def file_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[str, ...]]:
-    """The column names in the first line of each CSV file, in lower case, read by one job for all files."""
-    first = [spark.read.text(path).mapInArrow(_first_row, "value string").select(F.lit(path).alias("path"), "value") for path in paths]
-    lines = dict(map(tuple, reduce(DataFrame.union, first).collect()))  # of a file's parts any will do
+    """The column names in the first line of each CSV file, in lower case, read by one job with a task a file."""
+    # One task goes through a file's parts and stops at the first line; of the parts any will do.
+    first = [spark.read.text(path).coalesce(1).limit(1).select(F.lit(path).alias("path"), "value") for path in paths]
+    lines = dict(map(tuple, reduce(DataFrame.union, first).collect()))
     if empty := [path for path in paths if path not in lines]:
         raise ValueError(f"no header in {', '.join(empty)}")
     names = {path: next(csv.reader([line.removeprefix("\ufeff")])) for path, line in lines.items()}

@@ -115,3 +115,19 @@ def test_loads_run_from_the_command_line(spark, scratch, capsys):
 def test_dedupe_keeps_the_smallest_row(spark):
     rows = spark.createDataFrame([(1, None, 3), (1, 2, 9), (2, 5, 5), (None, 1, 1)], "k int, a int, b int")
     assert sorted(map(tuple, dedupe_by_key(rows, ["k"]).collect()), key=str) == [(1, 2, 9), (2, 5, 5), (None, 1, 1)]
+
+
+def test_headers_are_read_from_one_part_of_each_file(spark, scratch):
+    rows = spark.range(4000).selectExpr("id AS VendorID", "'x' AS flag")
+    paths = [f"{scratch}/{month}.csv.gz" for month in (1, 2)]
+    for path in paths:
+        rows.repartition(20).write.option("header", True).option("compression", "gzip").csv(path)
+    context = spark.sparkContext
+    context.setJobGroup("headers", "headers")
+    try:
+        assert file_headers(spark, paths) == dict.fromkeys(paths, ("vendorid", "flag"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("headers") for stage in tracker.getJobInfo(job).stageIds]
+    assert sum(stage.numTasks for stage in stages) == len(paths)
