@@ -91,38 +91,65 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int, seed: int, words
     return {"row": row, "first": first - offsets[row], "n": count, "anchor": anchor, "stretch": stretch}
 
 
-def suffix_order(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Suffixes of texts in sorted order; ``symbols`` is 0 at each text's end, ``ends`` the place of the end after each symbol.
+def by_key(key: np.ndarray) -> np.ndarray:
+    """Places of the keys in ascending order, of equal ones the first place first."""
+    bits = len(key).bit_length()
+    if int(key.max(initial=0)) >> (64 - bits):
+        return np.argsort(key, kind="stable")
+    packed = np.sort((key << np.uint64(bits)) | np.arange(len(key), dtype=np.uint64))
+    return (packed & np.uint64((1 << bits) - 1)).astype(np.int64)
 
-    Ends sort before letters and by place. Prefixes of doubling length are sorted until all
-    suffixes differ; those that already do are left alone.
+
+def ranks(key: np.ndarray, stops: np.ndarray, known: int) -> np.ndarray:
+    """Rank of each sequence that runs from a place to its stop; equal sequences share one.
+
+    ``key`` sorts them by their first ``known`` symbols, and none may begin with the whole of another. Prefixes of doubling
+    length are sorted until all sequences differ or have ended; those that already do are left alone.
     """
-    n = len(symbols)
-    bits = int(n).bit_length()
-    padded = np.r_[symbols, np.zeros(4, symbols.dtype)].astype(np.uint64)
-    inside = [np.arange(n) + i <= ends for i in range(4)]
-    key = sum((np.where(inside[i], padded[i : n + i], 0).astype(np.uint64) << np.uint64(9 * (3 - i)) for i in range(1, 4)), padded[:n] << np.uint64(27))
-    order, rank, active, known = np.zeros(n, np.int64), np.zeros(n, np.int64), np.arange(n), 4
+    rank, active, bits = np.zeros(len(key), np.int64), np.arange(len(key)), np.uint64(len(key).bit_length())
     while len(active):
-        if key.max(initial=0) >> np.uint64(64 - bits):
-            by = np.argsort(key, kind="stable")
-        else:
-            packed = np.sort((key << np.uint64(bits)) | np.arange(len(key), dtype=np.uint64))
-            by = (packed & np.uint64((1 << bits) - 1)).astype(np.int64)
+        by = by_key(key)
         key, active = key[by], active[by]
-        old = rank[active]
-        head = np.flatnonzero(np.r_[True, old[1:] != old[:-1]])
-        slot = old + np.arange(len(old)) - np.repeat(head, np.diff(np.r_[head, len(old)]))
-        order[slot] = active
-        same = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-        sizes = np.diff(np.r_[same, len(key)])
-        rank[active] = np.repeat(slot[same], sizes)
-        active = active[np.repeat(sizes > 1, sizes)]
-        beyond = active + known
-        after = np.where(beyond <= ends[active], rank[np.minimum(beyond, n - 1)] + n, ends[active])
-        key = (rank[active].astype(np.uint64) << np.uint64(bits + 1)) | after.astype(np.uint64)
+        new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        some, sizes = active[new], np.diff(np.r_[new, len(key)])
+        old = rank[some]
+        first = np.maximum.accumulate(np.where(np.r_[True, old[1:] != old[:-1]], new, 0))
+        rank[active] = np.repeat(old + new - first, sizes)
+        active = active[np.repeat((sizes > 1) & (some + known <= stops[some]), sizes)]
+        key = (rank[active].astype(np.uint64) << bits) | rank[active + known].astype(np.uint64)
         known *= 2
-    return order
+    return rank
+
+
+def suffix_order(symbols: np.ndarray) -> np.ndarray:
+    """Suffixes of texts in sorted order; ``symbols`` is 0 at each text's end, else a byte and 1.
+
+    Ends sort before letters and by place. A suffix is what is left of a word, with the blank or end behind it, and the words
+    that follow. So only the suffixes that begin with a word are sorted at length, as sequences of words; any other
+    takes its place by the rest of its word and the rank of the next one.
+    """
+    n = len(symbols)
+    last = np.flatnonzero((symbols == 0) | (symbols == 33))
+    sizes = np.diff(np.r_[-1, last])
+    final = np.flatnonzero(symbols[last] == 0)
+
+    def next_word(values: np.ndarray) -> np.ndarray:
+        values = np.r_[values[1:], 0].astype(np.uint64)
+        values[final] = 0
+        return values
+
+    codes = np.cumsum(np.bincount(symbols) > 0).astype(np.uint64) - np.uint64(1)
+    width = max(1, int(codes[-1]).bit_length())
+    known = (64 - n.bit_length()) // width  # letters that fit in a key beside its place
+    letters = np.r_[codes[symbols], np.zeros(known, np.uint64)]
+    key = letters[:n].copy()
+    for i in range(1, known):
+        key = (key << np.uint64(width)) | letters[i : n + i]
+    beyond = np.maximum(np.arange(n) + known - 1 - np.repeat(last, sizes), 0).astype(np.uint64) * np.uint64(width)
+    rests = ranks((key >> beyond) << beyond, np.repeat(last, sizes), known).astype(np.uint64)
+    words, bits = rests[last - sizes + 1], np.uint64(n.bit_length())
+    words = ranks((words << bits) | next_word(words), np.repeat(final, np.diff(np.r_[-1, final])), 2)
+    return by_key((rests << np.uint64(len(words).bit_length())) | np.repeat(next_word(words), sizes))
 
 
 def common_prefix(data: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
@@ -145,8 +172,11 @@ def longest_matches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     ends = np.repeat(stops, sizes)
     symbols = data.astype(np.int64) + 1
     symbols[stops] = 0
-    order = suffix_order(symbols, ends)
-    before = np.where(np.isin(order, stops - sizes + 1), -order - 1, symbols[order - 1])  # the transform; a text's begin equals nothing
+    begins = stops - sizes + 1
+    order = suffix_order(symbols)
+    before = np.r_[0, symbols[:-1]]
+    before[begins] = -begins - 1  # a text's begin equals nothing
+    before = before[order]  # the transform
     edge = np.flatnonzero(before[1:] != before[:-1]) + 1
     a, b = order[edge - 1], order[edge]  # ends of one run and begins of the next
     match = common_prefix(data, a, b, np.minimum(ends[a] - a, ends[b] - b))
@@ -158,7 +188,7 @@ def longest_matches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         reach[outer], last[outer] = outer, outer
         np.maximum.accumulate(last, out=last)
         np.maximum(longest, reach[last] - np.arange(len(data)), out=longest)
-    return longest, stops - sizes + 1
+    return longest, begins
 
 
 def runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
@@ -141,6 +142,25 @@ def test_longest_matches_equal_all_pairs():
         assert repeats.longest_matches(texts)[0].tolist() == wanted
 
 
+def test_longest_matches_of_texts_with_words_equal_all_pairs():
+    rng = random.Random(6)
+    for _ in range(60):
+        texts = [b"".join(rng.choices((b"a", b"ab", b" ", b"b ", b"aba a", b"\xff"), k=rng.randrange(9))) for _ in range(rng.randrange(1, 6))]
+        places = [t[i:] for t in texts for i in range(len(t) + 1)]
+        wanted = [max((len(os.path.commonprefix([a, b])) for k, b in enumerate(places) if k != j), default=0) for j, a in enumerate(places)]
+        assert repeats.longest_matches(texts)[0].tolist() == wanted
+
+
+def test_long_passages_are_compared_by_words(monkeypatch):
+    """Texts that share long passages take few sorted keys a letter, however long the passages are."""
+    shared, keys, sort = _prose(97, 120).encode(), [], np.sort
+    texts = [_prose(i, 5).encode() + shared + _prose(i + 20, 5).encode() for i in range(20)]
+    monkeypatch.setattr(np, "sort", lambda a, *args, **kwargs: keys.append(len(a)) or sort(a, *args, **kwargs))
+    longest, begins = repeats.longest_matches(texts)
+    assert longest.max() >= len(shared)
+    assert sum(keys) < 4 * len(longest)
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     def bits(text):
         words = (text or "").encode().lower().split()
